@@ -51,14 +51,14 @@ def latest_per_key(source: DataFrame, view: FeatureView, start: datetime | str |
         rows = rows.where(ts <= _instant(end))
         if written_by_end and view.created_time:
             rows = rows.where(F.coalesce(F.col(view.created_time), ts) <= _instant(end))
-    return _unpack(rows.groupBy(view.key).agg(F.max(view.rank()).alias("_top")), view)
+    return unpack_top(rows.groupBy(view.key).agg(F.max(view.rank()).alias("_top")), view)
 
 
 def _instant(value: datetime | str) -> Column:
     return utc_instant(parse_utc(value) if isinstance(value, str) else value)
 
 
-def _unpack(top: DataFrame, view: FeatureView, extra: tuple[str, ...] = ()) -> DataFrame:
+def unpack_top(top: DataFrame, view: FeatureView, extra: tuple[str, ...] = ()) -> DataFrame:
     names = [view.event_time] + ([view.created_time] if view.created_time else []) + view.feature_names
     return top.select(view.key, *[F.col(f"_top.{n}").alias(n) for n in names], *extra)
 
@@ -180,7 +180,7 @@ class OnlineStore:
         winners = (rows.withColumn("_run", F.explode(F.filter(slices, holds)))
                    .groupBy(F.col("_run.e").alias("materialized_to"), view.key)
                    .agg(F.max(view.rank()).alias("_top")))
-        _unpack(winners, view, ("materialized_to",)).write.mode("append").parquet(self.rows_path)
+        unpack_top(winners, view, ("materialized_to",)).write.mode("append").parquet(self.rows_path)
         log = (self.spark.range(len(runs))
                .select(F.lit(INCREMENTAL).alias("kind"),
                        F.element_at(slices, (F.col("id") + 1).cast("int")).alias("_r"))
@@ -190,7 +190,7 @@ class OnlineStore:
     def table(self) -> DataFrame:
         """The current table: one row per key, its highest-ranked stored row."""
         stored = self.spark.read.parquet(self.rows_path)
-        return _unpack(stored.groupBy(self.view.key).agg(F.max(self.view.rank()).alias("_top")), self.view)
+        return unpack_top(stored.groupBy(self.view.key).agg(F.max(self.view.rank()).alias("_top")), self.view)
 
     def lookup(self, keys: DataFrame, key: str | None = None) -> DataFrame:
         """Current features for each distinct non-NULL key; unknown keys get NULL features.

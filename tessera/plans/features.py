@@ -277,3 +277,15 @@ SELECT keys.driver_id, latest.conv_rate, latest.avg_daily_trips
 FROM keys LEFT JOIN latest ON latest.driver_id = keys.driver_id
 """
 
+
+
+# The streaming online table has no time bounds: every usable row of the source counts.
+STREAM_ONLINE_FEATURES_SQL = """
+SELECT driver_id, event_timestamp, created, conv_rate, avg_daily_trips
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY driver_id
+                               ORDER BY event_timestamp DESC, created DESC NULLS LAST,
+                                        conv_rate DESC NULLS LAST, avg_daily_trips DESC NULLS LAST) AS k
+  FROM driver_stats WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL
+) WHERE k = 1
+"""

@@ -190,7 +190,7 @@ def load_batches(spark: SparkSession, ledger: DataFrame, table: str, provider: s
                  group_runs: bool = True) -> list[list[int]]:
     """Load the ledger's batches in ascending order into a category-partitioned table.
 
-    The first batch creates the table; later batches are appended. Narrow batches carry only the
+    The first batch creates the table (unless it exists); later batches are appended. Narrow batches carry only the
     narrow columns; before the first wide batch the table gains ``priority`` and ``discount`` and
     older rows read NULL in them. A batch whose column types differ from the table's is rejected.
 
@@ -204,10 +204,11 @@ def load_batches(spark: SparkSession, ledger: DataFrame, table: str, provider: s
             commits[-1][1].append(batch_id)
         else:
             commits.append((wide, [batch_id]))
+    exists = spark.catalog.tableExists(table)
     for i, (wide, ids) in enumerate(commits):
         cols = TABLE_COLUMNS if wide else NARROW_COLUMNS
         rows = ledger.where(F.col("batch_id").isin(ids)).select(*cols)
-        if i == 0:
+        if i == 0 and not exists:
             create_as_select(spark, table, rows, provider, partition_by=("category",))
         else:
             evolve_append(spark, table, rows)
