@@ -8,9 +8,13 @@ they scale with the number of trials; no trial's history is ever gathered on the
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.context import checkpoint_root
@@ -153,19 +157,44 @@ class TrialState:
     failed: bool = False
 
 
+def _partial_sums(weights: np.ndarray):
+    """Per-partition sums for every trial: log-loss (column 0) and gradient (columns 1..d)."""
+    trials, d = weights.shape
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = np.zeros((trials, d + 1))
+        for batch in batches:
+            if len(batch) == 0:
+                continue
+            x = np.vstack(batch["x"].to_numpy())
+            y = batch["y"].to_numpy(dtype="float64")[:, None]
+            xb = np.hstack([np.ones((len(x), 1)), x])
+            with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+                p = 1.0 / (1.0 + np.exp(-(xb @ weights.T)))
+                pc = np.clip(p, CLIP, 1.0 - CLIP)
+                acc[:, 0] += -(y * np.log(pc) + (1.0 - y) * np.log(1.0 - pc)).sum(axis=0)
+                acc[:, 1:] += (p - y).T @ xb
+        yield pd.DataFrame({"v": [acc.ravel()]})
+    return run
+
+
 class MomentumTrainer:
     """Full-batch momentum gradient descent on the mean log-loss of a logistic model, for many
     trials at once.
 
-    Each pass is one aggregate over the training rows that returns, for every live trial, the mean
-    log-loss at its current weights and the gradient there; only those numbers reach the driver.
-    The training rows are checkpointed once so every pass reads the same materialised data.
+    Each pass computes, for every trial, the log-loss and the gradient at its current weights:
+    every partition multiplies its rows by all trials' weights in one NumPy product and emits one
+    row of partial sums, ``trials x (width + 2)`` numbers; the driver adds one such row per
+    partition, so what it receives grows with the partition count, never with the rows. Written as Spark expressions, the same pass
+    needs hundreds of aggregate trees whose planning costs more than the data; one matrix product
+    per batch keeps a pass close to the cost of a scan. The training rows are checkpointed once so
+    every pass reads the same materialised data.
     """
 
     def __init__(self, rows: DataFrame, width: int, features: str = "features", label: str = "label"):
-        data = rows.select(*[F.get(F.col(features), F.lit(j)).alias(f"x{j}") for j in range(width)],
-                           F.col(label).cast("double").alias("y"))
-        checkpoint_root(data.sparkSession)
+        data = rows.select(F.slice(F.col(features), 1, width).alias("x"), F.col(label).cast("double").alias("y"))
+        self.spark = data.sparkSession
+        checkpoint_root(self.spark)
         self.data = data.checkpoint(eager=True)
         self.width = width
         self.n = self.data.count()
@@ -173,45 +202,41 @@ class MomentumTrainer:
             raise ValueError("no training rows")
 
     def _pass(self, states: dict[int, TrialState]) -> dict[int, tuple[float, list[float]]]:
-        xs = [F.col(f"x{j}") for j in range(self.width)]
-        y = F.col("y")
-        aggs: list[Column] = []
-        for t, s in states.items():
-            z = F.lit(s.w[0])
-            for j, x in enumerate(xs):
-                z = z + F.lit(s.w[j + 1]) * x
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-            pc = F.least(F.greatest(p, F.lit(CLIP)), F.lit(1.0 - CLIP))
-            aggs.append(F.sum(-(y * F.log(pc) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - pc))).alias(f"l{t}"))
-            r = p - y
-            aggs.append(F.sum(r).alias(f"g{t}_0"))
-            aggs += [F.sum(r * x).alias(f"g{t}_{j + 1}") for j, x in enumerate(xs)]
-        row = self.data.agg(*aggs).first()
-        return {t: (row[f"l{t}"] / self.n, [row[f"g{t}_{j}"] / self.n for j in range(self.width + 1)])
-                for t in states}
+        keys = sorted(states)
+        d = self.width + 1
+        weights = np.array([states[t].w for t in keys], dtype="float64")
+        partials = self.data.mapInPandas(_partial_sums(weights), "v array<double>").collect()
+        flat = np.zeros(len(keys) * (d + 1))
+        for row in partials:
+            flat += np.asarray(row["v"], dtype="float64")
+        flat = flat.reshape(len(keys), d + 1) / self.n
+        return {t: (float(flat[i, 0]), [float(v) for v in flat[i, 1:]]) for i, t in enumerate(keys)}
 
     def train(self, trials: dict[int, tuple[float, float]], steps: int,
               on_step=None) -> dict[int, TrialState]:
         """Train every trial for up to ``steps`` steps. ``on_step(step, live_states)`` may return
-        trial keys to stop early. A non-finite loss marks a trial failed after it is reported."""
+        trial keys to stop early. A non-finite loss marks a trial failed after it is reported.
+        Finished trials keep their weights and stay in each pass, so the pass never changes shape."""
         states = {t: TrialState(lr, m, [0.0] * (self.width + 1), [0.0] * (self.width + 1))
                   for t, (lr, m) in trials.items()}
-        live = dict(states)
-        grads = {t: g for t, (_, g) in self._pass(live).items()}
+        live = set(states)
+        grads = {t: g for t, (_, g) in self._pass(states).items()}
         for step in range(1, steps + 1):
-            for t, s in live.items():
+            for t in live:
+                s = states[t]
                 s.v = [s.momentum * v + g for v, g in zip(s.v, grads[t])]
                 s.w = [w - s.lr * v for w, v in zip(s.w, s.v)]
-            results = self._pass(live)
-            for t, (loss, g) in results.items():
-                live[t].losses.append(loss)
+            results = self._pass(states)
+            for t in sorted(live):
+                loss, g = results[t]
+                states[t].losses.append(loss)
                 grads[t] = g
                 if not math.isfinite(loss):
-                    live[t].failed = True
-            live = {t: s for t, s in live.items() if not s.failed}
+                    states[t].failed = True
+            live = {t for t in live if not states[t].failed}
             if on_step is not None and live:
-                for t in on_step(step, live) or ():
-                    live.pop(t, None)
+                for t in on_step(step, {t: states[t] for t in sorted(live)}) or ():
+                    live.discard(t)
             if not live:
                 break
         return states

@@ -107,6 +107,14 @@ FROM housing_samples
 """
 
 
+def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the preprocessing step computed straight from the table, without storing
+    artifacts: split, capped features and label per row."""
+    return housing_samples(spark, data_dir).select(
+        "row_id", split_column().alias("split"), cap_slot("features", AGE_SLOT, AGE_CAP).alias("features"),
+        binarize("median_house_value", LABEL_THRESHOLD).alias("label"))
+
+
 def load_dataset(run: Run, data_dir: str) -> DataFrame:
     """Split and label the housing rows and store inputs and labels of each split as artifacts,
     plus the small CSV side artifact of the step. Returns the split rows."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.operators.tuning import (COMPLETED, FAILED, RUNNING, STOPPED, MomentumTrainer,
                                       absent_experiment, best_trials, budget_cutoff, draw_trials,
                                       loss_curves, median_stops)
-from tessera.plans.housing import WIDTH, Run, load_dataset, preprocess, read_split, training_rows, PREPARE
+from tessera.plans.housing import WIDTH, prepared_rows, training_rows
 from tessera.sources.tables import read_table
 
 NEW_EXPERIMENT = "median-stop-2"
@@ -175,10 +175,7 @@ def random_trials(spark: SparkSession, data_dir: str, experiment: str = NEW_EXPE
 
 
 def _trainer(spark: SparkSession, data_dir: str) -> MomentumTrainer:
-    run = Run.fresh(spark, "search")
-    load_dataset(run, data_dir)
-    preprocess(run)
-    return MomentumTrainer(training_rows(read_split(run, PREPARE)), WIDTH)
+    return MomentumTrainer(training_rows(prepared_rows(spark, data_dir)), WIDTH)
 
 
 def trial_training(spark: SparkSession, data_dir: str) -> DataFrame:

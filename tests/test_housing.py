@@ -102,3 +102,9 @@ def test_validation_metrics_match_brute_force(spark, small_dir):
     assert run.metrics.matrices().count() == 4
     side = sorted(tuple(r) for r in run.artifacts.load_csv(housing.LOAD, "data_csv").collect())
     assert side == [(1, 4), (2, 5), (3, 6)]
+
+
+def test_prepared_rows_equal_preprocessing_output(spark, odd_dir):
+    from conftest import normalized
+    assert normalized(housing.prepared_rows(spark, odd_dir).collect()) == \
+        normalized(housing.housing_preprocessing(spark, odd_dir).collect())
