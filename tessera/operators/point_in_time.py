@@ -9,18 +9,25 @@ time (NULL lowest), then the feature values in declared order (NULL lowest, NaN
 exactly Spark's ordering of ``struct(event_time, created, *features)``, so the winner is a ``max`` of
 that struct, and all features of the answer come from one row.
 
-Plan: feature rows and entity rows are unioned and cut by ``(key, time bucket)``. A feature row is
-copied into every bucket whose entity rows may see it (its own bucket and the following ones up to one
-TTL later), so a window over ``(key, bucket)`` ordered by time sees every candidate of each entity row.
-A running ``max`` over that window is incremental, so the work is one shuffle and one sort. The bucket
-bounds the size of a window partition: a key that holds a third of all rows is still cut into one
-partition per bucket, and a smaller ``bucket`` cuts it finer at the price of more copies
-(``ceil(ttl / bucket) + 1`` per feature row).
+Plan. Rows are cut by ``(key, time bucket)``, with buckets that divide the TTL (one hour for a
+one-day TTL by default). Each feature row is shuffled once, into its own bucket. A request at time
+``t`` in bucket ``j`` can see rows of bucket ``j`` up to ``t`` and rows of the ``k = ttl / bucket``
+buckets before it. For those earlier buckets only their best row matters (rank starts with the event
+time, so the best row of the latest non-empty bucket beats all older ones, and if it is older than
+the TTL so is everything before it). So:
+
+1. ``tops``: the best row per ``(key, bucket)``, a grouped ``max`` with map-side combining;
+2. ``carry-in``: for every bucket that holds requests, the best top of the ``k`` buckets before it, a
+   range window over the small tops table (its size is keys x buckets, not rows);
+3. the feature rows, the carry-in row (placed just before the bucket starts) and the requests of a
+   bucket are windowed together by time with a running ``max``; the TTL is checked on the result.
+
+A key that holds a third of all rows is therefore spread over one partition per bucket, and a finer
+bucket cuts it further without copying any feature row; only the tops table grows.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -90,22 +97,46 @@ def _micros(col: Column) -> Column:
     return F.unix_micros(col)
 
 
-def _bucket_micros(view: FeatureView, bucket: timedelta | None) -> tuple[int, int]:
+def _bucketing(view: FeatureView, bucket: timedelta | None) -> tuple[int, int, int]:
+    """``(ttl, width, k)`` in microseconds, where ``width * k == ttl``."""
     ttl = int(view.ttl.total_seconds() * 1_000_000)
-    width = int((bucket or view.ttl).total_seconds() * 1_000_000)
+    if bucket is None:
+        width = ttl // 24 if ttl % 24 == 0 else ttl
+    else:
+        width = int(bucket.total_seconds() * 1_000_000)
     if width <= 0 or ttl <= 0:
         raise ValueError("ttl and bucket must be positive")
-    return ttl, width
+    if ttl % width:
+        raise ValueError("the bucket width must divide the ttl")
+    return ttl, width, ttl // width
 
 
-def _feature_side(view: FeatureView, features: DataFrame, ttl: int, width: int) -> DataFrame:
-    """Feature rows as union members, copied into every bucket whose entity rows can see them."""
-    t = _micros(F.col(view.event_time))
-    return (view.usable(features)
-            .select(F.col(view.key).alias(_KEY), t.alias(_TIME), F.lit(0).alias(_SIDE),
-                    view.rank().alias(_FEAT))
-            .withColumn(_BUCKET, F.explode(F.sequence(F.floor(F.col(_TIME) / width),
-                                                      F.floor((F.col(_TIME) + ttl) / width)))))
+def _bucket_of(t: Column, width: int) -> Column:
+    return F.floor(t / F.lit(width)).cast("bigint")
+
+
+def _requests(entities: DataFrame, entity_key: str, entity_time: str, width: int) -> tuple[DataFrame, DataFrame]:
+    """Valid entity rows as window members, and the rows with a NULL key or time."""
+    cols = entities.columns
+    valid = F.col(entity_key).isNotNull() & F.col(entity_time).isNotNull()
+    ent = (entities.where(valid)
+           .select(F.col(entity_key).alias(_KEY), _micros(F.col(entity_time)).alias(_TIME),
+                   F.lit(1).alias(_SIDE), F.struct(*[F.col(c) for c in cols]).alias(_ENT))
+           .withColumn(_BUCKET, _bucket_of(F.col(_TIME), width)))
+    return ent, entities.where(~valid)
+
+
+def _carry_in(per_bucket: DataFrame, probes: DataFrame, k: int, values: dict[str, Column],
+              width: int) -> DataFrame:
+    """For each probed ``(key, bucket)``: aggregates over the ``k`` buckets before it, as a row
+    placed one microsecond before the bucket starts."""
+    w = Window.partitionBy(_KEY).orderBy(_BUCKET).rangeBetween(-k, -1)
+    both = (per_bucket.withColumn("_probe", F.lit(False))
+            .unionByName(probes.withColumn("_probe", F.lit(True)), allowMissingColumns=True))
+    rolled = both.select(_KEY, _BUCKET, "_probe", *[agg.over(w).alias(name) for name, agg in values.items()])
+    return (rolled.where(F.col("_probe"))
+            .select(_KEY, _BUCKET, (F.col(_BUCKET) * F.lit(width) - F.lit(1)).alias(_TIME),
+                    F.lit(0).alias(_SIDE), *values))
 
 
 def as_of_winner(entities: DataFrame, features: DataFrame, view: FeatureView,
@@ -117,25 +148,24 @@ def as_of_winner(entities: DataFrame, features: DataFrame, view: FeatureView,
     entity_time = entity_time or view.event_time
     if view.ttl is None:
         return _as_of_unbounded(entities, features, view, entity_key, entity_time, winner)
-    ttl, width = _bucket_micros(view, bucket)
-    cols = entities.columns
-    ekey, etime = F.col(entity_key), F.col(entity_time)
-    valid = ekey.isNotNull() & etime.isNotNull()
-    ent = (entities.where(valid)
-           .select(ekey.alias(_KEY), _micros(etime).alias(_TIME), F.lit(1).alias(_SIDE),
-                   F.struct(*[F.col(c) for c in cols]).alias(_ENT))
-           .withColumn(_BUCKET, F.floor(F.col(_TIME) / width)))
-    feats = _feature_side(view, features, ttl, width)
-    union = feats.unionByName(ent, allowMissingColumns=True)
+    ttl, width, k = _bucketing(view, bucket)
+    ent, invalid = _requests(entities, entity_key, entity_time, width)
+    feats = (view.usable(features)
+             .select(F.col(view.key).alias(_KEY), _micros(F.col(view.event_time)).alias(_TIME),
+                     F.lit(0).alias(_SIDE), view.rank().alias(_FEAT))
+             .withColumn(_BUCKET, _bucket_of(F.col(_TIME), width)))
+    tops = feats.groupBy(_KEY, _BUCKET).agg(F.max(_FEAT).alias(_FEAT))
+    probes = ent.select(_KEY, _BUCKET).distinct()
+    carry = _carry_in(tops, probes, k, {_FEAT: F.max(_FEAT)}, width).where(F.col(_FEAT).isNotNull())
+    union = (feats.unionByName(carry).unionByName(ent, allowMissingColumns=True))
     w = (Window.partitionBy(_KEY, _BUCKET).orderBy(_TIME, _SIDE)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    best = F.max(_FEAT).over(w)
-    matched = (union.withColumn("_best", best)
+    matched = (union.withColumn("_best", F.max(_FEAT).over(w))
                .where(F.col(_SIDE) == 1)
                .select(f"{_ENT}.*",
-                       F.when(_micros(F.col(f"_best.{view.event_time}")) >= F.col(_TIME) - ttl,
+                       F.when(_micros(F.col(f"_best.{view.event_time}")) >= F.col(_TIME) - F.lit(ttl),
                               F.col("_best")).alias(winner)))
-    unmatched = entities.where(~valid).withColumn(winner, F.lit(None).cast(matched.schema[winner].dataType))
+    unmatched = invalid.withColumn(winner, F.lit(None).cast(matched.schema[winner].dataType))
     return matched.unionByName(unmatched)
 
 
@@ -181,46 +211,37 @@ def window_candidate_counts(entities: DataFrame, features: DataFrame, view: Feat
     ``distinct_times`` (distinct event times among them).
 
     Feature rows are first reduced to ``(key, event_time, n)`` with a map-side combined count. Each
-    reduced row then enters the window twice: ``+n`` at its event time and ``-n`` one TTL later (after
-    entity rows of the same instant, since the window's lower bound is inclusive). A running sum at an
-    entity row is then the count inside ``[t - ttl, t]``. The running frame is incremental, unlike a
-    sliding range frame, which would re-aggregate the whole frame for every row.
+    reduced row is an arrival ``+n`` at its event time in its own bucket and an expiry ``-n`` one TTL
+    later in the bucket of that instant (after requests of the same instant, since the window's
+    lower bound is inclusive). Each bucket that holds requests starts from a carry-in row: the
+    totals of the ``k`` buckets before it, which are exactly the rows alive when it starts. A
+    running sum at a request is then the count inside ``[t - ttl, t]``. Running frames are
+    incremental, unlike sliding range frames, which Spark re-aggregates for every row.
     """
     entity_key = entity_key or view.key
     entity_time = entity_time or view.event_time
-    ttl, width = _bucket_micros(view, bucket)
-    cols = entities.columns
-    ekey, etime = F.col(entity_key), F.col(entity_time)
-    valid = ekey.isNotNull() & etime.isNotNull()
+    ttl, width, k = _bucketing(view, bucket)
+    ent, invalid = _requests(entities, entity_key, entity_time, width)
     reduced = (view.usable(features)
                .groupBy(F.col(view.key).alias(_KEY), _micros(F.col(view.event_time)).alias(_TIME))
                .agg(F.count(F.lit(1)).alias("_n")))
-    arrivals = reduced.select(_KEY, _TIME, F.lit(0).alias(_SIDE), F.col("_n"), F.lit(1).alias("_d"),
-                              F.floor(F.col(_TIME) / width).alias("_b0"),
-                              F.floor((F.col(_TIME) + ttl) / width).alias("_b1"))
-    expiries = arrivals.select(_KEY, (F.col(_TIME) + ttl).alias(_TIME), F.lit(2).alias(_SIDE),
-                               (-F.col("_n")).alias("_n"), F.lit(-1).alias("_d"), "_b0", "_b1")
-    moves = (arrivals.unionByName(expiries)
-             .withColumn(_BUCKET, F.explode(F.sequence("_b0", "_b1"))).drop("_b0", "_b1"))
-    ent = (entities.where(valid)
-           .select(ekey.alias(_KEY), _micros(etime).alias(_TIME), F.lit(1).alias(_SIDE),
-                   F.lit(0).cast("bigint").alias("_n"), F.lit(0).alias("_d"),
-                   F.struct(*[F.col(c) for c in cols]).alias(_ENT))
-           .withColumn(_BUCKET, F.floor(F.col(_TIME) / width)))
+    arrivals = reduced.select(_KEY, _TIME, F.lit(0).alias(_SIDE), F.col("_n"), F.lit(1).cast("bigint").alias("_d"),
+                              _bucket_of(F.col(_TIME), width).alias(_BUCKET))
+    expiries = reduced.select(_KEY, (F.col(_TIME) + F.lit(ttl)).alias(_TIME), F.lit(2).alias(_SIDE),
+                              (-F.col("_n")).alias("_n"), F.lit(-1).cast("bigint").alias("_d"),
+                              _bucket_of(F.col(_TIME) + F.lit(ttl), width).alias(_BUCKET))
+    totals = (arrivals.groupBy(_KEY, _BUCKET).agg(F.sum("_n").alias("_n"), F.sum("_d").alias("_d")))
+    probes = ent.select(_KEY, _BUCKET).distinct()
+    carry = _carry_in(totals, probes, k, {"_n": F.sum("_n"), "_d": F.sum("_d")}, width) \
+        .where(F.col("_n").isNotNull())
+    moves = arrivals.unionByName(expiries).unionByName(carry)
     w = (Window.partitionBy(_KEY, _BUCKET).orderBy(_TIME, _SIDE)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     counted = (moves.unionByName(ent, allowMissingColumns=True)
-               .withColumn("candidates", F.sum("_n").over(w))
-               .withColumn("distinct_times", F.sum("_d").over(w).cast("bigint"))
+               .withColumn("candidates", F.coalesce(F.sum("_n").over(w), F.lit(0)).cast("bigint"))
+               .withColumn("distinct_times", F.coalesce(F.sum("_d").over(w), F.lit(0)).cast("bigint"))
                .where(F.col(_SIDE) == 1)
                .select(f"{_ENT}.*", "candidates", "distinct_times"))
-    unmatched = (entities.where(~valid)
-                 .withColumn("candidates", F.lit(0).cast("bigint"))
+    unmatched = (invalid.withColumn("candidates", F.lit(0).cast("bigint"))
                  .withColumn("distinct_times", F.lit(0).cast("bigint")))
     return counted.unionByName(unmatched)
-
-
-def bucket_count(view: FeatureView, bucket: timedelta | None) -> int:
-    """Copies of each feature row made by the as-of join for a given bucket width."""
-    ttl, width = _bucket_micros(view, bucket)
-    return math.ceil(ttl / width) + 1

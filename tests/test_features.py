@@ -67,7 +67,7 @@ def test_point_in_time_edges(spark, edge_features):
     ]
     ent = spark.createDataFrame([(i, k, _ts(t) if t else None) for i, k, t, _, _ in requests],
                                 "request_id bigint, driver_id bigint, event_timestamp timestamp")
-    for bucket in (None, timedelta(hours=5), timedelta(minutes=7)):
+    for bucket in (None, timedelta(days=1), timedelta(hours=8), timedelta(seconds=432)):
         got = point_in_time_join(ent, edge_features, feat.DRIVER_VIEW, bucket=bucket).collect()
         assert len(got) == len(requests)
         found = sorted((r.request_id, r.conv_rate, r.avg_daily_trips) for r in got)
@@ -80,7 +80,7 @@ def test_window_counts_any_bucket(spark, edge_features):
         [(1, 1, _ts("2024-01-02 10:00:00")), (2, 1, _ts("2024-01-02 09:59:59")), (3, 2, _ts("2024-01-02 00:00:00")),
          (4, 2, _ts("2024-01-02 00:00:01")), (5, None, _ts("2024-01-02 00:00:01"))],
         "request_id bigint, driver_id bigint, event_timestamp timestamp")
-    for bucket in (None, timedelta(hours=3)):
+    for bucket in (None, timedelta(days=1), timedelta(hours=3), timedelta(seconds=432)):
         got = {r.request_id: (r.candidates, r.distinct_times)
                for r in window_candidate_counts(ent, edge_features, feat.DRIVER_VIEW, bucket=bucket).collect()}
         assert got == {1: (3, 2), 2: (1, 1), 3: (1, 1), 4: (0, 0), 5: (0, 0)}
