@@ -289,3 +289,65 @@ FROM (
   FROM driver_stats WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL
 ) WHERE k = 1
 """
+
+
+DAILY_VIEW = FeatureView(
+    name="driver_daily_stats",
+    key="driver_id",
+    event_time="day_end",
+    created_time=None,
+    features=(("daily_conv_rate", T.DoubleType()), ("daily_max_trips", T.LongType())),
+    ttl=timedelta(days=7),
+)
+
+
+def daily_driver_stats(source: DataFrame) -> DataFrame:
+    """A second feature view derived from the source: per driver and UTC day, the mean conversion
+    rate and the largest trip count, available from the end of that day."""
+    day = F.floor(F.unix_micros("event_timestamp") / F.lit(MICROS_PER_DAY)).cast("bigint")
+    return (DRIVER_VIEW.usable(source).groupBy("driver_id", day.alias("_day"))
+            .agg(F.avg("conv_rate").alias("daily_conv_rate"), F.max("avg_daily_trips").alias("daily_max_trips"))
+            .select("driver_id", F.timestamp_micros((F.col("_day") + F.lit(1)) * F.lit(MICROS_PER_DAY)).alias("day_end"),
+                    "daily_conv_rate", "daily_max_trips"))
+
+
+def multi_view_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point-in-time features from two views joined one after another, each with its own TTL:
+    the newest raw statistics within one day, and the newest completed daily summary within seven."""
+    source = driver_stats(spark, data_dir)
+    requests = entity_requests(spark, data_dir)
+    hourly = point_in_time_join(requests, source, DRIVER_VIEW)
+    return point_in_time_join(hourly, daily_driver_stats(source), DAILY_VIEW,
+                              entity_key="driver_id", entity_time="event_timestamp")
+
+
+MULTI_VIEW_RETRIEVAL_SQL = f"""
+WITH base AS ({HISTORICAL_FEATURE_RETRIEVAL_SQL.replace("SELECT r.request_id", "SELECT r.rn, r.request_id")}),
+daily AS (
+  SELECT driver_id, make_timestamp((epoch_us(event_timestamp) // 86400000000 + 1) * 86400000000) AS day_end,
+         avg(conv_rate) AS daily_conv_rate, max(avg_daily_trips) AS daily_max_trips
+  FROM driver_stats WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL
+  GROUP BY driver_id, epoch_us(event_timestamp) // 86400000000
+), m AS (
+  SELECT b.rn, d.daily_conv_rate, d.daily_max_trips,
+         row_number() OVER (PARTITION BY b.rn ORDER BY d.day_end DESC, d.daily_conv_rate DESC NULLS LAST,
+                                                       d.daily_max_trips DESC NULLS LAST) AS k
+  FROM base b JOIN daily d ON d.driver_id = b.driver_id
+   AND d.day_end BETWEEN timezone('UTC', b.event_timestamp) - INTERVAL 7 DAY AND timezone('UTC', b.event_timestamp)
+)
+SELECT b.request_id, b.driver_id, b.event_timestamp, b.conv_rate, b.avg_daily_trips,
+       m.daily_conv_rate, m.daily_max_trips
+FROM base b LEFT JOIN m ON m.rn = b.rn AND m.k = 1
+"""
+
+
+def feature_write_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of the event time: rows, and the approximate median and 90th percentile of the
+    delay between event time and write time, in seconds, to watch freshness at the source."""
+    src = DRIVER_VIEW.usable(driver_stats(spark, data_dir)).where(F.col("created").isNotNull())
+    delay = (F.unix_micros("created") - F.unix_micros("event_timestamp")) / F.lit(float(MICROS_PER_SECOND))
+    q = F.percentile_approx(delay, [0.5, 0.9], 10_000)
+    return (src.groupBy(utc_date("event_timestamp").alias("event_date"))
+            .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
+            .select("event_date", "rows", F.col("_q")[0].alias("p50_delay_seconds"),
+                    F.col("_q")[1].alias("p90_delay_seconds")))

@@ -135,3 +135,35 @@ def test_runs_together_equal_runs_one_by_one(spark, small_dir, tmp_path):
         assert joint.recorded_end() == apart.recorded_end()
         rows = lambda st: st.spark.read.parquet(st.rows_path).collect()
         assert normalized(rows(joint)) == normalized(rows(apart))
+
+
+@pytest.mark.parametrize("size", ["odd", "sf0.01"])
+def test_multi_view_matches_sql(spark, size):
+    from conftest import data_root
+    data_dir = str(data_root() / size)
+    assert_same(feat.multi_view_retrieval(spark, data_dir), duck(data_dir, feat.MULTI_VIEW_RETRIEVAL_SQL))
+
+
+def test_clashing_feature_names_fail(spark, small_dir):
+    requests = feat.entity_requests(spark, small_dir).withColumn("conv_rate", F.lit(1.0))
+    with pytest.raises(ValueError):
+        point_in_time_join(requests, feat.driver_stats(spark, small_dir), feat.DRIVER_VIEW)
+
+
+def test_write_delay_quantiles_within_bounds(spark, small_dir):
+    import math
+    got = {r.event_date: r for r in feat.feature_write_delay(spark, small_dir).collect()}
+    rows = duck(small_dir, """SELECT CAST(timezone('UTC', event_timestamp) AS DATE) AS d,
+        (epoch_us(created) - epoch_us(event_timestamp)) / 1e6 AS delay FROM driver_stats
+        WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL AND created IS NOT NULL""").rows
+    by_day = {}
+    for d, v in rows:
+        by_day.setdefault(d, []).append(v)
+    assert set(got) == set(by_day)
+    for d, values in by_day.items():
+        values.sort()
+        n = len(values)
+        assert got[d].rows == n
+        for q, v in ((0.5, got[d].p50_delay_seconds), (0.9, got[d].p90_delay_seconds)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= max(1, 0.01 * n)
