@@ -30,16 +30,17 @@ def count_consistency(first: DataFrame, second: DataFrame, predicate: Column,
                       names: tuple[str, str] = ("first", "second")) -> DataFrame:
     """Total and filtered row counts of two copies of a dataset, and whether both pairs agree.
 
-    The copies are tagged and unioned, so one aggregate counts both sides without a join.
+    The filtered counts come from ``where`` branches, so the predicate reaches each copy's scan
+    (Parquet row-group and partition pruning apply); the four tagged branches are counted by one
+    aggregate, without a join.
     """
     a, b = names
-    tagged = (first.select(F.lit(0).alias("_side"), predicate.alias("_p"))
-              .unionByName(second.select(F.lit(1).alias("_side"), predicate.alias("_p"))))
-    counts = tagged.agg(
-        F.count_if(F.col("_side") == 0).alias(f"{a}_rows"),
-        F.count_if(F.col("_side") == 1).alias(f"{b}_rows"),
-        F.count_if((F.col("_side") == 0) & F.coalesce(F.col("_p"), F.lit(False))).alias(f"{a}_filtered"),
-        F.count_if((F.col("_side") == 1) & F.coalesce(F.col("_p"), F.lit(False))).alias(f"{b}_filtered"))
+    tagged = [df.select(F.lit(tag).alias("_tag")) for tag, df in (
+        (f"{a}_rows", first), (f"{a}_filtered", first.where(predicate)),
+        (f"{b}_rows", second), (f"{b}_filtered", second.where(predicate)))]
+    union = tagged[0].unionByName(tagged[1]).unionByName(tagged[2]).unionByName(tagged[3])
+    names_in_order = [f"{a}_rows", f"{b}_rows", f"{a}_filtered", f"{b}_filtered"]
+    counts = union.agg(*[F.count_if(F.col("_tag") == F.lit(n)).alias(n) for n in names_in_order])
     return counts.withColumn(
         "consistent",
         (F.col(f"{a}_rows") == F.col(f"{b}_rows")) & (F.col(f"{a}_filtered") == F.col(f"{b}_filtered")))

@@ -54,6 +54,14 @@ def _micros_of(value: datetime) -> int:
     return epoch_micros(value)
 
 
+DERIVED_TABLE_STATEMENT = """
+CREATE TABLE {derived} USING parquet AS
+SELECT id, upper(name) AS upper_name, age * 12 AS age_months, salary
+FROM {source}
+WHERE age > :min_age
+"""
+
+
 def employee_table_ctas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the typed employee table, insert statement by statement, derive the filtered table by
     CREATE TABLE AS SELECT after the statements before the cutoff, then inspect the catalog."""
@@ -63,10 +71,8 @@ def employee_table_ctas(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.create_table(spark, source_table, EMPLOYEES)
 
     def derive():
-        src = spark.table(source_table)
-        query = src.where(F.col("age") > F.lit(AGE_FILTER)).select(
-            "id", F.upper("name").alias("upper_name"), (F.col("age") * F.lit(12)).alias("age_months"), "salary")
-        catalog.create_as_select(spark, derived_table, query)
+        spark.sql(DERIVED_TABLE_STATEMENT.format(derived=catalog.quote(derived_table),
+                                                 source=catalog.quote(source_table)), args={"min_age": AGE_FILTER})
 
     rows = employees(spark, data_dir)
     load_by_statement(spark, rows, source_table, on_cutoff=derive, cutoff=CTAS_CUTOFF)

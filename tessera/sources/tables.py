@@ -1,7 +1,7 @@
 """Declared schemas of the project's tables and a reader that enforces them.
 
-A declared schema is a contract: a missing column or a column of another type fails the job before any
-row is read, instead of surfacing later as NULLs. Extra columns in the files are ignored.
+A declared schema is a promise about the files: a missing column or a column of another type fails the
+job before any row is read, instead of surfacing later as NULLs. Extra columns in the files are ignored.
 """
 
 from __future__ import annotations

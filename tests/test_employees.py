@@ -38,3 +38,8 @@ def test_upper_uses_full_case_mapping(spark):
     from pyspark.sql import functions as F
     row = spark.range(1).select(F.upper(F.lit("straße ǆ")).alias("u")).first()
     assert row.u == "STRASSE Ǆ"
+
+
+def test_consistency_filter_reaches_both_scans(spark, odd_dir):
+    plan = emp.parquet_table_consistency(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PushedFilters: [IsNotNull(age), GreaterThan(age,25)]") == 2
