@@ -40,7 +40,8 @@ def fit_logistic(rows: DataFrame, features: str = "features", label: str = "labe
 
 
 def save_model(model: LogisticRegressionModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    """Save to a new location; an existing model at ``path`` is an error, never replaced."""
+    model.write().save(path)
     return path
 
 

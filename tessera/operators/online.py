@@ -203,13 +203,14 @@ class OnlineStore:
         return wanted.join(current, self.view.key, "left")
 
     def compact(self, target: str) -> "OnlineStore":
-        """Write the current table, one row per key, as a new store at ``target`` with the same runs."""
+        """Write the current table, one row per key, as a new store at ``target`` (which must not
+        exist yet) with the same runs."""
         other = OnlineStore(self.spark, target, self.view)
         self.table().withColumn("materialized_to", F.lit(None).cast("timestamp")) \
-            .write.mode("overwrite").parquet(other.rows_path)
+            .write.parquet(other.rows_path)
         runs = self._runs()
         if runs is not None:
-            runs.write.mode("overwrite").parquet(other.runs_path)
+            runs.write.parquet(other.runs_path)
         return other
 
 

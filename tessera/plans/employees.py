@@ -4,6 +4,7 @@ catalog round trips, object-store round trips and column summaries."""
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,7 +96,7 @@ def parquet_table_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     total and filtered (age > 25) row counts. The filter reaches both scans."""
     base = work_dir(spark, "employee_copies")
     rows = employees(spark, data_dir)
-    write_parquet(rows, f"{base}/parquet")
+    write_parquet(rows, f"{base}/parquet", mode="overwrite")
     namespace = catalog.create_namespace(spark, f"{base}/tables")
     table = f"{namespace}.employees"
     rows.write.mode("overwrite").format("parquet").saveAsTable(table)
@@ -112,12 +113,14 @@ FROM employees
 
 
 def object_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the employee ids as an integer column ``value`` to a bucket and key in overwrite mode,
-    twice, and read the dataset back: the second write replaces the first."""
-    uri = object_uri(spark, STORE_BUCKET, "roundtrip/values.parquet", stand_in=work_dir(spark, "object_store"))
+    """Write the employee ids as an integer column ``value`` to a bucket and key, then again in
+    overwrite mode, and read the dataset back: the second write replaces the first. The key holds a
+    fresh run id, so the overwrite only ever replaces this run's own first write."""
+    key = f"roundtrip/{uuid.uuid4().hex[:12]}/values.parquet"
+    uri = object_uri(spark, STORE_BUCKET, key, stand_in=work_dir(spark, "object_store"))
     values = employees(spark, data_dir).select(F.col("id").alias("value"))
     write_parquet(values, uri)
-    write_parquet(values, uri)
+    write_parquet(values, uri, mode="overwrite")
     return spark.read.parquet(uri)
 
 
@@ -137,7 +140,8 @@ def mock_table(keys: DataFrame, key: str = "id", seed: str = MOCK_SEED) -> DataF
 def csv_object_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate the mock table keyed by employee id, store it as CSV with a header in a bucket and
     read it back with inferred types."""
-    uri = object_uri(spark, STORE_BUCKET, "mock/mock_data.csv", stand_in=work_dir(spark, "object_store"))
+    key = f"mock/{uuid.uuid4().hex[:12]}/mock_data.csv"
+    uri = object_uri(spark, STORE_BUCKET, key, stand_in=work_dir(spark, "object_store"))
     write_csv(mock_table(employees(spark, data_dir).select("id")), uri)
     back = read_csv(spark, uri)
     return back.select(F.col("id").cast("bigint"), F.col("feature_1").cast("double"),

@@ -21,9 +21,9 @@ class ArtifactStore:
         return f"{self.root.rstrip('/')}/{self.run}/{step}/{name}"
 
     def save(self, step: str, name: str, df: DataFrame) -> str:
-        """Store a dataset as an artifact (replacing an earlier one of the same name)."""
+        """Store a dataset as an artifact; each name is written once per run and step."""
         path = self.path(step, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return path
 
     def load(self, step: str, name: str) -> DataFrame:
@@ -32,7 +32,7 @@ class ArtifactStore:
     def save_csv(self, step: str, name: str, df: DataFrame) -> str:
         """Store a small table as one CSV file with a header line and no index column."""
         path = self.path(step, name)
-        df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        df.coalesce(1).write.option("header", True).csv(path)
         return path
 
     def load_csv(self, step: str, name: str) -> DataFrame:

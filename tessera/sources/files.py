@@ -24,11 +24,12 @@ def object_uri(spark: SparkSession, bucket: str, key: str, stand_in: str | None
     return f"{stand_in.rstrip('/')}/{bucket}/{key.lstrip('/')}"
 
 
-def write_parquet(df: DataFrame, uri: str, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, uri: str, mode: str = "errorifexists") -> None:
+    """Parquet at ``uri``; pass ``mode="overwrite"`` only for a location the caller made itself."""
     df.write.mode(mode).parquet(uri)
 
 
-def write_csv(df: DataFrame, uri: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, uri: str, mode: str = "errorifexists") -> None:
     """CSV with a header line; Spark writes no index column."""
     df.write.mode(mode).option("header", True).csv(uri)
 
