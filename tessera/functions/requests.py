@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INSTANCES_SCHEMA = "instances ARRAY<ARRAY<DOUBLE>>"
+INSTANCES_SCHEMA = "instances ARRAY<ARRAY<DOUBLE>>, _unreadable STRING"
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}
 
 
 def parse_request(body: Column | str, width: int) -> Column:
@@ -14,18 +15,18 @@ def parse_request(body: Column | str, width: int) -> Column:
 
     A body is valid when it is a JSON object whose ``instances`` is a non-empty array of arrays of
     exactly ``width`` numbers. White space and other keys do not matter. One bad instance rejects
-    the whole request. Reasons: ``null_body``, ``malformed_json``, ``missing_instances``,
-    ``empty_instances``, ``bad_instance``.
+    the whole request. Each body is parsed once; the parser's corrupt-record column flags text that
+    is not JSON or holds values of the wrong type. Reasons: ``null_body``, ``malformed_json``,
+    ``missing_instances``, ``empty_instances``, ``bad_instance``.
     """
     b = F.col(body) if isinstance(body, str) else body
-    keys = F.json_object_keys(b)
-    instances = F.from_json(b, INSTANCES_SCHEMA)["instances"]
+    parsed = F.from_json(b, INSTANCES_SCHEMA, PARSE_OPTIONS)
+    instances = parsed["instances"]
     good_instance = F.forall(instances, lambda v: v.isNotNull() & (F.size(v) == F.lit(width))
                              & F.forall(v, lambda x: x.isNotNull()))
     reason = (F.when(b.isNull(), F.lit("null_body"))
-              .when(keys.isNull(), F.lit("malformed_json"))
-              .when(~F.array_contains(keys, F.lit("instances")), F.lit("missing_instances"))
-              .when(instances.isNull(), F.lit("bad_instance"))
+              .when(parsed.isNull() | parsed["_unreadable"].isNotNull(), F.lit("malformed_json"))
+              .when(instances.isNull(), F.lit("missing_instances"))
               .when(F.size(instances) == F.lit(0), F.lit("empty_instances"))
               .when(~good_instance, F.lit("bad_instance")))
     return F.struct(F.when(reason.isNull(), instances).alias("instances"), reason.alias("reason"))
