@@ -14,6 +14,7 @@ the job.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +28,21 @@ def fit_logistic(rows: DataFrame, features: str = "features", label: str = "labe
                  max_iter: int = 1000, tol: float = 1e-12) -> LogisticRegressionModel:
     """Fit the L2-penalised binary logistic regression on rows of ``(features array, label)``.
 
-    The row count fixes ``regParam``; it is the only value brought to the driver.
+    The row count fixes ``regParam``; it is the only value brought to the driver. The rows are
+    persisted (memory, spilling to disk) for the count and the optimiser's passes, and released after.
     """
-    n = rows.count()
-    if n == 0:
-        raise ValueError("no training rows")
-    data = rows.select(array_to_vector(F.col(features)).alias("features"), F.col(label).cast("double").alias("label"))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c * n),
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=max_iter, tol=tol, family="binomial")
-    return lr.fit(data)
+    data = rows.select(array_to_vector(F.col(features)).alias("features"),
+                       F.col(label).cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = data.count()
+        if n == 0:
+            raise ValueError("no training rows")
+        lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c * n),
+                                elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                                maxIter=max_iter, tol=tol, family="binomial")
+        return lr.fit(data)
+    finally:
+        data.unpersist()
 
 
 def save_model(model: LogisticRegressionModel, path: str) -> str:
