@@ -19,9 +19,11 @@ def start_early_stopping(spark: SparkSession, source: str, trials: DataFrame, ou
     publish fresh stop decisions for the experiments it touched.
 
     The state holds one row per (trial, step). Each micro-batch appends the changed kept reports to
-    ``out/kept`` (re-reading takes the highest-ranked again, so a replay changes nothing) and writes
-    the decisions of every running trial of the touched experiments under its epoch; the newest
-    decision of a trial is its current one.
+    ``out/kept``, partitioned by experiment (re-reading takes the highest-ranked again, so a replay
+    changes nothing), and writes the decisions of every running trial of the touched experiments
+    under its epoch; the newest decision of a trial is its current one. Reading the kept reports
+    back is a join on the partition column with the touched experiments, so dynamic partition
+    pruning limits a micro-batch to the experiments it touched.
     """
     loss = F.col("loss")
     rank = F.struct(F.col("reported_at"), loss.isNotNull().alias("has"), (~F.isnan(loss)).alias("num"),
@@ -29,14 +31,20 @@ def start_early_stopping(spark: SparkSession, source: str, trials: DataFrame, ou
     reports = parquet_stream(spark, source, TRIAL_METRICS, max_files_per_trigger)
     kept = reports.groupBy("trial_id", "step").agg(F.max(rank).alias("k"))
 
+    owners = trials.select("trial_id", "experiment")
+
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        changed = batch.select("trial_id", "step", F.col("k.loss").alias("loss"), F.col("k.reported_at").alias("reported_at"))
-        changed.write.mode("append").parquet(f"{out}/kept")
-        touched = (batch.select("trial_id").distinct().join(trials.select("trial_id", "experiment"), "trial_id")
-                   .select("experiment").distinct())
-        scope = trials.join(touched, "experiment")
-        stored = spark.read.parquet(f"{out}/kept").join(scope.select("trial_id"), "trial_id")
-        overwrite_epoch(median_stops(loss_curves(stored), scope, min_trials), f"{out}/decisions", epoch_id)
+        changed = (batch.select("trial_id", "step", F.col("k.loss").alias("loss"),
+                                F.col("k.reported_at").alias("reported_at")).join(owners, "trial_id")
+                   .persist())
+        try:
+            changed.write.mode("append").partitionBy("experiment").parquet(f"{out}/kept")
+            touched = changed.select("experiment").distinct()
+            scope = trials.join(touched, "experiment")
+            stored = spark.read.parquet(f"{out}/kept").join(touched, "experiment").drop("experiment")
+            overwrite_epoch(median_stops(loss_curves(stored), scope, min_trials), f"{out}/decisions", epoch_id)
+        finally:
+            changed.unpersist()
 
     return (kept.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
