@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.functions.arrays import first_argmax
 from tessera.operators.models import accuracy_and_loss, confusion_cells

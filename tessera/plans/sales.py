@@ -16,7 +16,6 @@ from tessera.operators.catalog import create_as_select, create_namespace, evolve
 from tessera.sources.tables import read_table
 
 NARROW_COLUMNS = ["sale_id", "product_id", "amount", "category", "region", "batch_id", "loaded_at"]
-WIDE_COLUMNS = ["priority", "discount"]
 TABLE_COLUMNS = ["sale_id", "product_id", "amount", "category", "region", "priority", "discount",
                  "batch_id", "loaded_at"]
 HIGH_VALUE_THRESHOLD = 300

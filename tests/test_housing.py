@@ -6,11 +6,9 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same, duck
 from tessera.functions.arrays import binarize, cap_slot, first_argmax
-from tessera.operators import models
 from tessera.plans import housing
 
 CHECKED = [
