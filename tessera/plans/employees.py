@@ -29,21 +29,26 @@ def employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "employees")
 
 
-def load_by_statement(spark: SparkSession, source: DataFrame, table: str, on_cutoff=None,
-                      cutoff: str | None = None) -> list:
+def load_by_statement(spark: SparkSession, source: DataFrame, table: str, staging: str,
+                      on_cutoff=None, cutoff: str | None = None) -> list:
     """Insert the source's rows one statement per distinct ``created_at``, in ascending order.
 
-    Each statement carries the rows of one insert time. ``on_cutoff`` runs once, after the last
-    statement before ``cutoff`` (or at the end if every statement is earlier).
+    The rows are first staged once, partitioned by statement number, so each statement reads only
+    its own partition and the whole load reads the source once rather than once per statement.
+    ``on_cutoff`` runs once, after the last statement before ``cutoff`` (or at the end if every
+    statement is earlier). Only the distinct insert times reach the driver.
     """
     times = [r[0] for r in source.select("created_at").distinct().orderBy("created_at").collect()]
+    numbers = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "_statement int, created_at timestamp")
+    # one row per statement: bounded by the number of statements, not by the rows
+    source.join(F.broadcast(numbers), "created_at").write.partitionBy("_statement").parquet(staging)
     cut_micros = epoch_micros(cutoff) if cutoff else None
     fired = False
-    for t in times:
+    for i, t in enumerate(times):
         if on_cutoff and not fired and cut_micros is not None and _micros_of(t) >= cut_micros:
             on_cutoff()
             fired = True
-        catalog.insert(spark, table, source.where(F.col("created_at") == F.lit(t)))
+        catalog.insert(spark, table, spark.read.parquet(staging).where(F.col("_statement") == F.lit(i)))
     if on_cutoff and not fired:
         on_cutoff()
     return times
@@ -66,7 +71,8 @@ WHERE age > :min_age
 def employee_table_ctas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the typed employee table, insert statement by statement, derive the filtered table by
     CREATE TABLE AS SELECT after the statements before the cutoff, then inspect the catalog."""
-    namespace = catalog.create_namespace(spark, work_dir(spark, "employee_tables"))
+    base = work_dir(spark, "employee_tables")
+    namespace = catalog.create_namespace(spark, f"{base}/tables")
     source_table, derived_table = f"{namespace}.employees", f"{namespace}.employees_over_25"
     catalog.drop_table(spark, source_table)
     catalog.create_table(spark, source_table, EMPLOYEES)
@@ -76,7 +82,7 @@ def employee_table_ctas(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  source=catalog.quote(source_table)), args={"min_age": AGE_FILTER})
 
     rows = employees(spark, data_dir)
-    load_by_statement(spark, rows, source_table, on_cutoff=derive, cutoff=CTAS_CUTOFF)
+    load_by_statement(spark, rows, source_table, f"{base}/staging", on_cutoff=derive, cutoff=CTAS_CUTOFF)
     log.info("namespaces: %s", catalog.namespaces(spark))
     log.info("tables in %s: %s", namespace, catalog.tables_in(spark, namespace))
     log.info("columns of %s: %s", source_table, catalog.describe(spark, source_table))
