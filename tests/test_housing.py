@@ -106,3 +106,10 @@ def test_prepared_rows_equal_preprocessing_output(spark, odd_dir):
     from conftest import normalized
     assert normalized(housing.prepared_rows(spark, odd_dir).collect()) == \
         normalized(housing.housing_preprocessing(spark, odd_dir).collect())
+
+
+def test_workflow_equals_step_by_step_validation(spark, small_dir):
+    whole = {r.metric: r.value for r in housing.housing_training_workflow(spark, small_dir).collect()}
+    steps = {r.metric: r.value for r in housing.housing_model_validation(spark, small_dir).collect()}
+    assert set(whole) == {"Test accuracy", "Test loss", "cm_0_0", "cm_0_1", "cm_1_0", "cm_1_1"}
+    assert whole.keys() == steps.keys() and all(abs(whole[k] - steps[k]) < 1e-9 for k in whole)

@@ -80,3 +80,27 @@ def test_search_runs_end_to_end(spark, small_dir):
     trained = tr.trial_training(spark, small_dir).collect()
     assert {r.trial_number for r in trained} == set(range(1, 19))
     assert all(1 <= r.step <= 10 for r in trained)
+
+
+def test_trial_training_matches_numpy(spark, small_dir):
+    from tessera.plans.housing import prepared_rows, training_rows
+    got = {}
+    for r in tr.trial_training(spark, small_dir).collect():
+        got.setdefault(r.trial_number, []).append(r)
+    rows = training_rows(prepared_rows(spark, small_dir)).collect()
+    x = np.hstack([np.ones((len(rows), 1)), np.array([r.features for r in rows])])
+    y = np.array([r.label for r in rows], dtype=float)
+    for t in (1, 7, 18):
+        reports = sorted(got[t], key=lambda r: r.step)
+        lr, m = reports[0].lr, reports[0].momentum
+        w, v = np.zeros(9), np.zeros(9)
+        with np.errstate(over="ignore"):
+            for r in reports:
+                p = 1 / (1 + np.exp(-(x @ w)))
+                v = m * v + x.T @ (p - y) / len(y)
+                w = w - lr * v
+                pc = np.clip(1 / (1 + np.exp(-(x @ w))), 1e-15, 1 - 1e-15)
+                loss = -np.mean(y * np.log(pc) + (1 - y) * np.log(1 - pc))
+                assert abs(r.loss - loss) <= 1e-9 * max(1.0, abs(loss))
+        assert [r.step for r in reports] == list(range(1, len(reports) + 1))
+        assert all(not r.failed for r in reports[:-1])
