@@ -1,9 +1,9 @@
 """Session settings for running the jobs at scale.
 
 The jobs run on whatever session they are given and leave its settings alone (the ``.npy`` ingest
-only caps the Arrow batch size while it decodes files), so this is where the sizing lives: adaptive execution with coalescing and skew-join splitting, a
-shuffle partition count derived from the input volume so each reducer gets a few hundred megabytes,
-and file splits of the same size.
+only caps the Arrow batch size while it decodes files), so this is where the sizing lives: adaptive
+execution with coalescing and skew-join splitting, a shuffle partition count derived from the input
+volume so each reducer gets a few hundred megabytes, and file splits of half that size.
 """
 
 from __future__ import annotations
