@@ -3,6 +3,9 @@ query until the available input is consumed."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +35,27 @@ def overwrite_epoch(batch: DataFrame, path: str, epoch_id: int, partition_by: tu
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch").parquet(path))
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
+    """Start a stateful query inside this block to give its state store ``partitions`` partitions
+    (default: the cluster's default parallelism).
+
+    A stateful query takes its state partition count from the session when it first starts and keeps
+    it in its checkpoint; the query runs on its own copy of the session, so the caller's setting is
+    restored as soon as the query has started.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with ``availableNow`` to finish; re-raise its failure."""
     query.awaitTermination()

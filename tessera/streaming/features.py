@@ -10,7 +10,7 @@ from tessera.context import table_path, work_dir
 from tessera.operators.online import OnlineStore, unpack_top
 from tessera.plans.features import DRIVER_VIEW, ONLINE_COLUMNS, validate_driver_stats
 from tessera.sources.tables import DRIVER_STATS, stream_glob
-from tessera.streaming.common import overwrite_epoch, parquet_stream, run_available
+from tessera.streaming.common import overwrite_epoch, parquet_stream, run_available, state_partitions
 
 
 def start_quarantine(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -48,8 +48,9 @@ def start_online(spark: SparkSession, source: str, store: OnlineStore, checkpoin
         (unpack_top(batch, view).withColumn("materialized_to", F.lit(None).cast("timestamp"))
          .write.mode("append").parquet(store.rows_path))
 
-    return (top.writeStream.outputMode("update").foreachBatch(upsert)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with state_partitions(spark):
+        return (top.writeStream.outputMode("update").foreachBatch(upsert)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def stream_online_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tessera.context import table_path, work_dir
 from tessera.operators.tuning import RUNNING, loss_curves, median_stops
 from tessera.sources.tables import TRIAL_METRICS, read_table, stream_glob
-from tessera.streaming.common import latest_epoch_rows, overwrite_epoch, parquet_stream, run_available
+from tessera.streaming.common import (latest_epoch_rows, overwrite_epoch, parquet_stream, run_available,
+                                      state_partitions)
 
 REPORT_COLUMNS = ["trial_id", "step", "loss", "reported_at"]
 
@@ -46,8 +47,9 @@ def start_early_stopping(spark: SparkSession, source: str, trials: DataFrame, ou
         finally:
             changed.unpersist()
 
-    return (kept.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with state_partitions(spark):
+        return (kept.writeStream.outputMode("update").foreachBatch(sink)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_decisions(spark: SparkSession, out: str, trials: DataFrame) -> DataFrame:
