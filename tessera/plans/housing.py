@@ -176,23 +176,32 @@ def score(run: Run, rows: DataFrame, features: str = "features") -> DataFrame:
 
 
 def validate(run: Run) -> DataFrame:
-    """Accuracy, loss and confusion counts of the saved model on the test split, logged to the
-    run's metrics and returned as ``(metric, value)`` rows."""
+    """Accuracy, loss and confusion counts of the saved model on the test split, as ``(metric,
+    value)`` rows stored as the step's output and logged to the run's metrics.
+
+    The metrics are computed once, into the step artifact; the logs and the returned rows read
+    that small artifact instead of recomputing the aggregates.
+    """
     scored = score(run, read_split(run, PREPARE).where(F.col("split") == "test"))
-    used = scored.where(F.col("scores").isNotNull() & F.col("label").isNotNull())
-    cached = used.select("label", "scores")
-    acc = models.accuracy_and_loss(cached)
-    cells = models.confusion_cells(cached)
-    metrics = run.metrics
-    metrics.log(VALIDATE, acc.select(F.lit("Test accuracy").alias("name"), F.col("accuracy").alias("value")))
-    metrics.log_matrix(VALIDATE, "confusion_matrix", cells, "actual", "predicted", "n", ["0", "1"])
+    used = scored.where(F.col("scores").isNotNull() & F.col("label").isNotNull()).select("label", "scores")
+    acc = models.accuracy_and_loss(used)
+    cells = models.confusion_cells(used)
     scalar_rows = acc.select(F.inline(F.array(
         F.struct(F.lit("Test accuracy").alias("metric"), F.col("accuracy").alias("value")),
         F.struct(F.lit("Test loss").alias("metric"), F.col("loss").alias("value")))))
     cell_rows = cells.select(F.concat(F.lit("cm_"), F.col("actual").cast("string"), F.lit("_"),
                                       F.col("predicted").cast("string")).alias("metric"),
                              F.col("n").cast("double").alias("value"))
-    return scalar_rows.unionByName(cell_rows)
+    store = run.artifacts
+    store.save(VALIDATE, "metrics", scalar_rows.unionByName(cell_rows).coalesce(1))
+    stored = store.load(VALIDATE, "metrics")
+    metrics = run.metrics
+    metrics.log(VALIDATE, stored.where(F.col("metric") == "Test accuracy").select(
+        F.col("metric").alias("name"), "value"))
+    matrix = stored.where(F.col("metric").startswith("cm_")).select(
+        F.split("metric", "_")[1].alias("actual"), F.split("metric", "_")[2].alias("predicted"), "value")
+    metrics.log_matrix(VALIDATE, "confusion_matrix", matrix, "actual", "predicted", "value", ["0", "1"])
+    return stored
 
 
 def housing_dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
