@@ -53,6 +53,12 @@ def insert(spark: SparkSession, name: str, rows: DataFrame) -> None:
     rows.select(*[F.col(f"`{c}`") for c in table_columns(spark, name)]).write.insertInto(name)
 
 
+def insert_stamped(spark: SparkSession, name: str, rows: DataFrame, column: str = "created_at") -> None:
+    """Append rows stamped with the statement's load time in ``column``: ``current_timestamp()`` is
+    fixed once per query, so every row of one statement carries the same instant."""
+    insert(spark, name, rows.withColumn(column, F.current_timestamp()))
+
+
 def create_as_select(spark: SparkSession, name: str, query: DataFrame, provider: str = "parquet",
                      partition_by: tuple[str, ...] = ()) -> None:
     """``CREATE TABLE name USING provider AS SELECT ...`` from a DataFrame's plan."""

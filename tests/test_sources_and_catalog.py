@@ -66,3 +66,14 @@ def test_artifacts_and_metrics(spark, tmp_path):
     log.log_matrix("step", "cm", cells, "actual", "predicted", "n", ["0", "1"])
     assert [(r.name, r.value) for r in log.scalars().collect()] == [("rows", 7.0)]
     assert log.matrices().count() == 2
+
+
+def test_stamped_inserts_carry_one_time_per_statement(spark, tmp_path):
+    ns = catalog.create_namespace(spark, str(tmp_path / "ns"))
+    name = f"{ns}.staff"
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("created_at", T.TimestampType())])
+    catalog.create_table(spark, name, schema)
+    catalog.insert_stamped(spark, name, spark.range(0, 3))
+    catalog.insert_stamped(spark, name, spark.range(3, 5))
+    stats = spark.table(name).agg(F.count("created_at").alias("n"), F.countDistinct("created_at").alias("d")).first()
+    assert (stats.n, stats.d) == (5, 2)
