@@ -29,7 +29,10 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir, sql))
 
 
-def test_quantiles_within_rank_bounds(spark, odd_dir):
+@pytest.mark.parametrize("size", ["odd", "sf0.1"])
+def test_quantiles_within_rank_bounds(spark, size):
+    from conftest import data_root
+    odd_dir = str(data_root() / size)
     got = {r.category: r for r in sales.approx_category_amount_quantiles(spark, odd_dir).collect()}
     amounts = {}
     for r in sales.sales_ledger(spark, odd_dir).select("category", "amount").collect():
