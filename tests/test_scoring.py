@@ -108,3 +108,20 @@ def test_classification_table_and_fit(spark, mid_dir):
     grad = xb.T @ (p - y) + np.array([0.0, w[1], w[2]])
     assert np.abs(grad).max() <= 1e-6 * n
     assert ((p > 0.5) == (y == 1)).mean() >= 0.8
+
+
+def test_table_step_applies_a_frame_function(spark, odd_dir):
+    from tessera.functions.udf import table_step
+
+    def step(frame):
+        out = frame[["run_id"]].copy()
+        with np.errstate(divide="ignore", invalid="ignore"):
+            q, r = np.divmod(frame["a"].to_numpy(dtype="float64") + 4.0, frame["b"].to_numpy(dtype="float64"))
+        out["quotient"], out["remainder"] = q, r
+        return out
+
+    rows = calc.calc_requests(spark, odd_dir).where("a IS NOT NULL AND b IS NOT NULL AND b != 0 "
+                                                    "AND NOT isnan(a) AND NOT isnan(b)")
+    typed = table_step(rows.select("run_id", "a", "b"), step, "run_id bigint, quotient double, remainder double")
+    native = calc.calc_workflow(spark, odd_dir).join(rows.select("run_id"), "run_id").select("run_id", "quotient", "remainder")
+    assert normalized(typed.collect()) == normalized(native.collect())
