@@ -46,14 +46,14 @@ def loss_curves(reports: DataFrame) -> DataFrame:
     """One kept report per (trial, step) and its running best and running average.
 
     The kept report has the latest ``reported_at``, then the smallest loss (NaN above numbers, NULL
-    last); identical repeats count once. Kept reports with a NULL loss are dropped. Reports are
-    partitioned by trial once, which serves both the per-step reduction and the per-trial window.
+    last); identical repeats count once. Kept reports with a NULL loss are dropped. The reduction
+    to one report per (trial, step) is combined on every mapper before the shuffle, so a trial that
+    holds a third of all reports (repeats, late copies) reaches the window as one row per step.
     """
     loss = F.col("loss")
     rank = F.struct(F.col("reported_at"), loss.isNotNull().alias("has"), (~F.isnan(loss)).alias("num"),
                     (-loss).alias("neg"), loss.alias("loss"))
-    kept = (reports.repartition("trial_id")
-            .groupBy("trial_id", "step").agg(F.max(rank).alias("k"))
+    kept = (reports.groupBy("trial_id", "step").agg(F.max(rank).alias("k"))
             .select("trial_id", "step", F.col("k.loss").alias("loss"))
             .where(F.col("loss").isNotNull()))
     w = Window.partitionBy("trial_id").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)

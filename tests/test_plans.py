@@ -1,5 +1,5 @@
-"""Physical plans: no copies of feature rows in the as-of join, one shuffle for loss curves,
-map-side combining for latest values."""
+"""Physical plans: no copies of feature rows in the as-of join, map-side combining for loss curves
+and latest values."""
 
 from __future__ import annotations
 
@@ -13,9 +13,10 @@ def test_as_of_join_shuffles_each_feature_row_once(spark, small_dir):
     assert "isnotnull(driver_id" in plan and "isnotnull(event_timestamp" in plan
 
 
-def test_loss_curves_shuffle_once(spark, small_dir):
+def test_loss_curves_reduce_before_the_shuffle(spark, small_dir):
     plan = loss_curves(trials.reports(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_max" in plan
+    assert plan.index("partial_max") > plan.index("Exchange hashpartitioning(trial_id")
 
 
 def test_latest_values_use_partial_aggregation(spark, small_dir):
