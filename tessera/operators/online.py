@@ -129,7 +129,7 @@ class OnlineStore:
         run.coalesce(1).write.mode("append").parquet(self.runs_path)
 
     def advance(self, source: DataFrame, ends: list[datetime | str], as_arrived: bool = False,
-                together: bool = True) -> int:
+                together: bool = True, runs_per_pass: int = 128) -> int:
         """Incremental runs for each end in order, resuming after the recorded end.
 
         Ends at or before the recorded end were already run and are skipped, so calling this again
@@ -140,7 +140,8 @@ class OnlineStore:
         per run and key. Every run still sees only its own slice and is recorded with its own end,
         so the stored rows equal those of running them one by one, at the cost of one scan and one
         shuffle instead of one per run. The runs' winners are committed before their ends are
-        recorded; a stop in between repeats them on resume, which changes nothing.
+        recorded; a stop in between repeats them on resume, which changes nothing. At most
+        ``runs_per_pass`` runs share a pass, which bounds the per-row work of finding a row's runs.
         """
         previous = self.recorded_end()
         pending: list[tuple[datetime | None, datetime]] = []
@@ -158,7 +159,8 @@ class OnlineStore:
             for start_dt, end_dt in pending:
                 self._run(source, INCREMENTAL, start_dt, end_dt, as_arrived)
             return len(pending)
-        self._run_many(source, pending, as_arrived)
+        for first in range(0, len(pending), runs_per_pass):
+            self._run_many(source, pending[first:first + runs_per_pass], as_arrived)
         return len(pending)
 
     def _run_many(self, source: DataFrame, runs: list[tuple[datetime | None, datetime]],

@@ -131,7 +131,7 @@ def test_runs_together_equal_runs_one_by_one(spark, small_dir, tmp_path):
         apart.advance(source, ends, as_arrived=as_arrived, together=False)
         joint = OnlineStore(spark, str(tmp_path / f"joint{as_arrived}"), feat.DRIVER_VIEW)
         joint.advance(source, ends[:3], as_arrived=as_arrived)
-        joint.advance(source, ends, as_arrived=as_arrived)
+        joint.advance(source, ends, as_arrived=as_arrived, runs_per_pass=2)
         assert joint.recorded_end() == apart.recorded_end()
         rows = lambda st: st.spark.read.parquet(st.rows_path).collect()
         assert normalized(rows(joint)) == normalized(rows(apart))
