@@ -18,12 +18,14 @@ the TTL so is everything before it). So:
 
 1. ``tops``: the best row per ``(key, bucket)``, a grouped ``max`` with map-side combining;
 2. ``carry-in``: for every bucket that holds requests, the best top of the ``k`` buckets before it, a
-   range window over the small tops table (its size is keys x buckets, not rows);
+   range window over the tops table, partitioned by key (a key has one top per bucket at most);
 3. the feature rows, the carry-in row (placed just before the bucket starts) and the requests of a
    bucket are windowed together by time with a running ``max``; the TTL is checked on the result.
 
 A key that holds a third of all rows is therefore spread over one partition per bucket, and a finer
-bucket cuts it further without copying any feature row; only the tops table grows.
+bucket cuts it further without copying any feature row; only the tops table grows (at most one row
+per key and bucket). A view without a TTL uses the same plan with every earlier bucket in reach (a
+growing frame, which Spark evaluates incrementally) and no age check.
 """
 
 from __future__ import annotations
@@ -97,8 +99,17 @@ def _micros(col: Column) -> Column:
     return F.unix_micros(col)
 
 
-def _bucketing(view: FeatureView, bucket: timedelta | None) -> tuple[int, int, int]:
-    """``(ttl, width, k)`` in microseconds, where ``width * k == ttl``."""
+DEFAULT_UNBOUNDED_BUCKET = timedelta(days=1)
+
+
+def _bucketing(view: FeatureView, bucket: timedelta | None) -> tuple[int | None, int, int | None]:
+    """``(ttl, width, k)`` in microseconds, where ``width * k == ttl``; without a TTL, ``ttl`` and
+    ``k`` are ``None`` and every earlier bucket is in reach."""
+    if view.ttl is None:
+        width = int((bucket or DEFAULT_UNBOUNDED_BUCKET).total_seconds() * 1_000_000)
+        if width <= 0:
+            raise ValueError("bucket must be positive")
+        return None, width, None
     ttl = int(view.ttl.total_seconds() * 1_000_000)
     if bucket is None:
         width = ttl // 24 if ttl % 24 == 0 else ttl
@@ -126,11 +137,12 @@ def _requests(entities: DataFrame, entity_key: str, entity_time: str, width: int
     return ent, entities.where(~valid)
 
 
-def _carry_in(per_bucket: DataFrame, probes: DataFrame, k: int, values: dict[str, Column],
+def _carry_in(per_bucket: DataFrame, probes: DataFrame, k: int | None, values: dict[str, Column],
               width: int) -> DataFrame:
-    """For each probed ``(key, bucket)``: aggregates over the ``k`` buckets before it, as a row
-    placed one microsecond before the bucket starts."""
-    w = Window.partitionBy(_KEY).orderBy(_BUCKET).rangeBetween(-k, -1)
+    """For each probed ``(key, bucket)``: aggregates over the ``k`` buckets before it (all earlier
+    buckets when ``k`` is ``None``), as a row placed one microsecond before the bucket starts."""
+    w = Window.partitionBy(_KEY).orderBy(_BUCKET).rangeBetween(
+        Window.unboundedPreceding if k is None else -k, -1)
     both = (per_bucket.withColumn("_probe", F.lit(False))
             .unionByName(probes.withColumn("_probe", F.lit(True)), allowMissingColumns=True))
     rolled = both.select(_KEY, _BUCKET, "_probe", *[agg.over(w).alias(name) for name, agg in values.items()])
@@ -146,8 +158,6 @@ def as_of_winner(entities: DataFrame, features: DataFrame, view: FeatureView,
     feature row, or NULL when none qualifies or the entity's key or time is NULL."""
     entity_key = entity_key or view.key
     entity_time = entity_time or view.event_time
-    if view.ttl is None:
-        return _as_of_unbounded(entities, features, view, entity_key, entity_time, winner)
     ttl, width, k = _bucketing(view, bucket)
     ent, invalid = _requests(entities, entity_key, entity_time, width)
     feats = (view.usable(features)
@@ -160,34 +170,16 @@ def as_of_winner(entities: DataFrame, features: DataFrame, view: FeatureView,
     union = (feats.unionByName(carry).unionByName(ent, allowMissingColumns=True))
     w = (Window.partitionBy(_KEY, _BUCKET).orderBy(_TIME, _SIDE)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    best = F.col("_best")
+    if ttl is not None:
+        best = F.when(_micros(F.col(f"_best.{view.event_time}")) >= F.col(_TIME) - F.lit(ttl), best)
     matched = (union.withColumn("_best", F.max(_FEAT).over(w))
                .where(F.col(_SIDE) == 1)
-               .select(f"{_ENT}.*",
-                       F.when(_micros(F.col(f"_best.{view.event_time}")) >= F.col(_TIME) - F.lit(ttl),
-                              F.col("_best")).alias(winner)))
+               .select(f"{_ENT}.*", best.alias(winner)))
     unmatched = invalid.withColumn(winner, F.lit(None).cast(matched.schema[winner].dataType))
     return matched.unionByName(unmatched)
 
 
-def _as_of_unbounded(entities: DataFrame, features: DataFrame, view: FeatureView,
-                     entity_key: str, entity_time: str, winner: str) -> DataFrame:
-    """As-of join without a TTL: one window per key (no bucket bound exists)."""
-    cols = entities.columns
-    ekey, etime = F.col(entity_key), F.col(entity_time)
-    valid = ekey.isNotNull() & etime.isNotNull()
-    ent = entities.where(valid).select(ekey.alias(_KEY), _micros(etime).alias(_TIME), F.lit(1).alias(_SIDE),
-                                       F.struct(*[F.col(c) for c in cols]).alias(_ENT))
-    feats = view.usable(features).select(F.col(view.key).alias(_KEY), _micros(F.col(view.event_time)).alias(_TIME),
-                                         F.lit(0).alias(_SIDE), view.rank().alias(_FEAT))
-    w = (Window.partitionBy(_KEY).orderBy(_TIME, _SIDE)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = (feats.unionByName(ent, allowMissingColumns=True)
-               .withColumn(winner, F.max(_FEAT).over(w))
-               .where(F.col(_SIDE) == 1).select(f"{_ENT}.*", winner))
-    unmatched = entities.where(~valid).withColumn(winner, F.lit(None).cast(matched.schema[winner].dataType))
-    return matched.unionByName(unmatched)
-
-
 def point_in_time_join(entities: DataFrame, features: DataFrame, view: FeatureView,
                        entity_key: str | None = None, entity_time: str | None = None,
                        bucket: timedelta | None = None, prefix: str = "") -> DataFrame:
@@ -227,14 +219,17 @@ def window_candidate_counts(entities: DataFrame, features: DataFrame, view: Feat
                .agg(F.count(F.lit(1)).alias("_n")))
     arrivals = reduced.select(_KEY, _TIME, F.lit(0).alias(_SIDE), F.col("_n"), F.lit(1).cast("bigint").alias("_d"),
                               _bucket_of(F.col(_TIME), width).alias(_BUCKET))
-    expiries = reduced.select(_KEY, (F.col(_TIME) + F.lit(ttl)).alias(_TIME), F.lit(2).alias(_SIDE),
-                              (-F.col("_n")).alias("_n"), F.lit(-1).cast("bigint").alias("_d"),
-                              _bucket_of(F.col(_TIME) + F.lit(ttl), width).alias(_BUCKET))
+    moves = arrivals
+    if ttl is not None:
+        moves = moves.unionByName(reduced.select(
+            _KEY, (F.col(_TIME) + F.lit(ttl)).alias(_TIME), F.lit(2).alias(_SIDE),
+            (-F.col("_n")).alias("_n"), F.lit(-1).cast("bigint").alias("_d"),
+            _bucket_of(F.col(_TIME) + F.lit(ttl), width).alias(_BUCKET)))
     totals = (arrivals.groupBy(_KEY, _BUCKET).agg(F.sum("_n").alias("_n"), F.sum("_d").alias("_d")))
     probes = ent.select(_KEY, _BUCKET).distinct()
     carry = _carry_in(totals, probes, k, {"_n": F.sum("_n"), "_d": F.sum("_d")}, width) \
         .where(F.col("_n").isNotNull())
-    moves = arrivals.unionByName(expiries).unionByName(carry)
+    moves = moves.unionByName(carry)
     w = (Window.partitionBy(_KEY, _BUCKET).orderBy(_TIME, _SIDE)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     counted = (moves.unionByName(ent, allowMissingColumns=True)

@@ -3,6 +3,7 @@ that divides the TTL, on small generated rows with ties, NULLs and repeats."""
 
 from __future__ import annotations
 
+import dataclasses
 import math
 from datetime import datetime, timedelta, timezone
 
@@ -29,11 +30,11 @@ def _key(f):
     return (f[1], num(f[2]), num(f[3]), num(f[4]))
 
 
-def _brute(features, requests):
+def _brute(features, requests, ttl_minutes=24 * 60):
     out = []
     for i, (k, t) in enumerate(requests):
         cands = [f for f in features if k is not None and t is not None and f[0] == k and f[1] is not None
-                 and t - 24 * 60 <= f[1] <= t]
+                 and (ttl_minutes is None or t - ttl_minutes <= f[1]) and f[1] <= t]
         best = max(cands, key=_key) if cands else None
         out.append((i, best[3] if best else None, best[4] if best else None, len(cands),
                     len({f[1] for f in cands})))
@@ -44,19 +45,21 @@ def _ts(m):
     return None if m is None else T0 + timedelta(minutes=m)
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(feature_row, max_size=25), st.lists(request_row, min_size=1, max_size=12),
-       st.sampled_from([None, timedelta(days=1), timedelta(hours=6), timedelta(minutes=90)]))
-def test_as_of_equals_brute_force(spark, features, requests, bucket):
+       st.sampled_from([None, timedelta(days=1), timedelta(hours=6), timedelta(minutes=90)]),
+       st.booleans())
+def test_as_of_equals_brute_force(spark, features, requests, bucket, with_ttl):
+    view = DRIVER_VIEW if with_ttl else dataclasses.replace(DRIVER_VIEW, ttl=None)
     fdf = spark.createDataFrame([(k, _ts(e), _ts(c), r, t) for k, e, c, r, t in features], DRIVER_VIEW.schema)
     rdf = spark.createDataFrame([(i, k, _ts(t)) for i, (k, t) in enumerate(requests)],
                                 "request_id bigint, driver_id bigint, event_timestamp timestamp")
     joined = {r.request_id: (r.conv_rate, r.avg_daily_trips)
-              for r in point_in_time_join(rdf, fdf, DRIVER_VIEW, bucket=bucket).collect()}
+              for r in point_in_time_join(rdf, fdf, view, bucket=bucket).collect()}
     counts = {r.request_id: (r.candidates, r.distinct_times)
-              for r in window_candidate_counts(rdf, fdf, DRIVER_VIEW, bucket=bucket).collect()}
+              for r in window_candidate_counts(rdf, fdf, view, bucket=bucket).collect()}
     assert len(joined) == len(requests)
-    for i, rate, trips, n, d in _brute(features, requests):
+    for i, rate, trips, n, d in _brute(features, requests, 24 * 60 if with_ttl else None):
         got_rate, got_trips = joined[i]
         same_rate = (got_rate is None and rate is None) or (
             got_rate is not None and rate is not None and (got_rate == rate or (math.isnan(got_rate) and math.isnan(rate))))
