@@ -351,3 +351,20 @@ def feature_write_delay(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
             .select("event_date", "rows", F.col("_q")[0].alias("p50_delay_seconds"),
                     F.col("_q")[1].alias("p90_delay_seconds")))
+
+
+def online_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the append-only online table of the daily runs into one stored row per driver.
+
+    The daily runs append one winner per driver and run; compaction writes the current table once,
+    with the run log, as a new store whose files hold exactly one row per driver. Reading it gives
+    the same table, and the next incremental run continues from the same recorded end.
+    """
+    store = _daily_store(spark, data_dir, "online_history", as_arrived=False)
+    compacted = store.compact(work_dir(spark, "online_compacted"))
+    if compacted.recorded_end() != store.recorded_end():
+        raise RuntimeError("compaction lost the recorded end of the incremental runs")
+    return spark.read.parquet(compacted.rows_path).select(*ONLINE_COLUMNS)
+
+
+ONLINE_TABLE_COMPACTION_SQL = MATERIALIZE_LATEST_FEATURES_SQL

@@ -167,3 +167,9 @@ def test_write_delay_quantiles_within_bounds(spark, small_dir):
         for q, v in ((0.5, got[d].p50_delay_seconds), (0.9, got[d].p90_delay_seconds)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_compaction_keeps_the_table_and_one_row_per_driver(spark, odd_dir):
+    got = feat.online_table_compaction(spark, odd_dir)
+    assert_same(got, duck(odd_dir, feat.ONLINE_TABLE_COMPACTION_SQL))
+    assert got.count() == got.select("driver_id").distinct().count()
