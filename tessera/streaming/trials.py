@@ -20,11 +20,11 @@ def start_early_stopping(spark: SparkSession, source: str, trials: DataFrame, ou
     publish fresh stop decisions for the experiments it touched.
 
     The state holds one row per (trial, step). Each micro-batch appends the changed kept reports to
-    ``out/kept``, partitioned by experiment (re-reading takes the highest-ranked again, so a replay
+    ``out/kept`` with their experiment (re-reading takes the highest-ranked again, so a replay
     changes nothing), and writes the decisions of every running trial of the touched experiments
-    under its epoch; the newest decision of a trial is its current one. Reading the kept reports
-    back is a join on the partition column with the touched experiments, so dynamic partition
-    pruning limits a micro-batch to the experiments it touched.
+    under its epoch; the newest decision of a trial is its current one. The kept reports are one
+    row per (trial, step), far fewer than the reports; they are not partitioned by experiment,
+    which would write one small file per experiment and task in every micro-batch.
     """
     loss = F.col("loss")
     rank = F.struct(F.col("reported_at"), loss.isNotNull().alias("has"), (~F.isnan(loss)).alias("num"),
@@ -39,7 +39,7 @@ def start_early_stopping(spark: SparkSession, source: str, trials: DataFrame, ou
                                 F.col("k.reported_at").alias("reported_at")).join(owners, "trial_id")
                    .persist())
         try:
-            changed.write.mode("append").partitionBy("experiment").parquet(f"{out}/kept")
+            changed.write.mode("append").parquet(f"{out}/kept")
             touched = changed.select("experiment").distinct()
             scope = trials.join(touched, "experiment")
             stored = spark.read.parquet(f"{out}/kept").join(touched, "experiment").drop("experiment")
