@@ -185,32 +185,48 @@ def batch_shapes(ledger: DataFrame) -> list[tuple[int, bool]]:
     return [(r["batch_id"], bool(r["wide"])) for r in rows]
 
 
+def plan_commits(ledger: DataFrame, group_runs: bool = True) -> list[tuple[bool, list[int]]]:
+    """The commits that load the ledger's batches in ascending order: ``(wide, batch ids)`` each.
+
+    The first batch is a commit of its own (it creates the table). With ``group_runs`` a run of
+    consecutive later batches of the same shape shares one commit.
+    """
+    commits: list[tuple[bool, list[int]]] = []
+    for batch_id, wide in batch_shapes(ledger):
+        if group_runs and len(commits) > 1 and commits[-1][0] == wide:
+            commits[-1][1].append(batch_id)
+        else:
+            commits.append((wide, [batch_id]))
+    return commits
+
+
+def apply_commit(spark: SparkSession, ledger: DataFrame, table: str, wide: bool, ids: list[int],
+                 provider: str = "parquet") -> None:
+    """Write the rows of the given batches: create the category-partitioned table if it does not
+    exist yet, else append, adding the wide columns first when a wide batch meets a narrow table."""
+    rows = ledger.where(F.col("batch_id").isin(ids)).select(*(TABLE_COLUMNS if wide else NARROW_COLUMNS))
+    if spark.catalog.tableExists(table):
+        evolve_append(spark, table, rows)
+    else:
+        create_as_select(spark, table, rows, provider, partition_by=("category",))
+
+
 def load_batches(spark: SparkSession, ledger: DataFrame, table: str, provider: str = "parquet",
                  group_runs: bool = True) -> list[list[int]]:
     """Load the ledger's batches in ascending order into a category-partitioned table.
 
-    The first batch creates the table (unless it exists); later batches are appended. Narrow batches carry only the
-    narrow columns; before the first wide batch the table gains ``priority`` and ``discount`` and
-    older rows read NULL in them. A batch whose column types differ from the table's is rejected.
+    The first batch creates the table (unless it exists); later batches are appended. Narrow batches
+    carry only the narrow columns; before the first wide batch the table gains ``priority`` and
+    ``discount`` and older rows read NULL in them. A batch whose column types differ from the
+    table's is rejected.
 
     With ``group_runs`` a run of consecutive batches of the same shape is appended in one commit, so
     the table never holds part of a batch and holds exactly the batches loaded so far after each
     commit, without one job per batch. Returns the batch ids of each commit.
     """
-    commits: list[tuple[bool, list[int]]] = []
-    for batch_id, wide in batch_shapes(ledger):
-        if group_runs and len(commits) > 1 and commits[-1][0] == wide:
-            commits[-1][1].append(batch_id)
-        else:
-            commits.append((wide, [batch_id]))
-    exists = spark.catalog.tableExists(table)
-    for i, (wide, ids) in enumerate(commits):
-        cols = TABLE_COLUMNS if wide else NARROW_COLUMNS
-        rows = ledger.where(F.col("batch_id").isin(ids)).select(*cols)
-        if i == 0 and not exists:
-            create_as_select(spark, table, rows, provider, partition_by=("category",))
-        else:
-            evolve_append(spark, table, rows)
+    commits = plan_commits(ledger, group_runs)
+    for wide, ids in commits:
+        apply_commit(spark, ledger, table, wide, ids, provider)
     return [ids for _, ids in commits]
 
 

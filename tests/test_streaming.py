@@ -84,3 +84,20 @@ def test_early_stopping_restart_with_late_reports(spark, odd_dir, tmp_path):
     reports.where(late).limit(50).write.parquet(f"{land}/arrival2")
     run_available(strials.start_early_stopping(spark, f"{land}/*/*.parquet", log, out, ck, max_files_per_trigger=1))
     assert_same(strials.read_decisions(spark, out, log), duck(odd_dir, trials.MEDIAN_STOP_DECISIONS_SQL), digits=12)
+
+
+def test_sales_epoch_committed_before_a_stop_is_not_repeated(spark, odd_dir, tmp_path):
+    from tessera.plans.sales import apply_commit, plan_commits
+    from tessera.streaming.sales import _file_count, _record, apply_epoch
+    ledger = sales.sales_ledger(spark, odd_dir).where("batch_id <= 4")
+    table = f"{create_namespace(spark, str(tmp_path / 'tables'))}.sales"
+    log = str(tmp_path / "log")
+    assert apply_epoch(spark, ledger.where("batch_id <= 2"), table, log, 0) == 2
+    # the next micro-batch committed its first append, then stopped before recording it as done
+    nxt = ledger.where("batch_id > 2")
+    wide, ids = plan_commits(nxt)[0]
+    _record(spark, log, 1, 0, _file_count(spark, table), False)
+    apply_commit(spark, nxt, table, wide, ids)
+    assert apply_epoch(spark, nxt, table, log, 1) == len(plan_commits(nxt)) - 1
+    assert apply_epoch(spark, nxt, table, log, 1) == 0
+    assert spark.table(table).count() == ledger.count()
