@@ -101,3 +101,20 @@ def test_sales_epoch_committed_before_a_stop_is_not_repeated(spark, odd_dir, tmp
     assert apply_epoch(spark, nxt, table, log, 1) == len(plan_commits(nxt)) - 1
     assert apply_epoch(spark, nxt, table, log, 1) == 0
     assert spark.table(table).count() == ledger.count()
+
+
+def test_request_scoring_restart(spark, odd_dir, tmp_path):
+    requests = serving.predict_requests(spark, odd_dir)
+    land, out, ck = str(tmp_path / "req"), str(tmp_path / "out"), str(tmp_path / "ck")
+    first = F.col("received_at") < F.lit("2026-04-15").cast("timestamp")
+    requests.where(first).write.parquet(f"{land}/arrival0")
+    coefficients = (0.5, [0.01, -0.02, 0.03, 0.0, 0.001, -0.001, 0.002, 0.1])
+    run_available(sserv.start_scoring(spark, f"{land}/*/*.parquet", out, ck, *coefficients))
+    requests.where(~first).write.parquet(f"{land}/arrival1")
+    run_available(sserv.start_scoring(spark, f"{land}/*/*.parquet", out, ck, *coefficients, max_files_per_trigger=1))
+    run_available(sserv.start_scoring(spark, f"{land}/*/*.parquet", out, ck, *coefficients))
+    parsed = serving.parse_requests(requests)
+    want = serving.score_instances(serving.instance_rows(parsed), *coefficients)
+    assert normalized(sserv.read_scored(spark, out).collect()) == normalized(want.collect())
+    dead = spark.read.parquet(f"{out}/dead_letter").select("request_id")
+    assert dead.count() == dead.distinct().count() == serving.rejected_rows(parsed).count()
