@@ -42,22 +42,27 @@ def spark():
     session.stop()
 
 
+def sized_dir(size: str) -> str:
+    """The table folder of one size (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``); skips if absent."""
+    path = data_root() / size
+    if not path.exists():
+        pytest.skip(f"no {size} tables")
+    return str(path)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(data_root() / "sf0.001")
+    return sized_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def mid_dir() -> str:
-    return str(data_root() / "sf0.01")
+    return sized_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    path = data_root() / "odd"
-    if not path.exists():
-        pytest.skip("no odd tables")
-    return str(path)
+    return sized_dir("odd")
 
 
 class Result:

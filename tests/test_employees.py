@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck
+from conftest import assert_same, duck, sized_dir
 from tessera.plans import employees as emp
 
 CHECKED = [
@@ -20,14 +20,12 @@ CHECKED = [
 @pytest.mark.parametrize("name,job,sql", CHECKED, ids=[c[0] for c in CHECKED])
 @pytest.mark.parametrize("size", ["odd", "sf0.1"])
 def test_matches_sql(spark, name, job, sql, size):
-    from conftest import data_root
-    data_dir = str(data_root() / size)
+    data_dir = sized_dir(size)
     assert_same(job(spark, data_dir), duck(data_dir, sql), digits=12 if name == "csv_object_roundtrip" else 9)
 
 
 def test_ctas_sees_only_early_statements(spark):
-    from conftest import data_root
-    data_dir = str(data_root() / "sf0.1")
+    data_dir = sized_dir("sf0.1")
     derived = emp.employee_table_ctas(spark, data_dir)
     late = duck(data_dir, "SELECT COUNT(*) FROM employees WHERE created_at >= TIMESTAMPTZ '2026-04-15 00:00:00+00' AND age > 25").rows[0][0]
     total = duck(data_dir, "SELECT COUNT(*) FROM employees WHERE age > 25").rows[0][0]

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, normalized
+from conftest import assert_same, duck, normalized, sized_dir
 from tessera.operators.online import OnlineStore, daily_ends
 from tessera.operators.point_in_time import point_in_time_join, window_candidate_counts
 from tessera.plans import features as feat
@@ -139,8 +139,7 @@ def test_runs_together_equal_runs_one_by_one(spark, small_dir, tmp_path):
 
 @pytest.mark.parametrize("size", ["odd", "sf0.01"])
 def test_multi_view_matches_sql(spark, size):
-    from conftest import data_root
-    data_dir = str(data_root() / size)
+    data_dir = sized_dir(size)
     assert_same(feat.multi_view_retrieval(spark, data_dir), duck(data_dir, feat.MULTI_VIEW_RETRIEVAL_SQL))
 
 

@@ -9,13 +9,12 @@ import pytest
 
 from tessera.operators.numbering import with_row_numbers
 from tessera.plans import profiles
-from conftest import duck
+from conftest import duck, sized_dir
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_distinct_drivers_within_five_percent(spark, size):
-    from conftest import data_root
-    mid_dir = str(data_root() / size)
+    mid_dir = sized_dir(size)
     got = {r.event_date: r.approx_drivers for r in profiles.approx_distinct_drivers(spark, mid_dir).collect()}
     exact = dict(duck(mid_dir, """SELECT CAST(timezone('UTC', event_timestamp) AS DATE), COUNT(DISTINCT driver_id)
         FROM driver_stats WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY 1""").rows)
@@ -25,8 +24,7 @@ def test_distinct_drivers_within_five_percent(spark, size):
 
 @pytest.mark.parametrize("size", ["odd", "sf0.1"])
 def test_top_drivers_bounds(spark, size):
-    from conftest import data_root
-    odd_dir = str(data_root() / size)
+    odd_dir = sized_dir(size)
     got = {r.driver_id: r.approx_rows for r in profiles.approx_top_drivers(spark, odd_dir).collect()}
     counts = Counter(r.driver_id for r in profiles.driver_stats(spark, odd_dir).select("driver_id").collect()
                      if r.driver_id is not None)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from conftest import assert_same, duck, sized_dir
 from tessera.operators.catalog import SchemaChange, create_namespace, evolve_append
 from tessera.plans import sales
 
@@ -31,8 +31,7 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
 
 @pytest.mark.parametrize("size", ["odd", "sf0.1"])
 def test_quantiles_within_rank_bounds(spark, size):
-    from conftest import data_root
-    odd_dir = str(data_root() / size)
+    odd_dir = sized_dir(size)
     got = {r.category: r for r in sales.approx_category_amount_quantiles(spark, odd_dir).collect()}
     amounts = {}
     for r in sales.sales_ledger(spark, odd_dir).select("category", "amount").collect():

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, normalized
+from conftest import assert_same, duck, normalized, sized_dir
 from tessera.functions.numeric import floor_divmod
 from tessera.functions.requests import parse_request
 from tessera.operators import models
@@ -27,8 +27,7 @@ CHECKED = [
 @pytest.mark.parametrize("name,job,sql", CHECKED, ids=[c[0] for c in CHECKED])
 @pytest.mark.parametrize("size", ["odd", "sf0.01"])
 def test_matches_sql(spark, name, job, sql, size):
-    from conftest import data_root
-    data_dir = str(data_root() / size)
+    data_dir = sized_dir(size)
     assert_same(job(spark, data_dir), duck(data_dir, sql), digits=15)
 
 

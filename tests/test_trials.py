@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from conftest import assert_same, duck
+from conftest import assert_same, duck, sized_dir
 from tessera.operators.tuning import MomentumTrainer, loss_curves, median_stops
 from tessera.plans import trials as tr
 
@@ -24,8 +24,7 @@ CHECKED = [
 @pytest.mark.parametrize("name,job,sql", CHECKED, ids=[c[0] for c in CHECKED])
 @pytest.mark.parametrize("size", ["odd", "sf0.01"])
 def test_matches_sql(spark, name, job, sql, size):
-    from conftest import data_root
-    data_dir = str(data_root() / size)
+    data_dir = sized_dir(size)
     assert_same(job(spark, data_dir), duck(data_dir, sql), digits=12)
 
 
