@@ -158,7 +158,11 @@ class TrialState:
 
 
 def _partial_sums(weights: np.ndarray):
-    """Per-partition sums for every trial: log-loss (column 0) and gradient (columns 1..d)."""
+    """Per-partition sums for every trial: log-loss (column 0) and gradient (columns 1..d).
+
+    Each trial is computed with its own matrix-vector products, so its numbers do not depend on
+    which other trials share the pass: a trial's loss is fixed by its own parameters, bit for bit.
+    """
     trials, d = weights.shape
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,13 +171,14 @@ def _partial_sums(weights: np.ndarray):
             if len(batch) == 0:
                 continue
             x = np.vstack(batch["x"].to_numpy())
-            y = batch["y"].to_numpy(dtype="float64")[:, None]
+            y = batch["y"].to_numpy(dtype="float64")
             xb = np.hstack([np.ones((len(x), 1)), x])
             with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
-                p = 1.0 / (1.0 + np.exp(-(xb @ weights.T)))
-                pc = np.clip(p, CLIP, 1.0 - CLIP)
-                acc[:, 0] += -(y * np.log(pc) + (1.0 - y) * np.log(1.0 - pc)).sum(axis=0)
-                acc[:, 1:] += (p - y).T @ xb
+                for t in range(trials):
+                    p = 1.0 / (1.0 + np.exp(-(xb @ weights[t])))
+                    pc = np.clip(p, CLIP, 1.0 - CLIP)
+                    acc[t, 0] += -(y * np.log(pc) + (1.0 - y) * np.log(1.0 - pc)).sum()
+                    acc[t, 1:] += (p - y) @ xb
         yield pd.DataFrame({"v": [acc.ravel()]})
     return run
 
@@ -183,11 +188,11 @@ class MomentumTrainer:
     trials at once.
 
     Each pass computes, for every trial, the log-loss and the gradient at its current weights:
-    every partition multiplies its rows by all trials' weights in one NumPy product and emits one
+    every partition runs NumPy products of its rows with each trial's weights and emits one
     row of partial sums, ``trials x (width + 2)`` numbers; the driver adds one such row per
     partition, so what it receives grows with the partition count, never with the rows. Written as Spark expressions, the same pass
-    needs hundreds of aggregate trees whose planning costs more than the data; one matrix product
-    per batch keeps a pass close to the cost of a scan. The training rows are checkpointed once so
+    needs hundreds of aggregate trees whose planning costs more than the data; vector products per
+    batch keep a pass close to the cost of a scan. The training rows are checkpointed once so
     every pass reads the same materialised data.
     """
 

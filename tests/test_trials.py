@@ -103,3 +103,43 @@ def test_trial_training_matches_numpy(spark, small_dir):
                 assert abs(r.loss - loss) <= 1e-9 * max(1.0, abs(loss))
         assert [r.step for r in reports] == list(range(1, len(reports) + 1))
         assert all(not r.failed for r in reports[:-1])
+
+
+def test_replayed_schedule_equals_training_wave_by_wave(spark, small_dir):
+    import statistics
+    from tessera.plans.housing import prepared_rows, training_rows
+    from tessera.operators.tuning import MomentumTrainer
+    trainer = MomentumTrainer(training_rows(prepared_rows(spark, small_dir)), 8)
+    drawn = [(t, lr, m) for t, lr, m in [(1, 0.3, 0.5), (2, 0.01, 0.9), (3, 0.2, 0.7), (4, 0.05, 0.6),
+                                         (5, 0.29, 0.89), (6, 0.1, 0.5), (7, 0.02, 0.55)]]
+    full = trainer.train({t: (lr, m) for t, lr, m in drawn}, 6)
+    replayed = tr.schedule_waves(drawn, {t: s.losses for t, s in full.items()}, min_trials=2)
+    completed_avgs, sequential = [], []
+    for start in range(0, len(drawn), 2):
+        wave = {t: (lr, m) for t, lr, m in drawn[start:start + 2]}
+        stopped = {}
+
+        def on_step(step, live, stopped=stopped):
+            reach = [a[step - 1] for a in completed_avgs if len(a) >= step]
+            if len(reach) < 2:
+                return []
+            out = [t for t, s in live.items() if min(s.losses) > statistics.median(reach)]
+            stopped.update({t: step for t in out})
+            return out
+
+        for t, s in sorted(trainer.train(wave, 6, on_step).items()):
+            status = "failed" if s.failed else ("stopped" if t in stopped else "completed")
+            if status == "completed":
+                completed_avgs.append(tr._running_avgs(s.losses))
+            sequential.append((t, s.lr, s.momentum, status, len(s.losses), s.losses[-1], min(s.losses)))
+    assert replayed == sequential
+    assert {r[3] for r in replayed} >= {"completed"}
+
+
+def test_trial_losses_do_not_depend_on_the_other_trials(spark, small_dir):
+    from tessera.plans.housing import prepared_rows, training_rows
+    from tessera.operators.tuning import MomentumTrainer
+    trainer = MomentumTrainer(training_rows(prepared_rows(spark, small_dir)), 8)
+    alone = trainer.train({1: (0.07, 0.8)}, 4)[1].losses
+    together = trainer.train({1: (0.07, 0.8), 2: (0.2, 0.6), 3: (0.011, 0.51)}, 4)[1].losses
+    assert alone == together
