@@ -26,6 +26,13 @@ def calc_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  out["remainder"].alias("remainder"), out["result"].alias("result"))
 
 
+def calc_run(spark: SparkSession, a: float = 1.0, b: float = 7.0, c: float = 17.0) -> DataFrame:
+    """One run of the calculation step with explicit parameters (defaults 1, 7, 17 give 0, 5, 17)."""
+    out = calc_step(F.lit(float(a)), F.lit(float(b)), F.lit(float(c)), OFFSET)
+    return spark.range(1).select(out["quotient"].alias("quotient"), out["remainder"].alias("remainder"),
+                                 out["result"].alias("result"))
+
+
 CALC_WORKFLOW_SQL = """
 WITH t AS (SELECT run_id, a + 4 AS x, b, c FROM calc_requests),
 r AS (

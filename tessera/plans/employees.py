@@ -119,13 +119,13 @@ FROM employees
 
 
 def object_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the employee ids as an integer column ``value`` to a bucket and key, then again in
-    overwrite mode, and read the dataset back: the second write replaces the first. The key holds a
-    fresh run id, so the overwrite only ever replaces this run's own first write."""
+    """Write the employee ids as an integer column ``value`` to a bucket and key in overwrite mode,
+    twice, and read the dataset back: the second write replaces the first. The key holds a fresh
+    run id, so an overwrite only ever replaces this run's own earlier write."""
     key = f"roundtrip/{uuid.uuid4().hex[:12]}/values.parquet"
     uri = object_uri(spark, STORE_BUCKET, key, stand_in=work_dir(spark, "object_store"))
     values = employees(spark, data_dir).select(F.col("id").alias("value"))
-    write_parquet(values, uri)
+    write_parquet(values, uri, mode="overwrite")
     write_parquet(values, uri, mode="overwrite")
     return spark.read.parquet(uri)
 

@@ -124,3 +124,9 @@ def test_table_step_applies_a_frame_function(spark, odd_dir):
     typed = table_step(rows.select("run_id", "a", "b"), step, "run_id bigint, quotient double, remainder double")
     native = calc.calc_workflow(spark, odd_dir).join(rows.select("run_id"), "run_id").select("run_id", "quotient", "remainder")
     assert normalized(typed.collect()) == normalized(native.collect())
+
+
+def test_single_calculation_runs(spark):
+    assert tuple(calc.calc_run(spark).first()) == (0.0, 5.0, 17.0)
+    assert tuple(calc.calc_run(spark, 7, 8, 17).first()) == (1.0, 3.0, 18.0)
+    assert tuple(calc.calc_run(spark, -11, 2, 0).first()) == (-4.0, 1.0, -4.0)
