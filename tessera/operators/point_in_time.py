@@ -16,7 +16,8 @@ buckets before it. For those earlier buckets only their best row matters (rank s
 time, so the best row of the latest non-empty bucket beats all older ones, and if it is older than
 the TTL so is everything before it). So:
 
-1. ``tops``: the best row per ``(key, bucket)``, a grouped ``max`` with map-side combining;
+1. ``tops``: the best row per ``(key, bucket)``, a grouped ``max`` with map-side combining that also
+   flags the buckets holding requests;
 2. ``carry-in``: for every bucket that holds requests, the best top of the ``k`` buckets before it, a
    range window over the tops table, partitioned by key (a key has one top per bucket at most);
 3. the feature rows, the carry-in row (placed just before the bucket starts) and the requests of a
@@ -137,15 +138,13 @@ def _requests(entities: DataFrame, entity_key: str, entity_time: str, width: int
     return ent, entities.where(~valid)
 
 
-def _carry_in(per_bucket: DataFrame, probes: DataFrame, k: int | None, values: dict[str, Column],
-              width: int) -> DataFrame:
-    """For each probed ``(key, bucket)``: aggregates over the ``k`` buckets before it (all earlier
-    buckets when ``k`` is ``None``), as a row placed one microsecond before the bucket starts."""
+def _carry_in(summary: DataFrame, k: int | None, values: dict[str, Column], width: int) -> DataFrame:
+    """For each ``(key, bucket)`` of ``summary`` flagged ``_probe`` (it holds requests): aggregates
+    over the ``k`` buckets before it (all earlier buckets when ``k`` is ``None``), as a row placed one
+    microsecond before the bucket starts. ``summary`` has one row per ``(key, bucket)``."""
     w = Window.partitionBy(_KEY).orderBy(_BUCKET).rangeBetween(
         Window.unboundedPreceding if k is None else -k, -1)
-    both = (per_bucket.withColumn("_probe", F.lit(False))
-            .unionByName(probes.withColumn("_probe", F.lit(True)), allowMissingColumns=True))
-    rolled = both.select(_KEY, _BUCKET, "_probe", *[agg.over(w).alias(name) for name, agg in values.items()])
+    rolled = summary.select(_KEY, _BUCKET, "_probe", *[agg.over(w).alias(name) for name, agg in values.items()])
     return (rolled.where(F.col("_probe"))
             .select(_KEY, _BUCKET, (F.col(_BUCKET) * F.lit(width) - F.lit(1)).alias(_TIME),
                     F.lit(0).alias(_SIDE), *values))
@@ -164,9 +163,11 @@ def as_of_winner(entities: DataFrame, features: DataFrame, view: FeatureView,
              .select(F.col(view.key).alias(_KEY), _micros(F.col(view.event_time)).alias(_TIME),
                      F.lit(0).alias(_SIDE), view.rank().alias(_FEAT))
              .withColumn(_BUCKET, _bucket_of(F.col(_TIME), width)))
-    tops = feats.groupBy(_KEY, _BUCKET).agg(F.max(_FEAT).alias(_FEAT))
-    probes = ent.select(_KEY, _BUCKET).distinct()
-    carry = _carry_in(tops, probes, k, {_FEAT: F.max(_FEAT)}, width).where(F.col(_FEAT).isNotNull())
+    # one row per (key, bucket): the bucket's top and whether it holds requests, in one aggregate
+    summary = (feats.select(_KEY, _BUCKET, _FEAT, F.lit(False).alias("_probe"))
+               .unionByName(ent.select(_KEY, _BUCKET, F.lit(True).alias("_probe")), allowMissingColumns=True)
+               .groupBy(_KEY, _BUCKET).agg(F.max(_FEAT).alias(_FEAT), F.max("_probe").alias("_probe")))
+    carry = _carry_in(summary, k, {_FEAT: F.max(_FEAT)}, width).where(F.col(_FEAT).isNotNull())
     union = (feats.unionByName(carry).unionByName(ent, allowMissingColumns=True))
     w = (Window.partitionBy(_KEY, _BUCKET).orderBy(_TIME, _SIDE)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -225,10 +226,12 @@ def window_candidate_counts(entities: DataFrame, features: DataFrame, view: Feat
             _KEY, (F.col(_TIME) + F.lit(ttl)).alias(_TIME), F.lit(2).alias(_SIDE),
             (-F.col("_n")).alias("_n"), F.lit(-1).cast("bigint").alias("_d"),
             _bucket_of(F.col(_TIME) + F.lit(ttl), width).alias(_BUCKET)))
-    totals = (arrivals.groupBy(_KEY, _BUCKET).agg(F.sum("_n").alias("_n"), F.sum("_d").alias("_d")))
-    probes = ent.select(_KEY, _BUCKET).distinct()
-    carry = _carry_in(totals, probes, k, {"_n": F.sum("_n"), "_d": F.sum("_d")}, width) \
-        .where(F.col("_n").isNotNull())
+    # one row per (key, bucket): the bucket's totals and whether it holds requests, in one aggregate
+    summary = (arrivals.select(_KEY, _BUCKET, "_n", "_d", F.lit(False).alias("_probe"))
+               .unionByName(ent.select(_KEY, _BUCKET, F.lit(True).alias("_probe")), allowMissingColumns=True)
+               .groupBy(_KEY, _BUCKET).agg(F.sum("_n").alias("_n"), F.sum("_d").alias("_d"),
+                                           F.max("_probe").alias("_probe")))
+    carry = _carry_in(summary, k, {"_n": F.sum("_n"), "_d": F.sum("_d")}, width).where(F.col("_n").isNotNull())
     moves = moves.unionByName(carry)
     w = (Window.partitionBy(_KEY, _BUCKET).orderBy(_TIME, _SIDE)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
