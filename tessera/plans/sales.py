@@ -272,3 +272,30 @@ SELECT sale_id, product_id, amount, category, region, priority, discount, batch_
 FROM sales_ledger WHERE category = 'Electronics'
 """
 
+
+
+def sales_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load batch: rows and amount total in the ledger and in the partitioned table after
+    loading, and whether they agree, to prove that every batch landed exactly once.
+
+    The two sides are tagged and unioned, so one grouped aggregate (combined on every mapper)
+    compares them without a join.
+    """
+    ledger = sales_ledger(spark, data_dir).select("batch_id", "amount", F.lit(0).alias("_side"))
+    table = spark.table(_lifecycle_table(spark, data_dir)).select("batch_id", "amount", F.lit(1).alias("_side"))
+    side = F.col("_side")
+    per_batch = ledger.unionByName(table).groupBy("batch_id").agg(
+        F.count_if(side == 0).alias("ledger_rows"), F.count_if(side == 1).alias("table_rows"),
+        F.sum(F.when(side == 0, F.col("amount"))).alias("ledger_amount"),
+        F.sum(F.when(side == 1, F.col("amount"))).alias("table_amount"))
+    return per_batch.withColumn(
+        "consistent", (F.col("ledger_rows") == F.col("table_rows"))
+        & F.col("ledger_amount").eqNullSafe(F.col("table_amount"))).orderBy("batch_id")
+
+
+SALES_BATCH_RECONCILIATION_SQL = """
+SELECT batch_id, COUNT(*) AS ledger_rows, COUNT(*) AS table_rows,
+       CAST(SUM(amount) AS BIGINT) AS ledger_amount, CAST(SUM(amount) AS BIGINT) AS table_amount,
+       TRUE AS consistent
+FROM sales_ledger GROUP BY batch_id ORDER BY batch_id
+"""

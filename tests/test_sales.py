@@ -21,6 +21,7 @@ CHECKED = [
     ("sales_partitioned_lifecycle", sales.sales_partitioned_lifecycle, sales.SALES_PARTITIONED_LIFECYCLE_SQL),
     ("partition_report", sales.partition_report, sales.PARTITION_REPORT_SQL),
     ("category_partition_scan", sales.category_partition_scan, sales.CATEGORY_PARTITION_SCAN_SQL),
+    ("sales_batch_reconciliation", sales.sales_batch_reconciliation, sales.SALES_BATCH_RECONCILIATION_SQL),
 ]
 
 
