@@ -368,3 +368,21 @@ def online_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ONLINE_TABLE_COMPACTION_SQL = MATERIALIZE_LATEST_FEATURES_SQL
+
+
+def served_feature_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC request day: requests that received features, and the approximate median and 90th
+    percentile of the age of the row they received (request time minus its event time, seconds).
+
+    The age comes from the point-in-time join's winner; percentiles are mergeable sketches
+    combined per day, so a day holding most requests costs no single group.
+    """
+    requests = entity_requests(spark, data_dir).where(F.col("event_timestamp").isNotNull())
+    joined = as_of_winner(requests.select("driver_id", "event_timestamp"), driver_stats(spark, data_dir),
+                          DRIVER_VIEW, winner="_winner").where(F.col("_winner").isNotNull())
+    age = (F.unix_micros("event_timestamp") - F.unix_micros("_winner.event_timestamp")) / F.lit(float(MICROS_PER_SECOND))
+    q = F.percentile_approx(age, [0.5, 0.9], 10_000)
+    return (joined.groupBy(utc_date("event_timestamp").alias("request_date"))
+            .agg(F.count(F.lit(1)).alias("served"), q.alias("_q"))
+            .select("request_date", "served", F.col("_q")[0].alias("p50_age_seconds"),
+                    F.col("_q")[1].alias("p90_age_seconds")))

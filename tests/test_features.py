@@ -172,3 +172,27 @@ def test_compaction_keeps_the_table_and_one_row_per_driver(spark, odd_dir):
     got = feat.online_table_compaction(spark, odd_dir)
     assert_same(got, duck(odd_dir, feat.ONLINE_TABLE_COMPACTION_SQL))
     assert got.count() == got.select("driver_id").distinct().count()
+
+
+def test_served_feature_age_within_rank_bounds(spark, small_dir):
+    import math
+    got = {r.request_date: r for r in feat.served_feature_age(spark, small_dir).collect()}
+    ages = {}
+    rows = duck(small_dir, f"""
+        WITH f AS (SELECT * FROM driver_stats WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL),
+        r AS (SELECT row_number() OVER () AS rn, * FROM entity_requests WHERE event_timestamp IS NOT NULL),
+        m AS (SELECT r.rn, r.event_timestamp AS t, f.event_timestamp AS e,
+                     row_number() OVER (PARTITION BY r.rn ORDER BY f.event_timestamp DESC) AS k
+              FROM r JOIN f ON f.driver_id = r.driver_id
+               AND f.event_timestamp BETWEEN r.event_timestamp - INTERVAL 24 HOUR AND r.event_timestamp)
+        SELECT CAST(timezone('UTC', t) AS DATE), (epoch_us(t) - epoch_us(e)) / 1e6 FROM m WHERE k = 1""").rows
+    for d, a in rows:
+        ages.setdefault(d, []).append(a)
+    assert set(got) == set(ages)
+    for d, values in ages.items():
+        values.sort()
+        n = len(values)
+        assert got[d].served == n
+        for q, v in ((0.5, got[d].p50_age_seconds), (0.9, got[d].p90_age_seconds)):
+            ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= max(1, 0.01 * n)
