@@ -165,13 +165,18 @@ FROM employees
 
 def employee_global_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, average age and salary total and average over the whole table."""
+    # salaries are summed exactly as decimals and converted to double once, so the totals do not
+    # depend on the order in which partitions add up
+    salary_sum = F.sum(F.col("salary").cast("decimal(38,10)")).cast("double")
     return employees(spark, data_dir).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("age").alias("avg_age"),
-        F.sum("salary").alias("sum_salary"), F.avg("salary").alias("avg_salary"))
+        salary_sum.alias("sum_salary"), (salary_sum / F.count("salary")).alias("avg_salary"))
 
 
 EMPLOYEE_GLOBAL_AGGREGATES_SQL = """
-SELECT COUNT(*) AS rows, AVG(age) AS avg_age, SUM(salary) AS sum_salary, AVG(salary) AS avg_salary
+SELECT COUNT(*) AS rows, AVG(age) AS avg_age,
+       CAST(SUM(CAST(salary AS DECIMAL(38, 10))) AS DOUBLE) AS sum_salary,
+       CAST(SUM(CAST(salary AS DECIMAL(38, 10))) AS DOUBLE) / COUNT(salary) AS avg_salary
 FROM employees
 """
 
