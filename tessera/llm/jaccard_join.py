@@ -1,6 +1,7 @@
 """Near-duplicate groups of texts by Jaccard similarity of their word shingles, found exactly.
 
-Shingles are ordered by an upper bound on how often they occur (the count of their rarest word). Two
+Shingles are ordered by an upper bound on how often they occur: the smaller of the count of their rarest
+word and the count of all shingles that share their slot in a table of fixed size. Two
 sets that are similar enough must share a token among the first few of each; with ``m`` more tokens in
 both prefixes they must share ``m + 1``. Each document picks the number of matches that its prefix has
 to have by the estimated cost: a prefix of frequent tokens is lengthened, so that more shared tokens are
@@ -24,29 +25,38 @@ from tessera.context import work_dir
 from tessera.llm.word_arrays import TextBlock, mixed, text_blocks
 
 U64 = np.uint64
-#: Word counts are kept in this many slots; words that share one add up, so a count is never too low.
+#: Words and shingles are counted in this many slots each; those that share one add up, so that a count
+#: is never too low.
 COUNT_SLOTS = 1 << 20
 SLICE = 1 << 14
 MOST_MATCHES = 4
+#: Each set has this many parity bits in groups of 64: a token flips the bit that its hash names, so two
+#: sets differ in at least as many tokens as bits.
+PARITY_WORDS = 4
 #: Cost of verifying a candidate, in list entries read.
 VERIFY_COST = 20.0
 
 
-def word_counts(texts: DataFrame) -> np.ndarray:
-    """Upper bounds on the corpus-wide count of words, by hash slot.
+def slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % U64(COUNT_SLOTS)).astype(np.int64)
+
+
+def corpus_counts(texts: DataFrame, length: int) -> np.ndarray:
+    """Upper bounds on the corpus-wide count of words, then of shingles, by hash slot.
 
     Every task counts its own rows; the slots are added up in slices of fixed size, so the driver gets
     one array whose size does not depend on the data.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(COUNT_SLOTS, np.int64)
+        totals = np.zeros(2 * COUNT_SLOTS, np.int64)
         for batch in batches:
             for block in text_blocks(batch.column(0), lower_case=True):
-                totals += np.bincount((block.word_hashes() % U64(COUNT_SLOTS)).astype(np.int64), minlength=COUNT_SLOTS)
+                for start, hashes in ((0, block.word_hashes()), (COUNT_SLOTS, shingles(block, length)[0])):
+                    totals[start:start + COUNT_SLOTS] += np.bincount(slots(hashes), minlength=COUNT_SLOTS)
         yield from packed(totals)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(COUNT_SLOTS, np.int64)
+        totals = np.zeros(2 * COUNT_SLOTS, np.int64)
         for batch in batches:
             for place, part in zip(batch.column(0).to_pylist(), batch.column(1)):
                 totals[place * SLICE:(place + 1) * SLICE] += np.frombuffer(part.as_py(), np.uint32)
@@ -61,7 +71,7 @@ def word_counts(texts: DataFrame) -> np.ndarray:
 
     shape = "place int, counts binary"
     counted = texts.mapInArrow(count, shape).repartition("place").mapInArrow(add, shape).toArrow()
-    totals = np.zeros(COUNT_SLOTS, np.uint32)
+    totals = np.zeros(2 * COUNT_SLOTS, np.uint32)
     for place, part in zip(counted.column(0).to_pylist(), counted.column(1)):
         totals[place * SLICE:(place + 1) * SLICE] = np.frombuffer(part.as_py(), np.uint32)
     return totals
@@ -114,10 +124,9 @@ def prefixes(docs: DataFrame, counts: np.ndarray, length: int, percent: int) ->
         for batch in batches:
             for block in text_blocks(batch.column(1), lower_case=True):
                 hashes, first, bounds = shingles(block, length)
-                known = counts[(block.word_hashes() % U64(COUNT_SLOTS)).astype(np.int64)]
-                known = np.append(known, np.full(length, 0xFFFFFFFF, np.uint32))
-                rarest = known[first]
-                for place in range(1, length):
+                known = np.append(counts[slots(block.word_hashes())], np.full(length, 0xFFFFFFFF, np.uint32))
+                rarest = counts[COUNT_SLOTS + slots(hashes)]
+                for place in range(length):
                     rarest = np.minimum(rarest, known[first + place])
                 rows = []
                 for start, end in zip(bounds[:-1], bounds[1:]):
@@ -131,14 +140,17 @@ def prefixes(docs: DataFrame, counts: np.ndarray, length: int, percent: int) ->
                         order = np.argsort(rarest[start:end][at], kind="stable")
                         matches = matches_wanted(rarest[start:end][at][order], least)
                         prefix = tokens[order[:size - least + matches]]
-                    rows.append((size, *(int(part.view(np.int64)) for part in key), matches, prefix.view(np.int64)))
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()))
+                    flips = np.bincount((tokens % U64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+                    parity = np.packbits((flips & 1).astype(bool)).view(np.int64)
+                    rows.append((size, *(int(part.view(np.int64)) for part in key), matches, prefix.view(np.int64), parity))
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.rows),
                      *(pa.array(column, kind) for column, kind in zip(zip(*rows), kinds))],
-                    ["id", "size", "key", "key2", "matches", "prefix"])
+                    ["id", "size", "key", "key2", "matches", "prefix", "parity"])
 
-    return docs.mapInArrow(build, "id long, size long, key long, key2 long, matches int, prefix array<long>")
+    return docs.mapInArrow(build, "id long, size long, key long, key2 long, matches int, prefix array<long>, "
+                                  "parity array<long>")
 
 
 def enough(overlap: Column, size: Column, other: Column, percent: int) -> Column:
@@ -202,30 +214,39 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", id_column: str =
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    prefixes(docs, word_counts(docs.select("text")), shingle_words, percent).write.parquet(f"{folder}/sets")
+    prefixes(docs, corpus_counts(docs.select("text"), shingle_words), shingle_words, percent).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
     # equal sets become one: the document with the smallest id stands for all
     classes = sets.where("size > 0").groupBy("key", "key2").agg(F.min("id").alias("first"))
     chosen = sets.where("matches > 0").join(classes, ["key", "key2"]).where("id = first").dropDuplicates(["id"])
     by_token = Window.partitionBy("token").orderBy("place", "id")
-    entry = F.struct("id", "size", "matches", "place")
-    (chosen.select("id", "size", "matches", F.posexplode("prefix").alias("place", "token"))
+    entry = F.struct("id", "size", "matches", "place", "parity")
+    (chosen.select("id", "size", "matches", "parity", F.posexplode("prefix").alias("place", "token"))
      .select("token", entry.alias("entry"), F.first(entry).over(by_token).alias("leader"),
              F.lead("id").over(by_token).isNotNull().alias("more"))
      .where(F.col("more") | (F.col("entry.id") != F.col("leader.id"))).drop("more")
      .write.parquet(f"{folder}/lists"))
     lists = spark.read.parquet(f"{folder}/lists")
 
+    wanted = F.least("x.matches", "y.matches")
+    rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) - 1
+    # the first ``wanted`` shared tokens leave room for the overlap that is needed
+    fits = enough(wanted + rest, F.col("x.size"), F.col("y.size"), percent)
+    differing = sum(F.bit_count(F.col("x.parity")[part].bitwiseXOR(F.col("y.parity")[part]))
+                    for part in range(PARITY_WORDS))
+    fits &= (100 + percent) * differing <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
+
     def candidates(pairs: DataFrame) -> DataFrame:
-        """Pairs of entries ``x`` and ``y`` of one list that share enough prefix tokens."""
-        wanted = F.least("x.matches", "y.matches")
-        # the first ``wanted`` shared tokens leave room for the overlap that is needed
-        rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) - 1
-        return (pairs.where(enough(wanted + rest, F.col("x.size"), F.col("y.size"), percent))
-                .groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-                .agg(F.count("*").alias("shared"), F.min(wanted).alias("wanted"))
-                .where("shared >= wanted").select("a", "b"))
+        """Pairs of entries ``x`` and ``y`` of one list that share enough prefix tokens.
+
+        What two sets share starts with the first shared token, so what follows it bounds the overlap.
+        """
+        return (pairs.where(fits).groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+                .agg(F.count("*").alias("shared"), F.min(wanted).alias("wanted"), F.max(rest).alias("rest"),
+                     F.min(F.col("x.size") + F.col("y.size")).alias("sizes"))
+                .where((F.col("shared") >= F.col("wanted"))
+                       & enough(1 + F.col("rest"), F.col("sizes"), F.lit(0), percent)).select("a", "b"))
 
     led = lists.select(F.col("entry").alias("x"), F.col("leader").alias("y")).where("x.id != y.id")
     similar_pairs(candidates(led), docs, shingle_words, percent).write.parquet(f"{folder}/first-links")
@@ -235,13 +256,13 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", id_column: str =
     labelled = (lists.select("token", "entry", F.col("entry.id").alias("id")).join(joined, "id", "left")
                 .select("token", "entry", F.coalesce("component", "id").alias("component")))
     spread = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    labelled = labelled.join(spread.where("low < high").select("token"), "token")
-    x, y = (labelled.select("token", F.col("entry").alias(name), F.col("component").alias(f"{name}_component"))
-            for name in "xy")
-    wanted = F.least("x.matches", "y.matches")
-    rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) - 1
-    across = x.join(y, (x.token == y.token) & (F.col("x_component") < F.col("y_component"))
-                    & enough(wanted + rest, F.col("x.size"), F.col("y.size"), percent))
+    # what a document shares with another component starts with the first token that is left here
+    labelled = (labelled.join(spread.where("low < high").select("token"), "token")
+                .withColumn("reach", F.col("entry.size") - F.min("entry.place").over(Window.partitionBy("entry.id"))))
+    x, y = (labelled.select("token", F.col("entry").alias(name), F.col("component").alias(f"{name}_component"),
+                            F.col("reach").alias(f"{name}_reach")) for name in "xy")
+    across = x.join(y, (x.token == y.token) & (F.col("x_component") < F.col("y_component")) & fits
+                    & enough(F.least("x_reach", "y_reach"), F.col("x.size"), F.col("y.size"), percent))
     similar_pairs(candidates(across.select("x", "y")), docs, shingle_words, percent).write.parquet(f"{folder}/links")
     groups = components(links.union(spark.read.parquet(f"{folder}/links")), f"{folder}/all")
 
