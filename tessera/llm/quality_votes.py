@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tessera.llm.word_arrays import TextBlock, text_blocks
 
 #: Labelled texts used for each label; a bound on what is gathered and broadcast.
-EXAMPLES_PER_LABEL = 1500
-SHAPE_TERMS, WORD_TERMS = 4096, 2048
+EXAMPLES_PER_LABEL = 1000
+SHAPE_TERMS, WORD_TERMS = 2048, 1024
 TERMS = SHAPE_TERMS + WORD_TERMS + 1
 RANK = 48
 NEIGHBOURS = 25
@@ -46,7 +46,7 @@ def term_counts(block: TextBlock, classes: np.ndarray) -> np.ndarray:
         runs = shapes[:-3]
         for back in range(1, 4):
             runs = runs * np.uint32(0x9E3779B1) + shapes[back:len(shapes) - 3 + back]
-        runs = (runs * np.uint32(0x85EBCA6B)) >> np.uint32(20)
+        runs = (runs * np.uint32(0x85EBCA6B)) >> np.uint32(21)
         within = rows[:-3] == rows[3:]
         counts += np.bincount(rows[:-3][within] * TERMS + runs[within], minlength=len(counts))
     words, word_rows = block.word_hashes(), block.word_rows()
