@@ -6,10 +6,12 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tessera.operators.numbering import with_row_numbers
 from tessera.plans import profiles
-from conftest import duck, sized_dir
+from table_checks import duck, sized_dir
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
@@ -44,6 +46,17 @@ def test_random_range_summary(spark, small_dir):
     assert rv.min < 10 / n and rv.max > 1 - 10 / n
 
 
+def test_row_numbers_follow_a_sort(spark):
+    n = 2_000_000
+    df = spark.range(0, n, 1, 16).select(F.xxhash64("id").alias("v")).orderBy("v")
+    numbered = with_row_numbers(df, "n")
+    ordered = numbered.select("n", "v", F.lag("v").over(Window.partitionBy((F.col("n") / 1000).cast("int")).orderBy("n"))
+                              .alias("before"))
+    rows, distinct, low, high, wrong = ordered.agg(
+        F.count("*"), F.count_distinct("n"), F.min("n"), F.max("n"), F.count_if(F.col("v") < F.col("before"))).first()
+    assert (rows, distinct, low, high, wrong) == (n, n, 0, n - 1, 0)
+
+
 def test_row_numbers_dense_whatever_partitioning(spark):
     for parts in (1, 3, 7):
         df = spark.range(0, 1000, 1, parts).selectExpr("id * 7 AS v")
