@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, sized_dir
+from table_checks import assert_same, duck, sized_dir
 from tessera.plans import employees as emp
 
 CHECKED = [
@@ -41,3 +44,28 @@ def test_upper_uses_full_case_mapping(spark):
 def test_consistency_filter_reaches_both_scans(spark, odd_dir):
     plan = emp.parquet_table_consistency(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("PushedFilters: [IsNotNull(age), GreaterThan(age,25)]") == 2
+
+
+def test_statement_load_keeps_rows_around_a_clock_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        # 05:30 and 06:30 UTC are both 01:30 local time on the day the clocks go back
+        rows = (spark.createDataFrame([(1, 1793511000), (2, 1793514600)], "id bigint, at bigint")
+                .select("id", F.timestamp_seconds("at").alias("created_at")))
+        spark.sql("DROP TABLE IF EXISTS clock_change")
+        spark.sql("CREATE TABLE clock_change (id BIGINT, created_at TIMESTAMP) USING parquet")
+        times = emp.load_by_statement(spark, rows, "clock_change", str(tmp_path / "staging"))
+        assert [t // 1_000_000 for t in times] == [1793511000, 1793514600]
+        assert sorted(r.id for r in spark.table("clock_change").collect()) == [1, 2]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_totals_with_nan(spark, tmp_path):
+    rows = [(1, "a", 30, float("nan")), (2, "b", 40, 2.0)]
+    (spark.createDataFrame(rows, "id bigint, name string, age int, salary double")
+     .withColumn("created_at", F.timestamp_seconds(F.lit(0))).write.parquet(str(tmp_path / "employees.parquet")))
+    total = emp.employee_global_aggregates(spark, str(tmp_path)).first()
+    assert total.rows == 2 and total.sum_salary != total.sum_salary and total.avg_salary != total.avg_salary

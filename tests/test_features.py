@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, normalized, sized_dir
+from table_checks import assert_same, duck, normalized, sized_dir
 from tessera.operators.online import OnlineStore, daily_ends
 from tessera.operators.point_in_time import point_in_time_join, window_candidate_counts
 from tessera.plans import features as feat

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 from tessera.functions.arrays import binarize, cap_slot, first_argmax
 from tessera.plans import housing
 
@@ -103,7 +103,7 @@ def test_validation_metrics_match_brute_force(spark, small_dir):
 
 
 def test_prepared_rows_equal_preprocessing_output(spark, odd_dir):
-    from conftest import normalized
+    from table_checks import normalized
     assert normalized(housing.prepared_rows(spark, odd_dir).collect()) == \
         normalized(housing.housing_preprocessing(spark, odd_dir).collect())
 

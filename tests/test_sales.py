@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, sized_dir
+from table_checks import assert_same, duck, sized_dir
 from tessera.operators.catalog import SchemaChange, create_namespace, evolve_append
 from tessera.plans import sales
 
@@ -30,6 +30,21 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir, sql))
 
 
+#: Reports whose row order is part of the result.
+SORTED = [
+    ("category_report", sales.category_report), ("region_report", sales.region_report),
+    ("cross_report", sales.cross_report), ("batch_row_counts", sales.batch_row_counts),
+    ("partition_report", sales.partition_report),
+]
+
+
+@pytest.mark.parametrize("name,job", SORTED, ids=[c[0] for c in SORTED])
+def test_sorted_reports_keep_their_order(spark, odd_dir, name, job):
+    sql = dict((checked, text) for checked, _, text in CHECKED)[name]
+    assert "ORDER BY" in sql
+    assert_same(job(spark, odd_dir), duck(odd_dir, sql), ordered=True)
+
+
 @pytest.mark.parametrize("size", ["odd", "sf0.1"])
 def test_quantiles_within_rank_bounds(spark, size):
     odd_dir = sized_dir(size)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, normalized, sized_dir
+from table_checks import assert_same, duck, normalized, sized_dir
 from tessera.functions.numeric import floor_divmod
 from tessera.functions.requests import parse_request
 from tessera.operators import models
@@ -60,6 +60,13 @@ def test_request_parsing_reasons(spark):
         ('{"x":1}', "missing_instances"), ('{"instances":[]}', "empty_instances"),
         ('{"instances":[[1,2,3,4,5,6,7]]}', "bad_instance"), (None, "null_body"),
         ('{"instances":[[1,2,3,4,5,6,7,8], null]}', "bad_instance"),
+        ('{"instances":[[1,2,3,4,5,6,7,"NaN"]]}', "malformed_json"),
+        ('{"instances":[[1,2,3,4,5,6,7,"Infinity"]]}', "malformed_json"),
+        ('{"instances":[[1,2,3,4,5,6,7,NaN]]}', "malformed_json"),
+        ("{'instances':[[1,2,3,4,5,6,7,8]]}", "malformed_json"),
+        ('{"instances":[[1,2,3,4,5,6,7,8]]} and more', "malformed_json"),
+        ('{"instances":[[1,2,3,4,5,6,7,8]]}, {}', "malformed_json"),
+        ('{"instances":[[1,2,3,4,5,6,7,8]]}]', "malformed_json"),
         (' {\n "instances" : [[1,2,3,4,5,6,7,8]] , "signature_name":"s"}\n', None)]
     df = spark.createDataFrame([(b,) for b, _ in bodies], "body string")
     got = [r.p.reason for r in df.select(parse_request("body", 8).alias("p")).collect()]

@@ -5,7 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, normalized
+from tessera.plans.features import driver_stats_validation
+from tessera.streaming.features import read_quarantine
+from tessera.streaming.serving import read_scored
+from table_checks import assert_same, duck, normalized
 from tessera.operators.catalog import create_namespace
 from tessera.operators.online import OnlineStore, latest_per_key
 from tessera.plans import features, sales, serving, trials
@@ -118,3 +121,10 @@ def test_request_scoring_restart(spark, odd_dir, tmp_path):
     assert normalized(sserv.read_scored(spark, out).collect()) == normalized(want.collect())
     dead = spark.read.parquet(f"{out}/dead_letter").select("request_id")
     assert dead.count() == dead.distinct().count() == serving.rejected_rows(parsed).count()
+
+
+def test_outputs_without_rows(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/driver_stats.parquet").limit(0).write.parquet(str(tmp_path / "driver_stats.parquet"))
+    assert driver_stats_validation(spark, str(tmp_path)).count() == 0
+    assert read_quarantine(spark, str(tmp_path / "none")).count() == 0
+    assert read_scored(spark, str(tmp_path / "none")).count() == 0

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from conftest import assert_same, duck, sized_dir
+from table_checks import assert_same, duck, sized_dir
 from tessera.operators.tuning import MomentumTrainer, loss_curves, median_stops
 from tessera.plans import trials as tr
 
