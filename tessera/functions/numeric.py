@@ -35,3 +35,14 @@ def calc_step(a: Column, b: Column, c: Column, offset: float = 4.0) -> Column:
     qr = floor_divmod(a + F.lit(offset), b)
     return F.struct(qr["quotient"].alias("quotient"), qr["remainder"].alias("remainder"),
                     (qr["quotient"] + c).alias("result"))
+
+
+def exact_sum(value: Column) -> Column:
+    """Sum of doubles that does not depend on the order of rows.
+
+    Values are added as decimals and converted to double once. If the group holds a NaN or an infinity,
+    which decimals lack, the plain sum gives NaN or infinity.
+    """
+    finite = F.abs(value.cast("double")) < F.lit(float("inf"))
+    return F.when(F.bool_or(~finite), F.sum(value.cast("double"))).otherwise(
+        F.sum(F.when(finite, value).cast("decimal(38,10)")).cast("double"))

@@ -6,7 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INSTANCES_SCHEMA = "instances ARRAY<ARRAY<DOUBLE>>, _unreadable STRING"
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false",
+                 "columnNameOfCorruptRecord": "_unreadable"}
+
+
+def one_value(text: Column) -> Column:
+    """Whether a text holds one JSON value and nothing after it.
+
+    A parser stops at the end of the first value, so the text is placed inside arrays that have the
+    expected lengths only if it is one value.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("[["), text, F.lit("],0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
 
 
 def parse_request(body: Column | str, width: int) -> Column:
@@ -25,7 +37,7 @@ def parse_request(body: Column | str, width: int) -> Column:
     good_instance = F.forall(instances, lambda v: v.isNotNull() & (F.size(v) == F.lit(width))
                              & F.forall(v, lambda x: x.isNotNull()))
     reason = (F.when(b.isNull(), F.lit("null_body"))
-              .when(parsed.isNull() | parsed["_unreadable"].isNotNull(), F.lit("malformed_json"))
+              .when(parsed.isNull() | parsed["_unreadable"].isNotNull() | ~one_value(b), F.lit("malformed_json"))
               .when(instances.isNull(), F.lit("missing_instances"))
               .when(F.size(instances) == F.lit(0), F.lit("empty_instances"))
               .when(~good_instance, F.lit("bad_instance")))

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import logging
 import uuid
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.context import epoch_micros, work_dir
+from tessera.functions.numeric import exact_sum
 from tessera.functions.random import keyed_uniform, keyed_uniform_sql
 from tessera.operators import catalog
 from tessera.operators.stats import count_consistency, describe_columns
@@ -38,14 +38,16 @@ def load_by_statement(spark: SparkSession, source: DataFrame, table: str, stagin
     ``on_cutoff`` runs once, after the last statement before ``cutoff`` (or at the end if every
     statement is earlier). Only the distinct insert times reach the driver.
     """
-    times = [r[0] for r in source.select("created_at").distinct().orderBy("created_at").collect()]
-    numbers = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "_statement int, created_at timestamp")
+    # times travel as microseconds since the epoch, which no local time zone can shift
+    instant = F.unix_micros("created_at")
+    times = [r[0] for r in source.select(instant).distinct().orderBy(instant).collect()]
+    numbers = spark.createDataFrame(list(enumerate(times)), "_statement int, _instant bigint")
     # one row per statement: bounded by the number of statements, not by the rows
-    source.join(F.broadcast(numbers), "created_at").write.partitionBy("_statement").parquet(staging)
+    source.join(F.broadcast(numbers), instant == F.col("_instant")).drop("_instant").write.partitionBy("_statement").parquet(staging)
     cut_micros = epoch_micros(cutoff) if cutoff else None
     fired = False
     for i, t in enumerate(times):
-        if on_cutoff and not fired and cut_micros is not None and _micros_of(t) >= cut_micros:
+        if on_cutoff and not fired and cut_micros is not None and t >= cut_micros:
             on_cutoff()
             fired = True
         catalog.insert(spark, table, spark.read.parquet(staging).where(F.col("_statement") == F.lit(i)))
@@ -54,12 +56,6 @@ def load_by_statement(spark: SparkSession, source: DataFrame, table: str, stagin
     return times
 
 
-def _micros_of(value: datetime) -> int:
-    if value.tzinfo is None:
-        value = value.astimezone(timezone.utc)
-    return epoch_micros(value)
-
-
 DERIVED_TABLE_STATEMENT = """
 CREATE TABLE {derived} USING parquet AS
 SELECT id, upper(name) AS upper_name, age * 12 AS age_months, salary
@@ -165,9 +161,7 @@ FROM employees
 
 def employee_global_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, average age and salary total and average over the whole table."""
-    # salaries are summed exactly as decimals and converted to double once, so the totals do not
-    # depend on the order in which partitions add up
-    salary_sum = F.sum(F.col("salary").cast("decimal(38,10)")).cast("double")
+    salary_sum = exact_sum(F.col("salary"))
     return employees(spark, data_dir).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("age").alias("avg_age"),
         salary_sum.alias("sum_salary"), (salary_sum / F.count("salary")).alias("avg_salary"))
@@ -175,9 +169,13 @@ def employee_global_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EMPLOYEE_GLOBAL_AGGREGATES_SQL = """
 SELECT COUNT(*) AS rows, AVG(age) AS avg_age,
-       CAST(SUM(CAST(salary AS DECIMAL(38, 10))) AS DOUBLE) AS sum_salary,
-       CAST(SUM(CAST(salary AS DECIMAL(38, 10))) AS DOUBLE) / COUNT(salary) AS avg_salary
-FROM employees
+       sum_salary, sum_salary / COUNT(salary) AS avg_salary
+FROM employees, (
+  SELECT CASE WHEN bool_or(NOT isfinite(salary)) THEN SUM(salary)
+              ELSE CAST(SUM(CAST(CASE WHEN isfinite(salary) THEN salary END AS DECIMAL(38, 10))) AS DOUBLE)
+         END AS sum_salary
+  FROM employees)
+GROUP BY sum_salary
 """
 
 

@@ -179,7 +179,7 @@ def driver_stats_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = validate_driver_stats(driver_stats(spark, data_dir))
     (checked.withColumn("outcome", F.when(F.col("reason").isNull(), "usable").otherwise("quarantined"))
      .write.partitionBy("outcome").parquet(out))
-    return spark.read.parquet(out).select(*ONLINE_COLUMNS, "reason")
+    return spark.read.schema(checked.schema).parquet(out).select(*ONLINE_COLUMNS, "reason")
 
 
 DRIVER_STATS_VALIDATION_SQL = """

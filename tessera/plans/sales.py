@@ -152,11 +152,14 @@ def star_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     broadcasts them only when their measured size is under the broadcast threshold.
     """
     # money is summed exactly as decimals and converted to double once, so the total does not
-    # depend on the order in which partitions add up
-    price = F.col("l_extendedprice").cast(MONEY)
+    # depend on the order in which partitions add up; NaN and infinity are summed apart
+    price = F.col("l_extendedprice")
+    finite = F.abs(price.cast("double")) < F.lit(float("inf"))
     lines = (read_table(spark, data_dir, "lineitem")
              .groupBy("l_partkey", "l_suppkey")
-             .agg(F.sum(price).alias("revenue"), F.count(F.lit(1)).alias("transactions")))
+             .agg(F.sum(F.when(finite, price).cast(MONEY)).alias("revenue"),
+                  F.sum(F.when(~finite, price.cast("double"))).alias("not_finite"),
+                  F.count(F.lit(1)).alias("transactions")))
     part = read_table(spark, data_dir, "part").select("p_partkey", "p_type")
     nation = read_table(spark, data_dir, "nation").select("n_nationkey", "n_regionkey")
     region = read_table(spark, data_dir, "region").select("r_regionkey", "r_name")
@@ -167,12 +170,16 @@ def star_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = (lines.join(part, F.col("l_partkey") == F.col("p_partkey"))
               .join(supplier_region, F.col("l_suppkey") == F.col("s_suppkey")))
     return (joined.groupBy(F.col("p_type").alias("category"), F.col("r_name").alias("region"))
-            .agg(F.sum("revenue").cast("double").alias("revenue"), F.sum("transactions").alias("transactions")))
+            .agg(F.coalesce(F.sum("not_finite"), F.sum("revenue").cast("double")).alias("revenue"),
+                 F.sum("transactions").alias("transactions")))
 
 
 STAR_SALES_REPORT_SQL = """
 SELECT p.p_type AS category, r.r_name AS region,
-       CAST(SUM(CAST(l.l_extendedprice AS DECIMAL(38, 10))) AS DOUBLE) AS revenue, COUNT(*) AS transactions
+       COALESCE(SUM(CASE WHEN NOT isfinite(CAST(l.l_extendedprice AS DOUBLE)) THEN l.l_extendedprice END),
+                CAST(SUM(CAST(CASE WHEN isfinite(CAST(l.l_extendedprice AS DOUBLE)) THEN l.l_extendedprice END
+                              AS DECIMAL(38, 10))) AS DOUBLE)) AS revenue,
+       COUNT(*) AS transactions
 FROM lineitem l
 JOIN part p ON l.l_partkey = p.p_partkey
 JOIN supplier s ON l.l_suppkey = s.s_suppkey

@@ -84,8 +84,12 @@ def ingest_npy(spark: SparkSession, folder: str, out: str, files_per_batch: int
             spark.conf.unset(BATCH_SETTING)
         else:
             spark.conf.set(BATCH_SETTING, previous)
-    return spark.read.parquet(f"{out}/outcome=accepted").select("file", "row_index", "features")
+    return _read_outcome(spark, out, "accepted").select("file", "row_index", "features")
+
+
+def _read_outcome(spark: SparkSession, out: str, outcome: str) -> DataFrame:
+    return spark.read.schema(f"{PARSED_SCHEMA}, outcome string").parquet(out).where(F.col("outcome") == outcome)
 
 
 def rejected_files(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/outcome=rejected").select("file", "reason")
+    return _read_outcome(spark, out, "rejected").select("file", "reason")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,16 @@ def overwrite_epoch(batch: DataFrame, path: str, epoch_id: int, partition_by: tu
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch").parquet(path))
 
 
+def read_epochs(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """What ``overwrite_epoch`` wrote; no rows if no micro-batch has had any."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.context import table_path, work_dir
 from tessera.operators.online import OnlineStore, unpack_top
 from tessera.plans.features import DRIVER_VIEW, ONLINE_COLUMNS, validate_driver_stats
 from tessera.sources.tables import DRIVER_STATS, stream_glob
-from tessera.streaming.common import overwrite_epoch, parquet_stream, run_available, state_partitions
+from tessera.streaming.common import overwrite_epoch, parquet_stream, read_epochs, run_available, state_partitions
 
 
 def start_quarantine(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -24,7 +25,8 @@ def start_quarantine(spark: SparkSession, source: str, out: str, checkpoint: str
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*ONLINE_COLUMNS, "reason")
+    return read_epochs(spark, out, StructType([*DRIVER_STATS.fields, StructField("reason", StringType())])).select(
+        *ONLINE_COLUMNS, "reason")
 
 
 def stream_feature_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tessera.operators import models
 from tessera.plans.housing import trained_run
 from tessera.plans.serving import instance_rows, parse_requests, rejected_rows, score_instances
 from tessera.sources.tables import PREDICT_REQUESTS, stream_glob
-from tessera.streaming.common import overwrite_epoch, parquet_stream, run_available
+from tessera.streaming.common import overwrite_epoch, parquet_stream, read_epochs, run_available
 
 
 def start_scoring(spark: SparkSession, source: str, out: str, checkpoint: str, intercept: float,
@@ -30,8 +30,11 @@ def start_scoring(spark: SparkSession, source: str, out: str, checkpoint: str, i
             .trigger(availableNow=True).start())
 
 
+SCORED = "request_id long, instance_index int, scores array<double>, prediction int"
+
+
 def read_scored(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/scored").select("request_id", "instance_index", "scores", "prediction")
+    return read_epochs(spark, f"{out}/scored", SCORED)
 
 
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
