@@ -217,15 +217,21 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", id_column: str =
     prefixes(docs, corpus_counts(docs.select("text"), shingle_words), shingle_words, percent).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    # equal sets become one: the document with the smallest id stands for all
+    # equal sets become one: the document with the smallest id stands for all. The keys are compared outside the join's
+    # own keys, so that the prefixes are placed by id once, for the join and for leaving out repeated ids
     classes = sets.where("size > 0").groupBy("key", "key2").agg(F.min("id").alias("first"))
-    chosen = sets.where("matches > 0").join(classes, ["key", "key2"]).where("id = first").dropDuplicates(["id"])
+    stand_ins = classes.select(F.col("first").alias("id"), F.col("key").alias("first_key"), F.col("key2").alias("first_key2"))
+    same_set = F.col("key").bitwiseXOR(F.col("first_key")).bitwiseOR(F.col("key2").bitwiseXOR(F.col("first_key2"))) == 0
+    chosen = sets.where("matches > 0").join(stand_ins, "id").where(same_set).dropDuplicates(["id"])
+    # only these numbers travel with each token
     by_token = Window.partitionBy("token").orderBy("place", "id")
-    entry = F.struct("id", "size", "matches", "place", "parity")
-    (chosen.select("id", "size", "matches", "parity", F.posexplode("prefix").alias("place", "token"))
-     .select("token", entry.alias("entry"), F.first(entry).over(by_token).alias("leader"),
+    fields = ["id", "size", "matches", "place"]
+    (chosen.select("id", "size", "matches", F.posexplode("prefix").alias("place", "token"))
+     .select("token", *fields, *[F.first(name).over(by_token).alias(f"leader_{name}") for name in fields],
              F.lead("id").over(by_token).isNotNull().alias("more"))
-     .where(F.col("more") | (F.col("entry.id") != F.col("leader.id"))).drop("more")
+     .where(F.col("more") | (F.col("id") != F.col("leader_id")))
+     .select("token", F.struct(*fields).alias("entry"),
+             F.struct(*[F.col(f"leader_{name}").alias(name) for name in fields]).alias("leader"))
      .write.parquet(f"{folder}/lists"))
     lists = spark.read.parquet(f"{folder}/lists")
 
@@ -233,9 +239,6 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", id_column: str =
     rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) - 1
     # the first ``wanted`` shared tokens leave room for the overlap that is needed
     fits = enough(wanted + rest, F.col("x.size"), F.col("y.size"), percent)
-    differing = sum(F.bit_count(F.col("x.parity")[part].bitwiseXOR(F.col("y.parity")[part]))
-                    for part in range(PARITY_WORDS))
-    fits &= (100 + percent) * differing <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
 
     def candidates(pairs: DataFrame) -> DataFrame:
         """Pairs of entries ``x`` and ``y`` of one list that share enough prefix tokens.
@@ -257,11 +260,16 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", id_column: str =
                 .select("token", "entry", F.coalesce("component", "id").alias("component")))
     spread = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     # what a document shares with another component starts with the first token that is left here
-    labelled = (labelled.join(spread.where("low < high").select("token"), "token")
-                .withColumn("reach", F.col("entry.size") - F.min("entry.place").over(Window.partitionBy("entry.id"))))
+    parities = sets.groupBy("id").agg(F.when(F.count("*") == 1, F.first("parity")).alias("parity"))
+    labelled = (labelled.join(spread.where("low < high").select("token"), "token").withColumn("id", F.col("entry.id"))
+                .withColumn("reach", F.col("entry.size") - F.min("entry.place").over(Window.partitionBy("id")))
+                .join(parities, "id"))
     x, y = (labelled.select("token", F.col("entry").alias(name), F.col("component").alias(f"{name}_component"),
-                            F.col("reach").alias(f"{name}_reach")) for name in "xy")
+                            F.col("reach").alias(f"{name}_reach"), F.col("parity").alias(f"{name}_parity")) for name in "xy")
+    differing = sum(F.bit_count(F.col("x_parity")[part].bitwiseXOR(F.col("y_parity")[part])) for part in range(PARITY_WORDS))
+    close = (100 + percent) * differing <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
     across = x.join(y, (x.token == y.token) & (F.col("x_component") < F.col("y_component")) & fits
+                    & F.coalesce(close, F.lit(True))  # a repeated id has no parity of its own
                     & enough(F.least("x_reach", "y_reach"), F.col("x.size"), F.col("y.size"), percent))
     similar_pairs(candidates(across.select("x", "y")), docs, shingle_words, percent).write.parquet(f"{folder}/links")
     groups = components(links.union(spark.read.parquet(f"{folder}/links")), f"{folder}/all")
