@@ -179,7 +179,7 @@ def _partial_sums(weights: np.ndarray):
                     pc = np.clip(p, CLIP, 1.0 - CLIP)
                     acc[t, 0] += -(y * np.log(pc) + (1.0 - y) * np.log(1.0 - pc)).sum()
                     acc[t, 1:] += (p - y) @ xb
-        yield pd.DataFrame({"v": [acc.ravel()]})
+        yield pd.DataFrame({"position": np.arange(acc.size), "value": acc.ravel()})
     return run
 
 
@@ -187,13 +187,13 @@ class MomentumTrainer:
     """Full-batch momentum gradient descent on the mean log-loss of a logistic model, for many
     trials at once.
 
-    Each pass computes, for every trial, the log-loss and the gradient at its current weights:
-    every partition runs NumPy products of its rows with each trial's weights and emits one
-    row of partial sums, ``trials x (width + 2)`` numbers; the driver adds one such row per
-    partition, so what it receives grows with the partition count, never with the rows. Written as Spark expressions, the same pass
+    Each pass computes, for every trial still in training, the log-loss and the gradient at its
+    current weights: every partition runs NumPy products of its rows with each trial's weights, and
+    Spark adds up the partitions' sums by position. The driver receives ``trials x (width + 2)``
+    numbers, whatever the number of rows and partitions. Written as Spark expressions, the same pass
     needs hundreds of aggregate trees whose planning costs more than the data; vector products per
     batch keep a pass close to the cost of a scan. The training rows are checkpointed once so
-    every pass reads the same materialised data.
+    every pass reads the same materialised data. ``passes`` counts the passes made.
     """
 
     def __init__(self, rows: DataFrame, width: int, features: str = "features", label: str = "label"):
@@ -202,18 +202,24 @@ class MomentumTrainer:
         checkpoint_root(self.spark)
         self.data = data.checkpoint(eager=True)
         self.width = width
+        self.passes = 0
         self.n = self.data.count()
         if self.n == 0:
             raise ValueError("no training rows")
+        # every trial starts from zero weights, so all share the first gradient
+        zero = [0.0] * (width + 1)
+        self.first_gradient = self._pass({0: TrialState(0.0, 0.0, zero, zero)})[0][1]
 
     def _pass(self, states: dict[int, TrialState]) -> dict[int, tuple[float, list[float]]]:
         keys = sorted(states)
         d = self.width + 1
         weights = np.array([states[t].w for t in keys], dtype="float64")
-        partials = self.data.mapInPandas(_partial_sums(weights), "v array<double>").collect()
+        sums = (self.data.mapInPandas(_partial_sums(weights), "position int, value double")
+                .groupBy("position").agg(F.sum("value").alias("value")).collect())
+        self.passes += 1
         flat = np.zeros(len(keys) * (d + 1))
-        for row in partials:
-            flat += np.asarray(row["v"], dtype="float64")
+        for row in sums:
+            flat[row["position"]] = row["value"]
         flat = flat.reshape(len(keys), d + 1) / self.n
         return {t: (float(flat[i, 0]), [float(v) for v in flat[i, 1:]]) for i, t in enumerate(keys)}
 
@@ -221,17 +227,17 @@ class MomentumTrainer:
               on_step=None) -> dict[int, TrialState]:
         """Train every trial for up to ``steps`` steps. ``on_step(step, live_states)`` may return
         trial keys to stop early. A non-finite loss marks a trial failed after it is reported.
-        Finished trials keep their weights and stay in each pass, so the pass never changes shape."""
+        Failed and stopped trials take no part in later passes."""
         states = {t: TrialState(lr, m, [0.0] * (self.width + 1), [0.0] * (self.width + 1))
                   for t, (lr, m) in trials.items()}
         live = set(states)
-        grads = {t: g for t, (_, g) in self._pass(states).items()}
+        grads = {t: self.first_gradient for t in states}
         for step in range(1, steps + 1):
             for t in live:
                 s = states[t]
                 s.v = [s.momentum * v + g for v, g in zip(s.v, grads[t])]
                 s.w = [w - s.lr * v for w, v in zip(s.w, s.v)]
-            results = self._pass(states)
+            results = self._pass({t: states[t] for t in live})
             for t in sorted(live):
                 loss, g = results[t]
                 states[t].losses.append(loss)

@@ -3,7 +3,6 @@ training data."""
 
 from __future__ import annotations
 
-import math
 import statistics
 
 from pyspark.sql import DataFrame, SparkSession
@@ -199,44 +198,39 @@ def _running_avgs(losses: list[float]) -> list[float]:
     return out
 
 
-def schedule_waves(drawn: list[tuple[int, float, float]], curves: dict[int, list[float]],
-                   parallel: int = PARALLEL, min_trials: int = MIN_TRIALS, goal: float = GOAL,
-                   max_failed: int = MAX_FAILED) -> list[tuple]:
-    """Replay the search over trained loss curves: trials start ``parallel`` at a time in draw
-    order; a trial fails at its first non-finite loss, is stopped at the first step where its best
-    loss trails the median of the completed trials' running averages (from earlier waves, with at
-    least ``min_trials`` of them reaching the step), and completes otherwise; no new wave starts
-    after a completed trial reaches the goal or ``max_failed`` trials have failed.
+def search_in_waves(trainer: MomentumTrainer, drawn: list[tuple[int, float, float]], steps: int = STEPS,
+                    parallel: int = PARALLEL, min_trials: int = MIN_TRIALS, goal: float = GOAL,
+                    max_failed: int = MAX_FAILED) -> list[tuple]:
+    """Train ``(trial, lr, momentum)`` draws ``parallel`` at a time, in order.
 
-    A trial's curve does not depend on the other trials, only where it is cut does, so replaying
-    the schedule over full curves gives the same trials, steps and losses as training wave by wave.
-    Returns ``(trial, lr, momentum, status, steps, last loss, best loss)`` per trial that ran.
+    After each step, a trial stops if its best loss trails the median of the completed trials' running
+    averages (from earlier waves, with at least ``min_trials`` of them reaching the step). A non-finite
+    loss fails it; otherwise it completes. No wave starts after a completed trial has reached the goal
+    or ``max_failed`` trials have failed. Returns ``(trial, lr, momentum, status, steps, last loss,
+    best loss)`` per trial that ran.
     """
-    completed_avgs: list[list[float]] = []
+    averages: list[list[float]] = []
     results: list[tuple] = []
     failures, goal_hit = 0, False
-    for start in range(0, len(drawn), parallel):
+    for first in range(0, len(drawn), parallel):
         if goal_hit or failures >= max_failed:
             break
-        finished = []
-        for t, lr, m in drawn[start:start + parallel]:
-            losses, status = [], COMPLETED
-            for step, loss in enumerate(curves[t], start=1):
-                losses.append(loss)
-                if not math.isfinite(loss):
-                    status = FAILED
-                    break
-                reach = [a[step - 1] for a in completed_avgs if len(a) >= step]
-                if len(reach) >= min_trials and min(losses) > statistics.median(reach):
-                    status = STOPPED
-                    break
-            finished.append((t, lr, m, status, len(losses), float(losses[-1]), float(min(losses))))
-        for row in finished:
-            if row[3] == COMPLETED:
-                completed_avgs.append(_running_avgs(curves[row[0]][:row[4]]))
-                goal_hit = goal_hit or row[6] <= goal
-            failures += row[3] == FAILED
-        results += finished
+        stopped: set[int] = set()
+
+        def laggards(step: int, live: dict, stopped: set[int] = stopped) -> set[int]:
+            reach = [a[step - 1] for a in averages if len(a) >= step]
+            if len(reach) >= min_trials:
+                stopped.update(t for t, s in live.items() if min(s.losses) > statistics.median(reach))
+            return stopped
+
+        wave = {t: (lr, m) for t, lr, m in drawn[first:first + parallel]}
+        for t, s in trainer.train(wave, steps, on_step=laggards).items():
+            status = FAILED if s.failed else STOPPED if t in stopped else COMPLETED
+            results.append((t, s.lr, s.momentum, status, len(s.losses), float(s.losses[-1]), float(min(s.losses))))
+            failures += status == FAILED
+            if status == COMPLETED:
+                averages.append(_running_avgs(s.losses))
+                goal_hit = goal_hit or min(s.losses) <= goal
     return results
 
 
@@ -244,17 +238,14 @@ def median_stop_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole search: draw 18 trials, run them two at a time with median early stopping against
     the completed trials, stop on the goal, 3 failures or the budget, and mark the best trial.
 
-    Every trial's curve is trained in the same passes over the data (one aggregate pass per step for
-    all trials), then the two-at-a-time schedule is replayed over the curves (``schedule_waves``):
-    the outcome equals training wave by wave, with one set of passes instead of one per wave.
-    One row per trial that ran: its parameters, final status ('completed', 'stopped', 'failed'),
+    The two trials of a wave share each pass over the data; stopped trials leave the passes at once
+    (see ``search_in_waves``). One row per trial that ran: its parameters, final status ('completed', 'stopped', 'failed'),
     steps run, last and best loss, and whether it is the best completed trial.
     """
     keys = spark.range(1, TRIAL_COUNT + 1).select(F.col("id").alias("trial_number"))
     drawn = sorted((r.trial_number, r.lr, r.momentum)
                    for r in draw_trials(keys, "median-stop", SEED, SPACE).collect())
-    states = _trainer(spark, data_dir).train({t: (lr, m) for t, lr, m in drawn}, STEPS)
-    results = schedule_waves(drawn, {t: s.losses for t, s in states.items()})
+    results = search_in_waves(_trainer(spark, data_dir), drawn)
     done = [r for r in results if r[3] == COMPLETED]
     best = min(done, key=lambda r: (r[6], r[0]))[0] if done else None
     rows = [r + (r[0] == best,) for r in results]

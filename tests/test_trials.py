@@ -3,6 +3,8 @@ momentum trainer against NumPy."""
 
 from __future__ import annotations
 
+import math
+import statistics
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -11,6 +13,7 @@ import pytest
 from table_checks import assert_same, duck, sized_dir
 from tessera.operators.tuning import MomentumTrainer, loss_curves, median_stops
 from tessera.plans import trials as tr
+from tessera.plans.housing import prepared_rows, training_rows
 
 CHECKED = [
     ("trial_loss_curves", tr.trial_loss_curves, tr.TRIAL_LOSS_CURVES_SQL),
@@ -105,35 +108,47 @@ def test_trial_training_matches_numpy(spark, small_dir):
         assert all(not r.failed for r in reports[:-1])
 
 
-def test_replayed_schedule_equals_training_wave_by_wave(spark, small_dir):
-    import statistics
-    from tessera.plans.housing import prepared_rows, training_rows
-    from tessera.operators.tuning import MomentumTrainer
-    trainer = MomentumTrainer(training_rows(prepared_rows(spark, small_dir)), 8)
-    drawn = [(t, lr, m) for t, lr, m in [(1, 0.3, 0.5), (2, 0.01, 0.9), (3, 0.2, 0.7), (4, 0.05, 0.6),
-                                         (5, 0.29, 0.89), (6, 0.1, 0.5), (7, 0.02, 0.55)]]
-    full = trainer.train({t: (lr, m) for t, lr, m in drawn}, 6)
-    replayed = tr.schedule_waves(drawn, {t: s.losses for t, s in full.items()}, min_trials=2)
-    completed_avgs, sequential = [], []
+def replay(drawn, curves, goal, max_failed=3):
+    """The search's rules applied to full loss curves, two trials at a time."""
+    averages, results, failures, reached = [], [], 0, False
     for start in range(0, len(drawn), 2):
-        wave = {t: (lr, m) for t, lr, m in drawn[start:start + 2]}
-        stopped = {}
-
-        def on_step(step, live, stopped=stopped):
-            reach = [a[step - 1] for a in completed_avgs if len(a) >= step]
-            if len(reach) < 2:
-                return []
-            out = [t for t, s in live.items() if min(s.losses) > statistics.median(reach)]
-            stopped.update({t: step for t in out})
-            return out
-
-        for t, s in sorted(trainer.train(wave, 6, on_step).items()):
-            status = "failed" if s.failed else ("stopped" if t in stopped else "completed")
+        if reached or failures >= max_failed:
+            break
+        finished = []
+        for t, lr, m in drawn[start:start + 2]:
+            status, steps = "completed", len(curves[t])
+            for step in range(1, steps + 1):
+                others = [a[step - 1] for a in averages if len(a) >= step]
+                if not math.isfinite(curves[t][step - 1]):
+                    status, steps = "failed", step
+                elif len(others) >= 2 and min(curves[t][:step]) > statistics.median(others):
+                    status, steps = "stopped", step
+                else:
+                    continue
+                break
+            losses = curves[t][:steps]
+            finished.append((t, lr, m, status, steps, losses[-1], min(losses)))
+        for t, _, _, status, steps, _, best in finished:
+            failures += status == "failed"
             if status == "completed":
-                completed_avgs.append(tr._running_avgs(s.losses))
-            sequential.append((t, s.lr, s.momentum, status, len(s.losses), s.losses[-1], min(s.losses)))
-    assert replayed == sequential
-    assert {r[3] for r in replayed} >= {"completed"}
+                averages.append([sum(curves[t][:k]) / k for k in range(1, steps + 1)])
+                reached = reached or best <= goal
+        results += finished
+    return results
+
+
+@pytest.mark.parametrize("reach_goal", [False, True])
+def test_search_stops_trials_during_training(spark, small_dir, reach_goal):
+    trainer = MomentumTrainer(training_rows(prepared_rows(spark, small_dir)), 8)
+    drawn = [(1, 0.3, 0.5), (2, 0.01, 0.9), (3, 0.2, 0.7), (4, 0.05, 0.6), (5, 0.29, 0.89), (6, 0.1, 0.5), (7, 0.02, 0.55)]
+    curves = {t: s.losses for t, s in trainer.train({t: (lr, m) for t, lr, m in drawn}, 6).items()}
+    goal = min(curves[1]) if reach_goal else 0.0
+    before = trainer.passes
+    got = tr.search_in_waves(trainer, drawn, steps=6, goal=goal)
+    assert got == replay(drawn, curves, goal)
+    assert len(got) == (2 if reach_goal else 7)
+    # a wave takes as many passes as its longest trial, and no pass serves a trial that has stopped
+    assert trainer.passes - before == sum(max(r[4] for r in got[k:k + 2]) for k in range(0, len(got), 2))
 
 
 def test_trial_losses_do_not_depend_on_the_other_trials(spark, small_dir):
