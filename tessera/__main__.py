@@ -31,10 +31,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding one Parquet file per table")
     parser.add_argument("output", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
+    parser.add_argument("--run", help="for scoring jobs: the existing run whose saved model to use, instead of training")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = SparkSession.builder.appName(f"tessera {args.job}").getOrCreate()
-    job(spark, args.tables).write.format(args.format).save(args.output)
+    options = {"run": args.run} if args.run else {}
+    job(spark, args.tables, **options).write.format(args.format).save(args.output)
 
 
 if __name__ == "__main__":

@@ -85,15 +85,16 @@ def widen_for(spark: SparkSession, name: str, batch_schema: T.StructType) -> lis
     return [f.name for f in added]
 
 
-def evolve_append(spark: SparkSession, name: str, batch: DataFrame) -> None:
+def evolve_append(spark: SparkSession, name: str, batch: DataFrame, replace: bool = False) -> None:
     """Append a batch that may carry new columns: add them first (old rows read NULL), fill the
-    table's columns the batch lacks with NULL, and align by name."""
+    table's columns the batch lacks with NULL, and align by name. ``replace`` overwrites instead: with
+    dynamic partition overwrite in the session, only the partitions that the batch has rows in."""
     widen_for(spark, name, batch.schema)
     target = spark.table(name).schema
     present = set(batch.columns)
     aligned = batch.select(*[F.col(f"`{f.name}`") if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
                              for f in target.fields])
-    aligned.write.insertInto(name)
+    aligned.write.insertInto(name, overwrite=replace)
 
 
 def describe(spark: SparkSession, name: str) -> list[tuple[str, str]]:

@@ -40,7 +40,10 @@ def fit_logistic(rows: DataFrame, features: str = "features", label: str = "labe
         lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c * n),
                                 elasticNetParam=0.0, standardization=False, fitIntercept=True,
                                 maxIter=max_iter, tol=tol, family="binomial")
-        return lr.fit(data)
+        model = lr.fit(data)
+        if model.summary.totalIterations >= max_iter:
+            raise RuntimeError(f"the fit has not converged after {max_iter} iterations")
+        return model
     finally:
         data.unpersist()
 

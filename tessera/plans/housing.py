@@ -7,6 +7,7 @@ as separate jobs; the ``*_workflow`` functions chain them in one process. Row al
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from tessera.operators.stats import describe_columns
 from tessera.sources.artifacts import ArtifactStore
 from tessera.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SPLIT_SEED = "109"
 TEST_SHARE = 0.2
 LABEL_THRESHOLD = 200_000.0
@@ -44,6 +47,16 @@ class Run:
     def fresh(cls, spark: SparkSession, label: str = "housing") -> "Run":
         return cls(spark, work_dir(spark, label), uuid.uuid4().hex[:8])
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> "Run":
+        """The existing run whose ``name`` an earlier job has reported."""
+        root, _, run_id = name.rstrip("/").rpartition("/")
+        return cls(spark, root, run_id)
+
+    @property
+    def name(self) -> str:
+        return f"{self.root}/{self.run_id}"
+
     @property
     def artifacts(self) -> ArtifactStore:
         return ArtifactStore(self.spark, f"{self.root}/artifacts", self.run_id)
@@ -117,32 +130,27 @@ def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dataset(run: Run, data_dir: str) -> DataFrame:
     """Split and label the housing rows and store inputs and labels of each split as artifacts,
-    plus the small CSV side artifact of the step. Returns the split rows."""
+    plus the small CSV side artifact of the step. Returns the split rows.
+
+    The stored inputs carry their labels along, so that later steps need no join."""
     spark = run.spark
     rows = housing_samples(spark, data_dir).select(
         "row_id", split_column().alias("split"), "features",
         binarize("median_house_value", LABEL_THRESHOLD).alias("label"))
     store = run.artifacts
-    store.save(LOAD, "split_rows", rows)
-    stored = store.load(LOAD, "split_rows")
     for split in ("train", "test"):
-        part = stored.where(F.col("split") == split)
-        store.save(LOAD, f"x_{split}", part.select("row_id", "features"))
-        store.save(LOAD, f"y_{split}", part.select("row_id", "label"))
+        store.save(LOAD, f"x_{split}", rows.where(F.col("split") == split).select("row_id", "features", "label"))
+        store.save(LOAD, f"y_{split}", store.load(LOAD, f"x_{split}").select("row_id", "label"))
     side = spark.range(1, 4).select(F.col("id").alias("a"), (F.col("id") + F.lit(3)).alias("b"))
     store.save_csv(LOAD, "data_csv", side)
-    return stored
+    return read_split(run, LOAD)
 
 
-def read_split(run: Run, step: str, inputs: str = "x") -> DataFrame:
-    """The split rows of a step's artifacts: inputs joined to labels by row id, both splits."""
-    store = run.artifacts
-    parts = []
-    for split in ("train", "test"):
-        x = store.load(step, f"{inputs}_{split}")
-        y = store.load(LOAD, f"y_{split}")
-        parts.append(x.join(y, "row_id").select("row_id", F.lit(split).alias("split"), "features", "label"))
-    return parts[0].unionByName(parts[1])
+def read_split(run: Run, step: str) -> DataFrame:
+    """The rows of a step's artifacts, both splits."""
+    train, test = (run.artifacts.load(step, f"x_{split}").select("row_id", F.lit(split).alias("split"), "features", "label")
+                   for split in ("train", "test"))
+    return train.unionByName(test)
 
 
 def preprocess(run: Run) -> DataFrame:
@@ -151,7 +159,7 @@ def preprocess(run: Run) -> DataFrame:
     store = run.artifacts
     for split in ("train", "test"):
         x = store.load(LOAD, f"x_{split}")
-        store.save(PREPARE, f"x_{split}", x.select("row_id", cap_slot("features", AGE_SLOT, AGE_CAP).alias("features")))
+        store.save(PREPARE, f"x_{split}", x.withColumn("features", cap_slot("features", AGE_SLOT, AGE_CAP)))
     run.metrics.log_scalar(PREPARE, "Train Data Shape", store.load(PREPARE, "x_train"), F.count(F.lit(1)))
     return read_split(run, PREPARE)
 
@@ -238,6 +246,7 @@ def trained_run(spark: SparkSession, data_dir: str, label: str = "housing") -> R
     load_dataset(run, data_dir)
     preprocess(run)
     train(run)
+    log.info("trained run: %s", run.name)
     return run
 
 
@@ -249,10 +258,14 @@ def housing_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(run)
 
 
-def housing_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prepared row (both splits) scored by the saved model."""
-    run = trained_run(spark, data_dir)
-    return score(run, read_split(run, PREPARE)).select("row_id", "scores", "prediction")
+def housing_batch_score(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Every prepared row (both splits) scored by the saved model of the named run, or of a new one."""
+    if run:
+        scored = score(Run.named(spark, run), prepared_rows(spark, data_dir))
+    else:
+        fresh = trained_run(spark, data_dir)
+        scored = score(fresh, read_split(fresh, PREPARE))
+    return scored.select("row_id", "scores", "prediction")
 
 
 def housing_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,11 +212,15 @@ def plan_commits(ledger: DataFrame, group_runs: bool = True) -> list[tuple[bool,
     return commits
 
 
+def commit_rows(ledger: DataFrame, wide: bool, ids: list[int]) -> DataFrame:
+    return ledger.where(F.col("batch_id").isin(ids)).select(*(TABLE_COLUMNS if wide else NARROW_COLUMNS))
+
+
 def apply_commit(spark: SparkSession, ledger: DataFrame, table: str, wide: bool, ids: list[int],
                  provider: str = "parquet") -> None:
     """Write the rows of the given batches: create the category-partitioned table if it does not
     exist yet, else append, adding the wide columns first when a wide batch meets a narrow table."""
-    rows = ledger.where(F.col("batch_id").isin(ids)).select(*(TABLE_COLUMNS if wide else NARROW_COLUMNS))
+    rows = commit_rows(ledger, wide, ids)
     if spark.catalog.tableExists(table):
         evolve_append(spark, table, rows)
     else:

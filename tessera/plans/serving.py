@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.context import work_dir
 from tessera.functions.requests import parse_request
 from tessera.operators import models
-from tessera.plans.housing import WIDTH, trained_run
+from tessera.plans.housing import WIDTH, Run, trained_run
 from tessera.sources.tables import read_table
 
 
@@ -73,11 +73,20 @@ def score_instances(instances: DataFrame, intercept: float, weights: list[float]
     return instances.select("request_id", "instance_index", scores.alias("scores"), prediction.alias("prediction"))
 
 
-def inference_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class scores and predictions for every instance of every valid request, from the saved
-    housing model; instances are used as given, without capping."""
-    run = trained_run(spark, data_dir, "serving")
-    b, w = models.coefficients(models.load_model(run.model_path))
+def served_model(spark: SparkSession, data_dir: str, run: str | None) -> tuple[float, list[float]]:
+    """Intercept and weights saved by the named run; without a name, a new run is trained first."""
+    trained = Run.named(spark, run) if run else trained_run(spark, data_dir, "serving")
+    return models.coefficients(models.load_model(trained.model_path))
+
+
+def inference_request_scoring(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Class scores and predictions for every instance of every valid request, from the housing model
+    that the named ``run`` saved; instances are used as given, without capping. Rejected requests go to
+    a dead-letter dataset.
+
+    With ``run``, nothing is trained and no training rows are read; a run without a model is an error.
+    Without it, a new run is trained first."""
+    b, w = served_model(spark, data_dir, run)
     parsed = parse_requests(predict_requests(spark, data_dir))
-    rejected_rows(parsed).write.parquet(f"{run.root}/rejected_requests")
+    rejected_rows(parsed).write.parquet(work_dir(spark, "rejected_requests"))
     return score_instances(instance_rows(parsed), b, w)

@@ -38,17 +38,29 @@ def overwrite_epoch(batch: DataFrame, path: str, epoch_id: int, partition_by: tu
 
 def read_epochs(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """What ``overwrite_epoch`` wrote; no rows if no micro-batch has had any."""
+    nothing = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*nothing.columns)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return nothing
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Run a block with one session setting changed."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
     """Start a stateful query inside this block to give its state store ``partitions`` partitions
@@ -59,12 +71,8 @@ def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iter
     restored as soon as the query has started.
     """
     n = partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
-    try:
+    with setting(spark, SHUFFLE_PARTITIONS, str(n)):
         yield n
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:

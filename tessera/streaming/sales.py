@@ -6,71 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.context import table_path, work_dir
-from tessera.operators.catalog import create_namespace
-from tessera.plans.sales import TABLE_COLUMNS, apply_commit, plan_commits
+from tessera.operators.catalog import create_namespace, create_table, evolve_append
+from tessera.plans.sales import TABLE_COLUMNS, commit_rows, plan_commits
 from tessera.sources.tables import SALES_LEDGER, stream_glob
-from tessera.streaming.common import parquet_stream, run_available
+from tessera.streaming.common import parquet_stream, run_available, setting
 
+#: The partition column below the category that tells the appends of the stream apart.
+LOAD = "load"
 
-LOG_SCHEMA = "epoch bigint, commit int, files_before bigint, done boolean"
 
+def apply_epoch(spark: SparkSession, batch: DataFrame, table: str, epoch_id: int, provider: str = "parquet") -> None:
+    """Apply one micro-batch exactly once, however often it is repeated and wherever a stop cuts it off.
 
-def _file_count(spark: SparkSession, table: str) -> int:
-    """Data files of the table right now (0 before it exists); appends only ever add files."""
-    if not spark.catalog.tableExists(table):
-        return 0
-    spark.catalog.refreshTable(table)
-    return len(spark.table(table).inputFiles())
-
-
-def _commit_states(spark: SparkSession, log: str, epoch_id: int) -> dict[int, tuple[int, bool]]:
-    try:
-        rows = spark.read.schema(LOG_SCHEMA).parquet(log).where(F.col("epoch") == F.lit(epoch_id)).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return {}
-        raise
-    states: dict[int, tuple[int, bool]] = {}
-    for r in rows:
-        before, done = states.get(r["commit"], (r["files_before"], False))
-        states[r["commit"]] = (before, done or r["done"])
-    return states
-
-
-def _record(spark: SparkSession, log: str, epoch_id: int, commit: int, files_before: int, done: bool) -> None:
-    (spark.range(1).select(F.lit(epoch_id).cast("bigint").alias("epoch"), F.lit(commit).alias("commit"),
-                           F.lit(files_before).cast("bigint").alias("files_before"), F.lit(done).alias("done"))
-     .write.mode("append").parquet(log))
-
-
-def apply_epoch(spark: SparkSession, batch: DataFrame, table: str, log: str, epoch_id: int,
-                provider: str = "parquet") -> int:
-    """Apply one micro-batch exactly once; returns the number of commits made now.
-
-    The micro-batch's commits are planned from its rows, so a replay plans the same ones. Each
-    commit is recorded as pending, with the table's file count, before it is appended, and as done
-    after. On a replay, a done commit is skipped, and a pending one whose table has gained files
-    since was committed before the stop and is only marked done. Appends only add files and this
-    job is the table's only writer, so the file count tells the two cases apart.
+    The appends of a micro-batch are planned from its rows, so a replay plans the same ones. Each has
+    partitions of its own, named by the micro-batch and the append's number, and overwrites just those:
+    what an unfinished append has left there is replaced, and nothing else is listed or touched.
     """
-    states = _commit_states(spark, log, epoch_id)
-    made = 0
-    for i, (wide, ids) in enumerate(plan_commits(batch)):
-        before, done = states.get(i, (None, False))
-        if done:
-            continue
-        now = _file_count(spark, table)
-        if before is not None and now > before:
-            _record(spark, log, epoch_id, i, before, True)
-            continue
-        _record(spark, log, epoch_id, i, now, False)
-        apply_commit(spark, batch, table, wide, ids, provider)
-        # the rows of a micro-batch are written through the stream's own copy of the session, so
-        # this session's cached listing of the table is refreshed here
-        spark.catalog.refreshTable(table)
-        _record(spark, log, epoch_id, i, now, True)
-        made += 1
-    return made
+    with setting(batch.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        for number, (wide, ids) in enumerate(plan_commits(batch)):
+            rows = commit_rows(batch, wide, ids).withColumn(LOAD, F.lit(f"{epoch_id}-{number}"))
+            if not spark.catalog.tableExists(table):
+                create_table(spark, table, rows.schema, provider, ("category", LOAD))
+            evolve_append(spark, table, rows, replace=True)
+            # the rows of a micro-batch are written through the stream's own copy of the session, so
+            # this session's cached listing of the table is refreshed here
+            spark.catalog.refreshTable(table)
 
 
 def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -78,13 +38,12 @@ def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
     """Append each micro-batch's sales batches, in batch order, into ``table`` with the narrow and
     wide rule of the batch load; the table widens before the first wide rows land. Each micro-batch
     is applied exactly once, also when the stream replays it after a stop (see ``apply_epoch``)."""
-    log = f"{checkpoint}/table_commits"
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
             if not batch.isEmpty():
-                apply_epoch(spark, batch, table, log, epoch_id, provider)
+                apply_epoch(spark, batch, table, epoch_id, provider)
         finally:
             batch.unpersist()
 

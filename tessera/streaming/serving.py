@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.context import table_path
-from tessera.operators import models
-from tessera.plans.housing import trained_run
-from tessera.plans.serving import instance_rows, parse_requests, rejected_rows, score_instances
+from tessera.context import table_path, work_dir
+from tessera.plans.serving import instance_rows, parse_requests, rejected_rows, score_instances, served_model
 from tessera.sources.tables import PREDICT_REQUESTS, stream_glob
 from tessera.streaming.common import overwrite_epoch, parquet_stream, read_epochs, run_available
 
@@ -37,11 +35,11 @@ def read_scored(spark: SparkSession, out: str) -> DataFrame:
     return read_epochs(spark, f"{out}/scored", SCORED)
 
 
-def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests read as a stream and scored by the saved housing model."""
-    run = trained_run(spark, data_dir, "stream_serving")
-    b, w = models.coefficients(models.load_model(run.model_path))
-    out = f"{run.root}/responses"
+def stream_request_scoring(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Requests read as a stream and scored by the housing model of the named run, or of a new one."""
+    b, w = served_model(spark, data_dir, run)
+    base = work_dir(spark, "stream_serving")
+    out = f"{base}/responses"
     run_available(start_scoring(spark, stream_glob(table_path(data_dir, "predict_requests")), out,
-                                f"{run.root}/checkpoint", b, w))
+                                f"{base}/checkpoint", b, w))
     return read_scored(spark, out)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 
 import numpy as np
 import pytest
@@ -13,7 +14,12 @@ from table_checks import assert_same, duck, normalized, sized_dir
 from tessera.functions.numeric import floor_divmod
 from tessera.functions.requests import parse_request
 from tessera.operators import models
-from tessera.plans import calc, classification, holdout, serving
+from tessera.__main__ import main
+from tessera.plans import calc, classification, holdout, housing, serving
+from tessera.streaming.serving import stream_request_scoring
+
+SCORING = {"requests": serving.inference_request_scoring, "stream": stream_request_scoring,
+           "rows": housing.housing_batch_score}
 
 CHECKED = [
     ("array_argmax", holdout.array_argmax, holdout.ARRAY_ARGMAX_SQL),
@@ -137,3 +143,18 @@ def test_single_calculation_runs(spark):
     assert tuple(calc.calc_run(spark).first()) == (0.0, 5.0, 17.0)
     assert tuple(calc.calc_run(spark, 7, 8, 17).first()) == (1.0, 3.0, 18.0)
     assert tuple(calc.calc_run(spark, -11, 2, 0).first()) == (-4.0, 1.0, -4.0)
+
+
+def test_scoring_with_an_existing_run_trains_nothing(spark, small_dir, tmp_path, monkeypatch):
+    run = housing.trained_run(spark, small_dir).name
+    want = {name: normalized(job(spark, small_dir).collect()) for name, job in SCORING.items()}
+    # only what is to be scored is there, and fitting is an error
+    os.symlink(f"{small_dir}/predict_requests.parquet", tmp_path / "predict_requests.parquet")
+    monkeypatch.setattr(models, "fit_logistic", None)
+    for name, job in SCORING.items():
+        tables = small_dir if name == "rows" else str(tmp_path)
+        assert normalized(job(spark, tables, run=run).collect()) == want[name]
+    main(["plans.serving.inference_request_scoring", str(tmp_path), str(tmp_path / "scores"), "--run", run])
+    assert normalized(spark.read.parquet(str(tmp_path / "scores")).collect()) == want["requests"]
+    with pytest.raises(Exception):
+        serving.inference_request_scoring(spark, str(tmp_path), run=f"{run}-unknown")

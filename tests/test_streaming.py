@@ -9,7 +9,7 @@ from tessera.plans.features import driver_stats_validation
 from tessera.streaming.features import read_quarantine
 from tessera.streaming.serving import read_scored
 from table_checks import assert_same, duck, normalized
-from tessera.operators.catalog import create_namespace
+from tessera.operators.catalog import create_namespace, evolve_append
 from tessera.operators.online import OnlineStore, latest_per_key
 from tessera.plans import features, sales, serving, trials
 from tessera.plans.features import DRIVER_VIEW
@@ -89,21 +89,20 @@ def test_early_stopping_restart_with_late_reports(spark, odd_dir, tmp_path):
     assert_same(strials.read_decisions(spark, out, log), duck(odd_dir, trials.MEDIAN_STOP_DECISIONS_SQL), digits=12)
 
 
-def test_sales_epoch_committed_before_a_stop_is_not_repeated(spark, odd_dir, tmp_path):
-    from tessera.plans.sales import apply_commit, plan_commits
-    from tessera.streaming.sales import _file_count, _record, apply_epoch
+def test_sales_append_cut_off_halfway_is_replaced(spark, odd_dir, tmp_path):
     ledger = sales.sales_ledger(spark, odd_dir).where("batch_id <= 4")
     table = f"{create_namespace(spark, str(tmp_path / 'tables'))}.sales"
-    log = str(tmp_path / "log")
-    assert apply_epoch(spark, ledger.where("batch_id <= 2"), table, log, 0) == 2
-    # the next micro-batch committed its first append, then stopped before recording it as done
-    nxt = ledger.where("batch_id > 2")
-    wide, ids = plan_commits(nxt)[0]
-    _record(spark, log, 1, 0, _file_count(spark, table), False)
-    apply_commit(spark, nxt, table, wide, ids)
-    assert apply_epoch(spark, nxt, table, log, 1) == len(plan_commits(nxt)) - 1
-    assert apply_epoch(spark, nxt, table, log, 1) == 0
-    assert spark.table(table).count() == ledger.count()
+    ssales.apply_epoch(spark, ledger.where("batch_id <= 2"), table, 0)
+    # the next micro-batch stopped while the files of its first append were landing
+    late = ledger.where("batch_id > 2")
+    wide, ids = sales.plan_commits(late)[0]
+    part = sales.commit_rows(late, wide, ids).where("sale_id % 2 = 0").withColumn(ssales.LOAD, F.lit("1-0"))
+    evolve_append(spark, table, part)
+    assert ledger.where("batch_id <= 2").count() < spark.table(table).count() < ledger.count()
+    for _ in range(2):
+        ssales.apply_epoch(spark, late, table, 1)
+        assert normalized(spark.table(table).select("sale_id", "batch_id", "category", "amount").collect()) == \
+            normalized(ledger.select("sale_id", "batch_id", "category", "amount").collect())
 
 
 def test_request_scoring_restart(spark, odd_dir, tmp_path):
