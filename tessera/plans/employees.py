@@ -190,3 +190,14 @@ SELECT 'age' AS "column", COUNT(age) AS count, AVG(age) AS mean, STDDEV_SAMP(age
 UNION ALL
 SELECT 'salary', COUNT(salary), AVG(salary), STDDEV_SAMP(salary), MIN(salary), MAX(salary) FROM employees
 """
+
+
+def employee_load_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee table after two deliveries, odd ids and then even ids, each row stamped with the time
+    of the statement that inserted it: reading rows stamped later than the first gives the second."""
+    table = f"{catalog.create_namespace(spark, work_dir(spark, 'stamped_tables'))}.employees"
+    catalog.create_table(spark, table, EMPLOYEES)
+    rows, odd = employees(spark, data_dir), F.col("id") % 2 != 0
+    for delivery in (odd, ~odd):
+        catalog.insert_stamped(spark, table, rows.where(delivery))
+    return spark.table(table).select("id", "name", "age", "salary", "created_at")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from table_checks import assert_same, duck, sized_dir
+from table_checks import assert_same, duck, normalized, sized_dir
 from tessera.plans import employees as emp
 
 CHECKED = [
@@ -69,3 +70,12 @@ def test_totals_with_nan(spark, tmp_path):
      .withColumn("created_at", F.timestamp_seconds(F.lit(0))).write.parquet(str(tmp_path / "employees.parquet")))
     total = emp.employee_global_aggregates(spark, str(tmp_path)).first()
     assert total.rows == 2 and total.sum_salary != total.sum_salary and total.avg_salary != total.avg_salary
+
+
+def test_each_delivery_has_its_own_load_stamp(spark, odd_dir):
+    before = datetime.now()
+    rows = emp.employee_load_stamps(spark, odd_dir).collect()
+    source = emp.employees(spark, odd_dir).drop("created_at").collect()
+    assert normalized([r[:4] for r in rows]) == normalized(source)
+    (first,), (second,) = ({r.created_at for r in rows if r.id % 2 == odd} for odd in (1, 0))
+    assert before <= first < second <= datetime.now()
