@@ -179,7 +179,10 @@ class OnlineStore:
         rows = view.usable(source).where(ts <= utc_instant(_aware(runs[-1][1])))
         if lowest is not None and all(s is not None for s, _ in runs):
             rows = rows.where(ts >= utc_instant(_aware(lowest)))
-        winners = (rows.withColumn("_run", F.explode(F.filter(slices, holds)))
+        # a row lies in the first run that ends at or after it and, on the boundary instant, in the next
+        first = _first_end(ts, [e for _, e in runs])
+        near = F.array(F.get(slices, first), F.get(slices, first + F.lit(1)))
+        winners = (rows.withColumn("_run", F.explode(F.filter(near, holds)))
                    .groupBy(F.col("_run.e").alias("materialized_to"), view.key)
                    .agg(F.max(view.rank()).alias("_top")))
         unpack_top(winners, view, ("materialized_to",)).write.mode("append").parquet(self.rows_path)
@@ -191,7 +194,9 @@ class OnlineStore:
 
     def table(self) -> DataFrame:
         """The current table: one row per key, its highest-ranked stored row."""
-        stored = self.spark.read.parquet(self.rows_path)
+        return self._current(self.spark.read.parquet(self.rows_path))
+
+    def _current(self, stored: DataFrame) -> DataFrame:
         return unpack_top(stored.groupBy(self.view.key).agg(F.max(self.view.rank()).alias("_top")), self.view)
 
     def lookup(self, keys: DataFrame, key: str | None = None) -> DataFrame:
@@ -201,7 +206,8 @@ class OnlineStore:
         """
         key = key or self.view.key
         wanted = keys.select(F.col(key).alias(self.view.key)).where(F.col(self.view.key).isNotNull()).distinct()
-        current = self.table().select(self.view.key, *self.view.feature_names)
+        stored = self.spark.read.parquet(self.rows_path).join(wanted, self.view.key, "left_semi")
+        current = self._current(stored).select(self.view.key, *self.view.feature_names)
         return wanted.join(current, self.view.key, "left")
 
     def compact(self, target: str) -> "OnlineStore":
@@ -216,6 +222,15 @@ class OnlineStore:
         return other
 
 
+def _first_end(ts: Column, ends: list[datetime], first: int = 0) -> Column:
+    """The position of the first of the ascending ends at or after ``ts``, by halving the list."""
+    if len(ends) == 1:
+        return F.lit(first)
+    half = len(ends) // 2
+    return (F.when(ts <= utc_instant(_aware(ends[half - 1])), _first_end(ts, ends[:half], first))
+            .otherwise(_first_end(ts, ends[half:], first + half)))
+
+
 def _naive_utc(value: datetime | str) -> datetime:
     """A naive datetime holding the UTC wall-clock time of an instant."""
     value = parse_utc(value) if isinstance(value, str) else value
