@@ -2,8 +2,9 @@
 
 A tokeniser trained on ordinary text needs more tokens, more byte pieces or a few tokens over and over
 for text that is not ordinary. Three measures say so: characters per token, the share of byte-fallback
-tokens, and the entropy of the distribution of tokens, all taken over the text's words. A band for each
-script says which values pass.
+tokens, and the entropy of the distribution of tokens, all taken over the text's words. What passes
+follows from the corpus: a text must not lie far outside the middle half of the texts of its script and
+length. A fixed band for each script holds besides, and alone where there are few such texts.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.context import work_dir
 from tessera.llm.piece_files import read_vocabulary
 from tessera.llm.word_arrays import WHITE_SPACE, SpanMemory, TextBlock, byte_set, mixed, sequence_hashes, text_blocks
 
@@ -49,6 +51,11 @@ SCRIPTS = {
     "hangul": byte_set((0xEA, 0xED)),
 }
 
+#: How far outside the quartiles a text may lie, in distances between them (Tukey's rule for outliers).
+FENCE = 1.5
+#: Quartiles of fewer different texts say too little.
+LEAST_TEXTS = 30
+
 #: The vocabularies at hand are mostly Latin, so other scripts get wider bands.
 BANDS = {
     "latin": Band((1.0, 8.0), 0.15, 0.58),
@@ -135,15 +142,36 @@ def in_band(band: Band, n_tokens: int, chars_per_token: float, fallback: float,
                 and fallback <= band.most_fallback and entropy >= band.least_entropy * ceiling)
 
 
+def corpus_fences(measured: DataFrame) -> DataFrame:
+    """What passes among the texts of each ``script`` and ``length``, from the quartiles of their measures.
+
+    Copies of a text count once. Most texts have no byte-fallback tokens, so the limit of their share comes
+    from the texts that have some. Limits are null where fewer than ``LEAST_TEXTS`` texts have the measure.
+    Values are rounded, which bounds what a group gathers however many texts it has.
+    """
+    def fence(measure: Column, side: int) -> Column:
+        low, high = (F.percentile(F.round(measure, 3), F.lit(share)) for share in (0.25, 0.75))
+        limit = (high if side > 0 else low) + side * FENCE * (high - low)
+        return F.when(F.count(measure) >= LEAST_TEXTS, limit)
+
+    some_fallback = F.when(F.col("fallback_share") > 0, F.col("fallback_share"))
+    return (measured.dropDuplicates(["text_hash"]).groupBy("script", "length")
+            .agg(fence(F.col("chars_per_token"), -1).alias("least_chars"),
+                 fence(F.col("chars_per_token"), 1).alias("most_chars"),
+                 fence(some_fallback, 1).alias("most_fallback"),
+                 fence(F.col("token_entropy"), -1).alias("least_entropy")))
+
+
 def fertility_rules(docs: DataFrame, vocabulary_path: str, text: str = "text", id_column: str = "doc_id",
                     bands: dict[str, Band] = BANDS) -> DataFrame:
     """Word counts, vocabulary measures and a verdict for every text.
 
     Returns ``id_column``, the word counts ``n_words``, ``word_chars`` (characters in words),
     ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``, ``base_failed`` (under 10 words, or over a
-    fifth of them repeated), ``kept`` (base rules and the script's band both pass), and the measures
-    behind the verdict. One row per input row, repeated rows included. A null or empty text has no
-    words and is not kept. Other columns are ignored, whatever their names. Nothing is shuffled.
+    fifth of them repeated), ``kept`` (the base rules, the script's band and the limits from the corpus
+    all pass), and the measures behind the verdict. One row per input row, repeated rows included. A null
+    or empty text has no words and is not kept. Other columns are ignored, whatever their names. Texts are
+    read once, when this is called; their measures are stored in a work folder, and only those are shuffled.
     """
     byte_ids = list(read_vocabulary(vocabulary_path).byte_ids)
     with open(vocabulary_path, "rb") as file:
@@ -166,15 +194,26 @@ def fertility_rules(docs: DataFrame, vocabulary_path: str, text: str = "text", i
                 passed = [in_band(bands[own], *measures)
                           for own, *measures in zip(script, tokens, per_token, share, entropy)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.rows),
+                    [*(batch.column(name).slice(block.first, block.rows) for name in ("id", "text_hash")),
                      *map(pa.array, (np.diff(block.word_bounds), lengths,
                                      block.count(np.flatnonzero(SYMBOLS[block.data])), repeated_lines(block),
                                      repeated_words(block), script, tokens, per_token, share, entropy, passed))],
-                    ["id", *(field.split()[0] for field in MEASURES.split(", "))])
+                    ["id", "text_hash", *(field.split()[0] for field in MEASURES.split(", "))])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (rows.mapInArrow(measure, f"id {rows.schema['id'].dataType.simpleString()}, {MEASURES}")
+    folder = work_dir(docs.sparkSession, "text_measures")
+    (rows.mapInArrow(measure, f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, {MEASURES}")
+     .withColumn("base_failed", failed).withColumn("length", F.length(F.bin("n_tokens")))  # doubles from one to the next
+     .write.parquet(folder))
+    measured = docs.sparkSession.read.parquet(folder)
+    fences = corpus_fences(measured.where(~F.col("base_failed")))
+    passed = [F.col("chars_per_token") >= F.col("least_chars"), F.col("chars_per_token") <= F.col("most_chars"),
+              F.col("fallback_share") <= F.col("most_fallback"), F.col("token_entropy") >= F.col("least_entropy")]
+    kept = ~F.col("base_failed") & F.col("in_band")
+    for rule in passed:
+        kept &= F.coalesce(rule, F.lit(True))
+    return (measured.join(F.broadcast(fences), ["script", "length"], "left")
             .select(F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                    "n_repeat_words", failed.alias("base_failed"), (~failed & F.col("in_band")).alias("kept"),
+                    "n_repeat_words", "base_failed", kept.alias("kept"),
                     "script", "n_tokens", "chars_per_token", "fallback_share", "token_entropy"))
