@@ -80,6 +80,24 @@ def best_overlap(places: np.ndarray, words: np.ndarray, anchor: int, window: int
     return best
 
 
+def shortest_run(places: np.ndarray, words: np.ndarray, anchor: int, least: int) -> tuple[int, int]:
+    """First and last place of the shortest run with ``least`` distinct words that covers ``anchor``.
+
+    There must be one; ``places`` and ``words`` are those of ``best_overlap``.
+    """
+    left, held, best = 0, {}, (int(places[0]), int(places[-1]))
+    for right, place in enumerate(places):
+        held[words[right]] = held.get(words[right], 0) + 1
+        while places[left] < anchor and (held[words[left]] > 1 or len(held) > least):
+            held[words[left]] -= 1
+            if not held[words[left]]:
+                del held[words[left]]
+            left += 1
+        if place >= anchor and len(held) >= least and place - places[left] < best[1] - best[0]:
+            best = int(places[left]), int(place)
+    return best
+
+
 def template_words(templates) -> list[str]:
     return sorted({word for _, notice in templates for word in notice.split()})
 
@@ -128,8 +146,12 @@ def phrase_starts(hashes: np.ndarray, rows: np.ndarray, phrase: str) -> np.ndarr
 
 
 def notices(block: TextBlock, hashes: np.ndarray, rows: np.ndarray, table: WordTable, numbers: dict[str, int],
-            templates: list[Template]) -> Iterator[tuple[int, str, float, int, int]]:
-    """Text, label, containment, template size and anchor word of every notice found in the block."""
+            templates: list[Template]) -> Iterator[tuple[int, str, float, int, int, int]]:
+    """Text, label, containment, template size, first and last word of every notice found in the block.
+
+    The words are those of the shortest run that meets the threshold, so that a word missing in one notice
+    does not stretch it into the next.
+    """
     places, found = table.find(hashes)
     for template in templates:
         anchors = np.flatnonzero(np.isin(found, [numbers[word] for word in template.prefix]))
@@ -148,21 +170,40 @@ def notices(block: TextBlock, hashes: np.ndarray, rows: np.ndarray, table: WordT
                 continue
             overlap = best_overlap(places[near][own], found[near][own], place, template.window)
             if overlap >= template.least:
-                yield int(rows[place]), template.label, overlap / template.size, template.size, int(place - first)
+                start, end = shortest_run(places[near][own], found[near][own], place, template.least)
+                yield (int(rows[place]), template.label, overlap / template.size, template.size,
+                       int(start - first), int(end - first))
 
 
-def strongest(found: list[tuple[str, float, int, int]], reach: int) -> dict[str, float]:
-    """Labels of the notices that no better one stands close to.
+def separate(found: list[tuple[str, float, int, int, int]]) -> list[tuple[str, float, int, int, int]]:
+    """One match for each place where a template is met: the shortest run, with the largest containment there.
 
-    Notices of one license family share most words, so where several match, the one with the largest
-    containment counts, and of equal ones the longest.
+    Other runs of the same template may reach into the notice before or after.
+    """
+    shares: dict[tuple, float] = {}
+    owners: dict[tuple, tuple] = {}
+    for label, share, size, start, end in sorted(found, key=lambda x: (x[4] - x[3], x[3], -x[1])):
+        places = [(label, size, place) for place in range(start, end + 1)]
+        own = next((owners[place] for place in places if place in owners), None)
+        if own is None:
+            own = (label, size, start, end)
+            owners.update(dict.fromkeys(places, own))
+        shares[own] = max(share, shares.get(own, 0.0))
+    return [(label, share, size, start, end) for (label, size, start, end), share in shares.items()]
+
+
+def strongest(found: list[tuple[str, float, int, int, int]]) -> dict[str, float]:
+    """Labels of the notices that share no word with a better one.
+
+    Notices of one license family share most words, so where several match the same words, the one with the
+    largest containment counts, of equal ones the longest, then the densest. Notices side by side all count.
     """
     labels: dict[str, float] = {}
-    taken: list[int] = []
-    for label, share, _, place in sorted(found, key=lambda x: (-x[1], -x[2], x[0], x[3])):
-        if label in labels or all(abs(place - other) > reach for other in taken):
+    taken: set[int] = set()
+    for label, share, _, start, end in sorted(separate(found), key=lambda x: (-x[1], -x[2], x[4] - x[3], x[0], x[3])):
+        if taken.isdisjoint(range(start, end + 1)):
             labels[label] = max(share, labels.get(label, 0.0))
-            taken.append(place)
+            taken.update(range(start, end + 1))
     return labels
 
 
@@ -182,7 +223,6 @@ def scan_licenses(docs: DataFrame, text: str = "text", id_column: str = "doc_id"
     words = template_words(templates)
     frequency = corpus_frequencies(rows.select("text"), words)
     ordered = [Template(label, notice, frequency, threshold) for label, notice in templates]
-    reach = max(template.window for template in ordered)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, numbers = WordTable(words), {word: number for number, word in enumerate(words)}
@@ -202,7 +242,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", id_column: str = "doc_id"
                 out = []
                 for row in range(block.rows):
                     own, places = base.get(row, set()), starts.get(row, [])
-                    scored = strongest(matches.get(row, []), reach)
+                    scored = strongest(matches.get(row, []))
                     out.append((len(places), min(places, default=None), max(places, default=None),
                                 ",".join(sorted(own)), ",".join(sorted(own | scored.keys())),
                                 1.0 if own else max(scored.values(), default=0.0)))
