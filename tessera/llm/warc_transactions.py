@@ -28,7 +28,7 @@ RECORD = ("record_id string, concurrent_to string, type string, target_uri strin
 
 
 def record_id(kind: str, key: Column) -> Column:
-    """A URN fixed by the kind of record and the page's key."""
+    """A URN fixed by the kind of record and the capture's key."""
     digest = F.md5(F.concat(F.lit(f"{kind}:"), key.cast("string")))
     parts = [F.substring(digest, start, size) for start, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
@@ -51,21 +51,27 @@ def write_captures(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
 
     Of pages with equal payloads of at least ``LEAST_REVISIT_BYTES`` bytes, the one with the smallest id
     is a response; the others are revisits that leave the payload out. A null payload is empty; white
-    space in a URL is escaped, and a null URL is empty. Page ids name the records, so they should be
-    unique: pages that share an id are read back as one capture.
+    space in a URL is escaped, and a null URL is empty. Every row is a capture of its own, also where page
+    ids are null or repeated: records are named by the folder and the row's number, not by the page id.
     """
     payload = F.coalesce(F.col(html), F.lit(""))
-    rows = pages.select(F.col(page_id).alias("page"), F.regexp_replace(F.coalesce(url, F.lit("")), r"\s", "%20").alias("uri"),
-                        payload.alias("payload"), F.octet_length(payload).alias("size"), F.sha2(payload, 256).alias("digest"))
+    # stored once, so that a row has the same number whenever it is read
+    (pages.select(F.col(page_id).alias("page"), F.regexp_replace(F.coalesce(url, F.lit("")), r"\s", "%20").alias("uri"),
+                  payload.alias("payload"), F.octet_length(payload).alias("size"), F.sha2(payload, 256).alias("digest"),
+                  F.monotonically_increasing_id().alias("number"))
+     .write.parquet(f"{folder}/pages"))
+    rows = pages.sparkSession.read.parquet(f"{folder}/pages")
     # only payloads that occur twice matter; read back, the table has a known size
+    named_first = F.struct(F.col("page").isNull().alias("unnamed"), "page", "number")
     (rows.where(F.col("size") >= LEAST_REVISIT_BYTES).groupBy("digest")
-     .agg(F.min("page").alias("first"), F.count("*").alias("pages")).where("pages > 1").select("digest", "first")
+     .agg(F.min(named_first).alias("first"), F.count("*").alias("pages")).where("pages > 1").select("digest", "first")
      .write.parquet(f"{folder}/repeated"))
     repeated = pages.sparkSession.read.parquet(f"{folder}/repeated")
     rows = rows.join(repeated, "digest", "left")
 
-    revisit = F.col("first") < F.col("page")
-    response = record_id("response", F.col("page"))
+    key = lambda number: F.concat(F.lit(f"{folder}:"), F.col(number))
+    revisit = F.col("first.number") != F.col("number")
+    response = record_id("response", key("number"))
     concurrent = F.concat(F.lit("WARC-Concurrent-To: "), response)
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "),
                     F.col("size"), F.lit(RECORD_END))
@@ -73,17 +79,18 @@ def write_captures(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
     path = F.regexp_extract("uri", r"^\w+://[^/?#]+([^#]*)", 1)
     digest = F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest"))
     records = F.array(
-        record("request", record_id("request", F.col("page")), F.col("uri"), date,
+        record("request", record_id("request", key("number")), F.col("uri"), date,
                F.concat(F.lit("GET "), F.when(path == "", "/").otherwise(path), F.lit(f" HTTP/1.1{LINE}Host: "), host,
                         F.lit(RECORD_END)), concurrent, F.lit("Content-Type: application/http; msgtype=request")),
         record(F.when(revisit, "revisit").otherwise("response"), response, F.col("uri"), date,
                F.concat(head, F.when(revisit, "").otherwise(F.col("payload"))), digest,
                F.when(revisit, f"WARC-Profile: {REVISIT_PROFILE}"),
-               F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), record_id("response", F.col("first")))),
+               F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), record_id("response", key("first.number")))),
                F.lit("Content-Type: application/http; msgtype=response")),
-        record("metadata", record_id("metadata", F.col("page")), F.col("uri"), date,
+        record("metadata", record_id("metadata", key("number")), F.col("uri"), date,
                F.concat(F.lit("page-id: "), F.coalesce(F.col("page").cast("string"), F.lit("")), F.lit(LINE),
-                        F.when(revisit, F.concat(F.lit("first-page-id: "), F.col("first"), F.lit(LINE))).otherwise("")),
+                        F.when(revisit & F.col("first.page").isNotNull(),
+                               F.concat(F.lit("first-page-id: "), F.col("first.page"), F.lit(LINE))).otherwise("")),
                concurrent, F.lit("Content-Type: application/warc-fields")))
     (rows.select(F.explode(records)).write.option("lineSep", RECORD_END).option("compression", "gzip")
      .text(f"{folder}/archives"))
@@ -180,6 +187,6 @@ def captured_pages(transactions: DataFrame) -> DataFrame:
     """Page id, payload size and digest, record type and the page that a revisit refers to."""
     fields = F.map_from_entries("metadata.fields")
     return transactions.select(
-        fields["page-id"].cast("long").alias("page_id"), "response.payload_bytes", "response.payload_digest",
-        F.col("response.type").alias("record_type"), fields["first-page-id"].cast("long").alias("refers_to"),
+        fields["page-id"].try_cast("long").alias("page_id"), "response.payload_bytes", "response.payload_digest",
+        F.col("response.type").alias("record_type"), fields["first-page-id"].try_cast("long").alias("refers_to"),
         "response.target_uri", "response.digest_matches")

@@ -47,3 +47,15 @@ def test_captures_round_trip(spark, tmp_path):
     assert transactions.where("request is null or metadata is null").isEmpty()
     write_captures(frame.limit(0), str(tmp_path / "none"))
     assert read_transactions(spark, str(tmp_path / "none" / "archives")).count() == 0
+
+
+def test_every_row_is_a_capture(spark, tmp_path):
+    # Made-up pages with repeated and missing ids, one of them there twice.
+    same = "<p>same page</p>" * 10
+    pages = [(1, "http://a.example/", "one"), (1, "http://a.example/", "two"), (2, "http://b.example/", same), (2, "http://b.example/", same),
+             (None, "http://c.example/", same), (None, "http://d.example/", "three"), (None, None, None)]
+    write_captures(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w"))
+    got = captured_pages(read_transactions(spark, str(tmp_path / "w" / "archives"))).collect()
+    digests = [(page, hashlib.sha256((html or "").encode()).hexdigest()) for page, _, html in pages]
+    assert sorted(map(str, digests)) == sorted(str((row.page_id, row.payload_digest)) for row in got)
+    assert sorted((row.page_id or 0, row.refers_to) for row in got if row.record_type == "revisit") == [(0, 2), (2, 2)]
