@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.context import table_path, work_dir
 from tessera.llm.byte_pair_counts import count_tokens
+from tessera.llm.exact_duplicates import exact_duplicates, lower_ascii
 from tessera.llm.fertility_rules import fertility_rules
 from tessera.llm.jaccard_join import near_duplicate_groups
 from tessera.llm.language_models import fit_models, identify_language
@@ -80,6 +81,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read(spark, data_dir, "documents"), shingle_words=3, percent=90)
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with the same text but for capitals, with the one that stays and a digest of the text."""
+    digest = F.sha2(lower_ascii(F.col("text")), 256).alias("text_sha256")
+    return exact_duplicates(read(spark, data_dir, "documents"), keep=(digest,))
+
+
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as the best-scoring pieces of the vocabulary, decoded again as a check."""
     return encode_texts(read(spark, data_dir, "documents"), vocabulary_path())
