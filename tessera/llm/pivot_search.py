@@ -1,14 +1,11 @@
 """Exact top-k search by inner product over an index of pivots and distances.
 
-Every vector is keyed by its nearest pivot and its distance from it, which puts it into a ring around
-that pivot. A query expands the rings in the order of the best score that they could hold: by the
-triangle inequality a ring's vectors are no nearer than the gap between the query's distance from the
-pivot and the ring's, and with their norms that bounds the inner product. The search of a ring's blocks
-stops for a query as soon as its ``k`` best scores so far beat the bound.
-
-The index is dealt out in parts of bounded size, each with its share of every ring, and the queries in
-groups. A task searches one part for one group and keeps ``k`` results a query, so neither a crowded ring
-nor a growing table ends up in one task.
+Every vector is keyed by its nearest pivot and its distance from it, which puts it into a ring around that
+pivot. A query expands the rings in the order of the best score that they could hold: by the triangle
+inequality a ring's vectors are no nearer than the gap between the query's distance from the pivot and the
+ring's, and with their lengths that bounds the inner product. The search stops for a query as soon as its ``k``
+best scores so far beat the bound of the next ring. Rings stay in place; a query goes only to the parts of the
+index with a ring that could beat the ``k``-th best score of a sample.
 """
 
 from __future__ import annotations
@@ -16,67 +13,39 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Vectors sampled to place pivots and to give every query a first lower bound.
-SAMPLE = 2048
-PIVOTS = 32
-RINGS = 8
-BLOCK_ROWS = 2048
-#: Vectors that one task searches, and queries that it searches them for, on average.
-PART_ROWS = 100_000
-GROUP_ROWS = 1000
-LARGEST = 1 << 20
-
-
-def scaled(vector: Column, factor: int) -> Column:
-    """floor(factor * x) of each component as a double, within +-2**20."""
-    return F.transform(vector, lambda x: F.greatest(F.lit(-float(LARGEST)), F.least(
-        F.lit(float(LARGEST)), F.floor(x.cast("double") * factor).cast("double"))))
-
-
-def finite(vector: Column) -> Column:
-    """Whether a vector is there and all its components are finite numbers."""
-    limit = F.lit(float("inf"))
-    return vector.isNotNull() & F.forall(vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x.cast("double")) < limit), F.lit(False)))
+from tessera.llm.vector_parts import Vectors, distances, everything, search_parts
 
-
-def matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Rows of a list column; short ones are filled up with zeros."""
-    lengths = np.diff(column.offsets.to_numpy())
-    values = column.flatten().to_numpy(zero_copy_only=False)
-    if (lengths == width).all():
-        return values.reshape(-1, width).astype(np.float64)
-    rows = np.zeros((len(column), width))
-    rows[np.arange(width) < lengths[:, None]] = values
-    return rows
+RINGS = 8
+#: Vectors around a pivot, on average, and the fewest and most pivots.
+PIVOT_ROWS, LEAST_PIVOTS, MOST_PIVOTS = 5_000, 16, 1024
 
 
-def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    squares = (vectors ** 2).sum(1)[:, None] + (pivots ** 2).sum(1) - 2 * vectors @ pivots.T
-    return np.sqrt(np.maximum(squares, 0))
+def rings_of(index: tuple, vectors: np.ndarray) -> np.ndarray:
+    """The ring of each vector: by nearest pivot, then by distance."""
+    pivots, borders = index[:2]
+    far = distances(vectors, pivots)
+    return far.argmin(1) * RINGS + np.searchsorted(borders, far.min(1), "right")
 
 
-class Best:
-    """The ``k`` best results of each query so far: highest score first, then smallest id."""
+def measure(index: tuple, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each vector's distance from its pivot under the number of its ring, then its length under a number beyond."""
+    rings = rings_of(index, vectors)
+    yield rings, distances(vectors, index[0]).min(1)
+    yield rings + len(index[0]) * RINGS, np.linalg.norm(vectors, axis=1)
 
-    def __init__(self, queries: int, k: int):
-        self.scores = np.full((queries, k), -np.inf)
-        self.ids = np.full((queries, k), np.iinfo(np.int64).max)
 
-    def add(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        """Offer every id to the given queries; a score of minus infinity is no result."""
-        k = self.scores.shape[1]
-        if scores.shape[1] > 4 * k:  # most ids are below the k-th best score
-            least = np.maximum(np.partition(scores, -k, axis=1)[:, -k], self.scores[rows, -1])
-            wanted = (scores >= least[:, None]).any(axis=0)
-            scores, ids = scores[:, wanted], ids[wanted]
-        scores = np.concatenate([self.scores[rows], scores], axis=1)
-        ids = np.concatenate([self.ids[rows], np.broadcast_to(ids, (len(rows), len(ids)))], axis=1)
-        order = np.lexsort((ids, -scores), axis=1)[:, :k]
-        self.scores[rows], self.ids[rows] = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
+def highest_scores(index: tuple, own: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """The highest score that each ring could hold; minus infinity where it is below the query's lower bound."""
+    pivots, _, nearest, farthest, longest = index
+    own = own.astype(np.float64)
+    far = np.repeat(distances(own, pivots), RINGS, axis=1)
+    length = np.linalg.norm(own, axis=1)[:, None]
+    gap = np.maximum(0, np.maximum(nearest - far, far - farthest) - 1e-6 * (1 + length + longest))
+    most = np.minimum((length ** 2 + longest ** 2 - gap ** 2) / 2, length * longest) * (1 + 1e-9) + 1e-6
+    return np.where((most >= lows[:, None]) & (longest >= 0), most, -np.inf)
 
 
 def search(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id",
@@ -86,92 +55,17 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "
     Components x become floor(``factor`` * x) first, and scores are exact whole numbers. Returns
     ``query_id``, ``rank`` (from 1), ``id_column`` and ``score``; of equal scores the smaller id comes
     first. A query with fewer other rows gets them all. Rows with a null id, a null vector, or a null or
-    non-finite component take no part; shorter vectors count as filled up with zeros, and components
-    beyond +-2**20 count as that. Ids should be unique. Other columns are ignored.
+    non-finite component take no part; shorter vectors count as filled up with zeros. Every row of a repeated id
+    can be found, but the id is a query once, with the smallest of its vectors. Other columns are ignored. Raises an
+    error if scores could exceed a long.
     """
-    spark = vectors.sparkSession
-    rows = (vectors.where(F.col(id_column).isNotNull() & finite(F.col(vector)))
-            .select(F.col(id_column).cast("long").alias("id"), scaled(F.col(vector), factor).alias("v"),
-                    is_query.alias("is_query")))
-    width, count, asked = rows.agg(F.max(F.size("v")), F.count("*"), F.count_if("is_query")).first()
-    if not asked:
-        return spark.createDataFrame([], f"query_id long, rank int, {id_column} long, score long")
-    sample = rows.select("id", "v").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow().combine_chunks()
-    sample_ids = sample.column("id").to_numpy()
-    sample_vectors = matrix(sample.column("v").chunk(0), width)
-    pivots = np.unique(sample_vectors, axis=0)
-    pivots = pivots[np.random.default_rng(5).permutation(len(pivots))[:PIVOTS]]
-    near = distances(sample_vectors, pivots).min(1)
-    borders = np.quantile(near, np.arange(1, RINGS) / RINGS)
-    shared = spark.sparkContext.broadcast((sample_ids, sample_vectors, pivots, borders))
-
-    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, _, pivots, borders = shared.value
-        for batch in batches:
-            own = matrix(batch.column(1), width)
-            far = distances(own, pivots)
-            pivot, distance = far.argmin(1), far.min(1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(pivot.astype(np.int32)),
-                 pa.array(np.searchsorted(borders, distance, "right").astype(np.int32)), pa.array(distance),
-                 pa.array(np.linalg.norm(own, axis=1)), pa.array([row.tobytes() for row in own.astype(np.int32)], pa.binary()),
-                 batch.column(2)], ["id", "pivot", "ring", "distance", "norm", "v", "is_query"])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Put consecutive vectors of one ring together."""
-        for batch in batches:
-            part, pivot, ring = (batch.column(name).to_numpy() for name in ("part", "pivot", "ring"))
-            turns = np.flatnonzero((np.diff(part) != 0) | (np.diff(pivot) != 0) | (np.diff(ring) != 0)) + 1
-            starts = np.union1d(np.arange(0, len(pivot), BLOCK_ROWS), turns).astype(int)
-            ends = np.append(starts[1:], len(pivot))
-            distance, norm, ids = (batch.column(name).to_numpy() for name in ("distance", "norm", "id"))
-            data = batch.column("v").to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part[starts]), pa.array(pivot[starts]), pa.array(np.minimum.reduceat(distance, starts)),
-                 pa.array(np.maximum.reduceat(distance, starts)), pa.array(np.maximum.reduceat(norm, starts)),
-                 pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-                 pa.array([b"".join(data[a:b]) for a, b in zip(starts, ends)], pa.binary())],
-                ["part", "pivot", "low", "high", "norm", "ids", "vectors"])
-
-    def find(questions: pa.Table, blocks: pa.Table) -> pa.Table:
-        """The best of one part of the index for one group of queries, ring by ring."""
-        if not questions.num_rows or not blocks.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()),
-                             "score": pa.array([], pa.float64())})
-        sample_ids, sample_vectors, pivots, _ = shared.value
-        own_ids = questions.column("id").to_numpy()
-        own = np.frombuffer(b"".join(questions.column("v").to_pylist()), np.int32).reshape(-1, width).astype(np.float64)
-        pivot, low, high, norm = (blocks.column(name).to_numpy() for name in ("pivot", "low", "high", "norm"))
-        ids, others = blocks.column("ids").to_pylist(), blocks.column("vectors").to_pylist()
-        best = Best(len(own), k)
-        # the k-th best score in the sample is a lower bound of the final one
-        first = np.where(own_ids[:, None] == sample_ids, -np.inf, own @ sample_vectors.T)
-        least = np.partition(first, -k, axis=1)[:, -k] if len(sample_ids) > k else np.full(len(own), -np.inf)
-        far = distances(own, pivots)[:, pivot]
-        gap = np.maximum(0, np.maximum(low - far, far - high) - 1e-6 * (1 + far))
-        length = np.linalg.norm(own, axis=1)[:, None]
-        most = np.minimum((length ** 2 + norm ** 2 - gap ** 2) / 2, length * norm) * (1 + 1e-9) + 1e-6
-        for at in np.argsort(-most.max(0)):
-            open_ = np.flatnonzero(most[:, at] >= np.maximum(least, best.scores[:, -1]))
-            if len(open_):
-                other_ids = np.frombuffer(ids[at], np.int64)
-                other = np.frombuffer(others[at], np.int32).reshape(-1, width).astype(np.float64)
-                best.add(open_, np.where(own_ids[open_, None] == other_ids, -np.inf, own[open_] @ other.T), other_ids)
-        found = best.scores > -np.inf
-        return pa.table({"query_id": np.repeat(own_ids, found.sum(1)), "id": best.ids[found], "score": best.scores[found]})
-
-    parts, groups = count // PART_ROWS + 1, asked // GROUP_ROWS + 1
-    dealt = lambda seed, number: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(number)).cast("int")
-    each = lambda number: F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
-    keyed = rows.mapInArrow(key, "id long, pivot int, ring int, distance double, norm double, v binary, is_query boolean")
-    index = (keyed.withColumn("part", dealt(1, parts)).repartition("part", "pivot", "ring")
-             .sortWithinPartitions("part", "pivot", "ring", "distance")
-             .mapInArrow(pack, "part int, pivot int, low double, high double, norm double, ids binary, vectors binary")
-             .withColumn("query_group", each(groups)))
-    questions = (keyed.where("is_query").select("id", "v", dealt(2, groups).alias("query_group"))
-                 .withColumn("part", each(parts)))
-    found = (questions.groupBy("part", "query_group").cogroup(index.groupBy("part", "query_group"))
-             .applyInArrow(find, "query_id long, id long, score double"))
-    ranked = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
-    return (found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(id_column), F.col("score").cast("long").alias("score")))
+    rows = Vectors(vectors, is_query, id_column, vector, factor)
+    sample = np.unique(rows.sample[2], axis=0) if rows.count else np.zeros((1, rows.width))
+    pivots = sample[np.random.default_rng(5).permutation(len(sample))[:min(MOST_PIVOTS, max(LEAST_PIVOTS, rows.count // PIVOT_ROWS))]]
+    borders = np.quantile(distances(sample, pivots).min(1), np.arange(1, RINGS) / RINGS)
+    rings = len(pivots) * RINGS
+    low, high, count = rows.extents(measure, (pivots, borders), 2 * rings)
+    low, high = np.where(count, low, 0), np.where(count, high, -1)  # a ring without vectors has no length
+    index = (pivots, borders, low[:rings], high[:rings], high[rings:])
+    found = search_parts(rows, everything(rows.questions()), count[:rings], rings_of, highest_scores, index, k)
+    return found.select(F.col("question").alias("query_id"), "rank", F.col("id").alias(id_column), "score")
