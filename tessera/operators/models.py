@@ -13,10 +13,14 @@ the job.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import uuid
+
 from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.arrays import first_argmax, is_complete_vector
@@ -48,6 +52,13 @@ def fit_logistic(rows: DataFrame, features: str = "features", label: str = "labe
         data.unpersist()
 
 
+def given_logistic(spark: SparkSession, intercept: float, weights: list[float]) -> LogisticRegressionModel:
+    """A binary logistic model with known terms, as another program may have found them."""
+    jvm_model = spark._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
+    weights = _py2java(spark.sparkContext, Vectors.dense(weights))
+    return LogisticRegressionModel(jvm_model(f"given_{uuid.uuid4().hex[:12]}", weights, float(intercept)))
+
+
 def save_model(model: LogisticRegressionModel, path: str) -> str:
     """Save to a new location; an existing model at ``path`` is an error, never replaced."""
     model.write().save(path)

@@ -31,7 +31,7 @@ growing frame, which Spark evaluates incrementally) and no age check.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -163,22 +163,86 @@ def as_of_winner(entities: DataFrame, features: DataFrame, view: FeatureView,
              .select(F.col(view.key).alias(_KEY), _micros(F.col(view.event_time)).alias(_TIME),
                      F.lit(0).alias(_SIDE), view.rank().alias(_FEAT))
              .withColumn(_BUCKET, _bucket_of(F.col(_TIME), width)))
-    # one row per (key, bucket): the bucket's top and whether it holds requests, in one aggregate
-    summary = (feats.select(_KEY, _BUCKET, _FEAT, F.lit(False).alias("_probe"))
+    matched = _running_best(ent, feats, [_FEAT], width, k)
+    best = _within(F.col(_FEAT), view, ttl)
+    return _with_unmatched(matched.select(f"{_ENT}.*", best.alias(winner)), invalid, [winner])
+
+
+def _running_best(ent: DataFrame, events: DataFrame, names: list[str], width: int, k: int | None) -> DataFrame:
+    """The requests with the greatest value so far of each of the ``names``, which are columns of ``events``.
+
+    Values of earlier buckets come in through one carry-in row per bucket that holds requests.
+    """
+    # one row per (key, bucket): the bucket's tops and whether it holds requests, in one aggregate
+    summary = (events.select(_KEY, _BUCKET, *names, F.lit(False).alias("_probe"))
                .unionByName(ent.select(_KEY, _BUCKET, F.lit(True).alias("_probe")), allowMissingColumns=True)
-               .groupBy(_KEY, _BUCKET).agg(F.max(_FEAT).alias(_FEAT), F.max("_probe").alias("_probe")))
-    carry = _carry_in(summary, k, {_FEAT: F.max(_FEAT)}, width).where(F.col(_FEAT).isNotNull())
-    union = (feats.unionByName(carry).unionByName(ent, allowMissingColumns=True))
+               .groupBy(_KEY, _BUCKET).agg(*[F.max(name).alias(name) for name in names], F.max("_probe").alias("_probe")))
+    carry = (_carry_in(summary, k, {name: F.max(name) for name in names}, width)
+             .where(" or ".join(f"{name} is not null" for name in names)))
     w = (Window.partitionBy(_KEY, _BUCKET).orderBy(_TIME, _SIDE)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    best = F.col("_best")
-    if ttl is not None:
-        best = F.when(_micros(F.col(f"_best.{view.event_time}")) >= F.col(_TIME) - F.lit(ttl), best)
-    matched = (union.withColumn("_best", F.max(_FEAT).over(w))
-               .where(F.col(_SIDE) == 1)
-               .select(f"{_ENT}.*", best.alias(winner)))
-    unmatched = invalid.withColumn(winner, F.lit(None).cast(matched.schema[winner].dataType))
-    return matched.unionByName(unmatched)
+    return (events.unionByName(carry).unionByName(ent, allowMissingColumns=True)
+            .select(_ENT, _TIME, _SIDE, *[F.max(name).over(w).alias(name) for name in names])
+            .where(F.col(_SIDE) == 1))
+
+
+def _within(best: Column, view: FeatureView, ttl: int | None) -> Column:
+    """The winner, or NULL if it is older than the TTL; then so is every other row."""
+    if ttl is None:
+        return best
+    return F.when(_micros(best.getField(view.event_time)) >= F.col(_TIME) - F.lit(ttl), best)
+
+
+def _with_unmatched(matched: DataFrame, invalid: DataFrame, winners: list[str]) -> DataFrame:
+    """Add the requests with a NULL key or time, without winners."""
+    for name in winners:
+        invalid = invalid.withColumn(name, F.lit(None).cast(matched.schema[name].dataType))
+    return matched.unionByName(invalid)
+
+
+def as_of_winners(entities: DataFrame, features: DataFrame, view: FeatureView, effective: dict[str, Column],
+                  entity_key: str | None = None, entity_time: str | None = None,
+                  bucket: timedelta | None = None) -> DataFrame:
+    """Like ``as_of_winner``, with several answers that differ in when a feature row takes effect.
+
+    ``effective`` names each answer and gives the time from which on requests can see a row, never before its
+    event time; the TTL still counts from the event time. All answers come from one pass: a feature row enters it
+    once for each of its different times. A row that takes effect more than a TTL before a request is itself too
+    old, so the buckets of one TTL are enough here, too.
+    """
+    entity_key, entity_time = entity_key or view.key, entity_time or view.event_time
+    ttl, width, k = _bucketing(view, bucket)
+    ent, invalid = _requests(entities, entity_key, entity_time, width)
+    names = list(effective)
+    times = F.array(*[F.greatest(_micros(time), _micros(F.col(view.event_time))) for time in effective.values()])
+    rows = view.usable(features).select(F.col(view.key).alias(_KEY), view.rank().alias(_FEAT), times.alias("_times"))
+    events = (rows.withColumn(_TIME, F.explode(F.array_distinct("_times")))
+              .select(_KEY, _TIME, F.lit(0).alias(_SIDE), _bucket_of(F.col(_TIME), width).alias(_BUCKET),
+                      *[F.when(F.col("_times")[place] == F.col(_TIME), F.col(_FEAT)).alias(name)
+                        for place, name in enumerate(names)]))
+    matched = _running_best(ent, events, names, width, k)
+    return _with_unmatched(matched.select(f"{_ENT}.*", *[_within(F.col(name), view, ttl).alias(name) for name in names]), invalid, names)
+
+
+def next_winner(entities: DataFrame, features: DataFrame, view: FeatureView, within: timedelta,
+                entity_key: str | None = None, entity_time: str | None = None,
+                bucket: timedelta | None = None, winner: str = "_next") -> DataFrame:
+    """Every entity row once, plus ``winner``: the first feature row after its time, at most ``within`` later.
+
+    Of feature rows with the same event time, the one with the greatest rank is meant. This is the as-of join with
+    time reversed: the nearest row then has the greatest negative time, and a row at the entity's own time comes
+    after it, so it is not seen.
+    """
+    entity_key, entity_time = entity_key or view.key, entity_time or view.event_time
+    span, width, k = _bucketing(replace(view, ttl=within), bucket)
+    ent, invalid = _requests(entities, entity_key, entity_time, width)
+    back = lambda rows: rows.withColumn(_TIME, -F.col(_TIME)).withColumn(_BUCKET, _bucket_of(F.col(_TIME), width))
+    events = back(view.usable(features)
+                  .select(F.col(view.key).alias(_KEY), _micros(F.col(view.event_time)).alias(_TIME), F.lit(2).alias(_SIDE),
+                          F.struct((-_micros(F.col(view.event_time))).alias("back"), view.rank().alias("row")).alias(_FEAT)))
+    matched = _running_best(back(ent), events, [_FEAT], width, k)
+    best = F.when(F.col(f"{_FEAT}.back") >= F.col(_TIME) - F.lit(span), F.col(f"{_FEAT}.row"))
+    return _with_unmatched(matched.select(f"{_ENT}.*", best.alias(winner)), invalid, [winner])
 
 
 def point_in_time_join(entities: DataFrame, features: DataFrame, view: FeatureView,

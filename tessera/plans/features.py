@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from tessera.context import (MICROS_PER_DAY, MICROS_PER_SECOND, epoch_micros, table_path, utc_date,
                              work_dir)
 from tessera.operators.online import OnlineStore, daily_ends
-from tessera.operators.point_in_time import (FeatureView, as_of_winner, point_in_time_join,
-                                             window_candidate_counts)
+from tessera.operators.point_in_time import (FeatureView, as_of_winner, as_of_winners, next_winner,
+                                             point_in_time_join, window_candidate_counts)
 from tessera.sources.tables import ENTITY_REQUESTS, read_declared
 
 DRIVER_VIEW = FeatureView(
@@ -35,6 +35,7 @@ SPAN_END = "2026-06-01T00:00:00Z"
 FIRST_RUN_END = "2026-03-02T00:00:00Z"
 OFFSET_ANCHOR = "2026-06-01T00:00:00Z"
 OFFSET_DAYS = (1, 2, 3, 4, 5)
+HOUR_MICROS = 3600 * MICROS_PER_SECOND
 
 ONLINE_COLUMNS = ["driver_id", "event_timestamp", "created", "conv_rate", "avg_daily_trips"]
 
@@ -386,3 +387,115 @@ def served_feature_age(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("served"), q.alias("_q"))
             .select("request_date", "served", F.col("_q")[0].alias("p50_age_seconds"),
                     F.col("_q")[1].alias("p90_age_seconds")))
+
+
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC request date: requests whose training features differ from what could have been served.
+
+    Training sees every feature row by its event time. At the time of the request, only rows already written
+    could be served; a row without a created time counts as written at its event time. ``unserved`` requests
+    have a feature row in training and had none to serve. Requests without a driver count as requests only.
+    """
+    requests = entity_requests(spark, data_dir).where(F.col("event_timestamp").isNotNull())
+    answers = as_of_winners(requests.select("driver_id", "event_timestamp"), driver_stats(spark, data_dir), DRIVER_VIEW,
+                            {"trained": F.col("event_timestamp"), "served": F.coalesce("created", "event_timestamp")})
+    same = [F.col(f"trained.{name}").eqNullSafe(F.col(f"served.{name}")) for name in DRIVER_VIEW.feature_names]
+    return (answers.groupBy(utc_date("event_timestamp").alias("request_date"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(~(same[0] & same[1])).alias("skewed"),
+                 F.count_if(F.col("trained").isNotNull() & F.col("served").isNull()).alias("unserved"))
+            .withColumn("skew_share", F.col("skewed") / F.col("requests")))
+
+
+_NEWEST_FIRST = """f.event_timestamp DESC, f.created DESC NULLS LAST, f.conv_rate DESC NULLS LAST,
+                                     f.avg_daily_trips DESC NULLS LAST"""
+
+TRAINING_SERVING_SKEW_SQL = f"""
+WITH f AS (
+  SELECT * FROM driver_stats WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL
+), r AS (
+  SELECT row_number() OVER () AS rn, * FROM entity_requests WHERE event_timestamp IS NOT NULL
+), m AS (
+  SELECT r.rn, f.*, coalesce(f.created, f.event_timestamp) <= r.event_timestamp AS written
+  FROM r JOIN f ON f.driver_id = r.driver_id
+   AND f.event_timestamp BETWEEN r.event_timestamp - INTERVAL 24 HOUR AND r.event_timestamp
+), trained AS (
+  SELECT rn, conv_rate, avg_daily_trips FROM m f
+  QUALIFY row_number() OVER (PARTITION BY rn ORDER BY {_NEWEST_FIRST}) = 1
+), served AS (
+  SELECT rn, conv_rate, avg_daily_trips FROM m f WHERE written
+  QUALIFY row_number() OVER (PARTITION BY rn ORDER BY {_NEWEST_FIRST}) = 1
+)
+SELECT CAST(timezone('UTC', r.event_timestamp) AS DATE) AS request_date, count(*) AS requests,
+       count(*) FILTER (WHERE t.conv_rate IS DISTINCT FROM s.conv_rate
+                           OR t.avg_daily_trips IS DISTINCT FROM s.avg_daily_trips) AS skewed,
+       count(*) FILTER (WHERE t.rn IS NOT NULL AND s.rn IS NULL) AS unserved, skewed / requests AS skew_share
+FROM r LEFT JOIN trained t ON t.rn = r.rn LEFT JOIN served s ON s.rn = r.rn
+GROUP BY 1
+"""
+
+
+OUTCOME_WITHIN = timedelta(days=1)
+
+
+def driver_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features as of each request, labelled by whether the driver's conversion rate rises afterwards.
+
+    The outcome is the driver's next observation after the request, at most a day later. It only makes the label:
+    features come from the as-of join, which sees nothing after the request. A request whose features or next
+    observation are missing or hold no usable number gives no row.
+    """
+    requests = (entity_requests(spark, data_dir).where("driver_id is not null and event_timestamp is not null")
+                .dropDuplicates(["request_id"]))
+    source = driver_stats(spark, data_dir)
+    known = point_in_time_join(requests, source, DRIVER_VIEW)
+    rows = next_winner(known, source, DRIVER_VIEW, OUTCOME_WITHIN).withColumn("next_conv_rate", F.col("_next.conv_rate"))
+    number = lambda name: F.abs(F.col(name)) < F.lit(float("inf"))  # false for NaN, which is above infinity
+    return (rows.where(number("conv_rate") & number("next_conv_rate") & F.col("avg_daily_trips").isNotNull())
+            .select("request_id", "driver_id", "event_timestamp", "conv_rate", "avg_daily_trips", "next_conv_rate",
+                    (F.col("next_conv_rate") > F.col("conv_rate")).cast("int").alias("label")))
+
+
+DRIVER_TRAINING_SET_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT * FROM entity_requests WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL
+), known AS (
+  SELECT r.*, f.conv_rate, f.avg_daily_trips
+  FROM r JOIN driver_stats f ON f.driver_id = r.driver_id
+   AND f.event_timestamp BETWEEN r.event_timestamp - INTERVAL 24 HOUR AND r.event_timestamp
+  QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY {_NEWEST_FIRST}) = 1
+), outcome AS (
+  SELECT r.request_id, f.conv_rate AS next_conv_rate
+  FROM r JOIN driver_stats f ON f.driver_id = r.driver_id
+   AND f.event_timestamp > r.event_timestamp AND f.event_timestamp <= r.event_timestamp + INTERVAL 24 HOUR
+  QUALIFY row_number() OVER (PARTITION BY r.request_id
+                             ORDER BY f.event_timestamp, f.created DESC NULLS LAST, f.conv_rate DESC NULLS LAST,
+                                      f.avg_daily_trips DESC NULLS LAST) = 1
+)
+SELECT k.request_id, k.driver_id, k.event_timestamp, k.conv_rate, k.avg_daily_trips, o.next_conv_rate,
+       CAST(o.next_conv_rate > k.conv_rate AS INTEGER) AS label
+FROM known k JOIN outcome o ON o.request_id = k.request_id
+WHERE isfinite(k.conv_rate) AND isfinite(o.next_conv_rate) AND k.avg_daily_trips IS NOT NULL
+"""
+
+
+def skewed_retrieval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature and request rows per driver and UTC hour, the pieces that the as-of join handles together.
+
+    Rows are counted on every mapper before the shuffle, so the busiest driver costs one row per task and hour.
+    """
+    hour = F.timestamp_micros(F.floor(F.unix_micros("event_timestamp") / HOUR_MICROS) * HOUR_MICROS).alias("hour")
+    count = lambda rows, side: (rows.where("driver_id is not null and event_timestamp is not null")
+                                .select("driver_id", hour, F.lit(side).alias("side")))
+    return (count(driver_stats(spark, data_dir), 0).unionAll(count(entity_requests(spark, data_dir), 1)).groupBy("driver_id", "hour")
+            .agg(F.count_if(F.col("side") == 0).alias("feature_rows"), F.count_if(F.col("side") == 1).alias("request_rows"),
+                 F.count(F.lit(1)).alias("total_rows")))
+
+
+SKEWED_RETRIEVAL_AUDIT_SQL = """
+SELECT driver_id, make_timestamp(epoch_us(event_timestamp) // 3600000000 * 3600000000) AS hour,
+       count(*) FILTER (WHERE feature) AS feature_rows, count(*) FILTER (WHERE NOT feature) AS request_rows, count(*) AS total_rows
+FROM (SELECT driver_id, event_timestamp, true AS feature FROM driver_stats
+      UNION ALL SELECT driver_id, event_timestamp, false FROM entity_requests)
+WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""

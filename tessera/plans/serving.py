@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tessera.context import work_dir
 from tessera.functions.requests import parse_request
 from tessera.operators import models
-from tessera.plans.housing import WIDTH, Run, trained_run
+from tessera.operators.drift import distance, summaries
+from tessera.plans.housing import WIDTH, Run, prepared_rows, trained_run, training_rows
 from tessera.sources.tables import read_table
 
 
@@ -90,3 +91,17 @@ def inference_request_scoring(spark: SparkSession, data_dir: str, run: str | Non
     parsed = parse_requests(predict_requests(spark, data_dir))
     rejected_rows(parsed).write.parquet(work_dir(spark, "rejected_requests"))
     return score_instances(instance_rows(parsed), b, w)
+
+
+def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature slot of the requests' instances has drifted from the model's training rows.
+
+    ``distance`` is 0 for equal distributions and 1 for disjoint ones, within 0.003 of the exact value
+    (see ``operators.drift``), and NULL if a side has no values. Rejected requests don't count.
+    """
+    slots = [(place, F.get("features", F.lit(place))) for place in range(WIDTH)]
+    trained = summaries(training_rows(prepared_rows(spark, data_dir)), slots, "slot")
+    asked = summaries(instance_rows(parse_requests(predict_requests(spark, data_dir))), slots, "slot")
+    return (trained.withColumnsRenamed({"values": "training_values", "quantiles": "trained"})
+            .join(asked.withColumnsRenamed({"values": "request_values", "quantiles": "asked"}), "slot")
+            .select("slot", "training_values", "request_values", distance(F.col("trained"), F.col("asked")).alias("distance")))

@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import statistics
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.tuning import (COMPLETED, FAILED, RUNNING, STOPPED, MomentumTrainer,
                                       absent_experiment, best_trials, budget_cutoff, draw_trials,
                                       loss_curves, median_stops)
-from tessera.plans.housing import WIDTH, prepared_rows, training_rows
+from tessera.plans.housing import HOUSING_PREPROCESSING_SQL, WIDTH, prepared_rows, training_rows
 from tessera.sources.tables import read_table
 
 NEW_EXPERIMENT = "median-stop-2"
@@ -165,6 +165,48 @@ FROM counts c LEFT JOIN reps r ON r.experiment = c.experiment LEFT JOIN best b O
 """
 
 
+SCHEDULES = (1, PARALLEL, TRIAL_COUNT)
+
+
+def trial_resource_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes over the training data and rows scanned per experiment, for trials one by one, in pairs or all at once.
+
+    A trial's length is its last reported step. Trials run in groups, in the order of their ids; one pass serves
+    a step of every trial of the group, so a group needs as many passes as its longest trial. The trial steps
+    are the same in every schedule.
+    """
+    trials = trials_log(spark, data_dir).select("experiment", "trial_id")
+    lengths = reports(spark, data_dir).groupBy("trial_id").agg(F.max("step").alias("length"))
+    turn = F.row_number().over(Window.partitionBy("experiment").orderBy("trial_id")) - 1
+    placed = trials.join(lengths, "trial_id", "left").select(
+        "experiment", turn.alias("turn"), F.greatest("length", F.lit(0)).cast("long").alias("length"))
+    groups = (placed.withColumn("parallel_trials", F.explode(F.array(*map(F.lit, SCHEDULES))))
+              .groupBy("experiment", "parallel_trials", F.floor(F.col("turn") / F.col("parallel_trials")))
+              .agg(F.sum("length").alias("steps"), F.max("length").alias("passes")))
+    rows = training_rows(prepared_rows(spark, data_dir)).count()
+    return (groups.groupBy("experiment", "parallel_trials").agg(F.sum("steps").alias("trial_steps"), F.sum("passes").alias("passes"))
+            .withColumn("rows_scanned", F.col("passes") * rows))
+
+
+TRIAL_RESOURCE_REPORT_SQL = f"""
+WITH placed AS (
+  SELECT t.experiment, row_number() OVER (PARTITION BY t.experiment ORDER BY t.trial_id) - 1 AS turn,
+         greatest(coalesce(max(m.step), 0), 0) AS length
+  FROM trials t LEFT JOIN trial_metrics m ON m.trial_id = t.trial_id GROUP BY t.experiment, t.trial_id
+), grouped AS (
+  SELECT experiment, parallel_trials, sum(length) AS steps, max(length) AS passes
+  FROM placed, (SELECT unnest({list(SCHEDULES)}) AS parallel_trials) GROUP BY experiment, parallel_trials, turn // parallel_trials
+), training AS (
+  SELECT count(*) AS rows FROM ({HOUSING_PREPROCESSING_SQL})
+  WHERE split = 'train' AND label IS NOT NULL AND len(features) = 8
+    AND len(list_filter(features, lambda x: x IS NOT NULL AND NOT isnan(x))) = 8
+)
+SELECT experiment, parallel_trials, CAST(sum(steps) AS BIGINT) AS trial_steps, CAST(sum(passes) AS BIGINT) AS passes,
+       CAST(sum(passes) * any_value(rows) AS BIGINT) AS rows_scanned
+FROM grouped, training GROUP BY experiment, parallel_trials
+"""
+
+
 def random_trials(spark: SparkSession, data_dir: str, experiment: str = NEW_EXPERIMENT,
                   seed: str = SEED) -> DataFrame:
     """The trials of a new random search, unless the experiment name is already in the log."""

@@ -16,6 +16,9 @@ CHECKED = [
     ("historical_feature_retrieval", feat.historical_feature_retrieval, feat.HISTORICAL_FEATURE_RETRIEVAL_SQL),
     ("feature_ttl_coverage", feat.feature_ttl_coverage, feat.FEATURE_TTL_COVERAGE_SQL),
     ("ttl_window_counts", feat.ttl_window_counts, feat.TTL_WINDOW_COUNTS_SQL),
+    ("training_serving_skew", feat.training_serving_skew, feat.TRAINING_SERVING_SKEW_SQL),
+    ("driver_training_set", feat.driver_training_set, feat.DRIVER_TRAINING_SET_SQL),
+    ("skewed_retrieval_audit", feat.skewed_retrieval_audit, feat.SKEWED_RETRIEVAL_AUDIT_SQL),
     ("late_feature_rows", feat.late_feature_rows, feat.LATE_FEATURE_ROWS_SQL),
     ("entity_rows_from_offsets", feat.entity_rows_from_offsets, feat.ENTITY_ROWS_FROM_OFFSETS_SQL),
     ("driver_stats_validation", feat.driver_stats_validation, feat.DRIVER_STATS_VALIDATION_SQL),
@@ -28,7 +31,7 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir, sql))
 
 
-@pytest.mark.parametrize("name,job,sql", CHECKED[:3], ids=[c[0] for c in CHECKED[:3]])
+@pytest.mark.parametrize("name,job,sql", CHECKED[:6], ids=[c[0] for c in CHECKED[:6]])
 def test_matches_sql_on_generated_tables(spark, mid_dir, name, job, sql):
     assert_same(job(spark, mid_dir), duck(mid_dir, sql))
 
@@ -196,3 +199,22 @@ def test_served_feature_age_within_rank_bounds(spark, small_dir):
         for q, v in ((0.5, got[d].p50_age_seconds), (0.9, got[d].p90_age_seconds)):
             ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-6]
             assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_training_set_edges(spark, tmp_path):
+    # Made-up observations: the next one may be at either end of the day after the request, or unusable.
+    stats = [(1, "2024-01-01 10:00:00", "2024-01-01 10:00:00", 0.1, 10), (1, "2024-01-02 10:00:00", "2024-01-02 10:00:00", 0.3, 11),
+             (1, "2024-01-02 10:00:00", "2024-01-02 09:00:00", 0.05, 11),
+             (2, "2024-01-01 10:00:00", None, 0.4, 5), (2, "2024-01-01 11:00:00", None, None, 5), (2, "2024-01-01 12:00:00", None, 0.9, 5),
+             (3, "2024-01-01 10:00:00", None, 0.4, 5), (3, "2024-01-01 11:00:00", None, float("nan"), 5),
+             (4, "2024-01-01 10:00:00", None, 0.4, None), (4, "2024-01-01 11:00:00", None, 0.5, 1)]
+    requests = [(1, 1, "2024-01-01 10:00:00"), (1, 1, "2024-01-01 10:00:00"), (2, 1, "2024-01-01 09:59:59"), (3, 1, "2024-01-01 10:00:01"),
+                (4, 2, "2024-01-01 10:30:00"), (5, 2, "2024-01-01 11:30:00"), (6, 3, "2024-01-01 10:30:00"), (7, 4, "2024-01-01 10:30:00"),
+                (8, 1, None), (9, None, "2024-01-01 10:00:00")]
+    instant = lambda text: _ts(text) if text else None
+    spark.createDataFrame([(k, instant(e), instant(c), r, t) for k, e, c, r, t in stats],
+                          feat.DRIVER_VIEW.schema).write.parquet(str(tmp_path / "driver_stats.parquet"))
+    spark.createDataFrame([(i, k, instant(t)) for i, k, t in requests], "request_id bigint, driver_id bigint, event_timestamp timestamp") \
+        .write.parquet(str(tmp_path / "entity_requests.parquet"))
+    got = feat.driver_training_set(spark, str(tmp_path)).collect()
+    assert sorted((r.request_id, r.conv_rate, r.next_conv_rate, r.label) for r in got) == [(1, 0.1, 0.3, 1), (3, 0.1, 0.3, 1)]
