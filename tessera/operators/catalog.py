@@ -6,13 +6,19 @@ plain Parquet tables do not have.
 
 Parquet tables keep their partition columns last, and added columns land before them, so rows are
 always aligned to the table by column name before they are inserted.
+
+The value of a partition column is stored as the name of a folder, which cannot be empty: Spark writes an empty
+string like a NULL. Text values that a folder name can't keep are therefore stored with a tilde at the end, and
+``scan`` takes it off again. Only values that are empty, or Spark's own name for NULL, or such a value with
+tildes, are changed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,12 +50,50 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, provider:
     spark.sql(f"CREATE TABLE {quote(name)} ({ddl_columns(schema)}) USING {provider}{parts}")
 
 
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def folder_value(value: Column) -> Column:
+    """A text as it is stored in a partition column."""
+    return F.when(value.rlike(rf"^({NULL_FOLDER})?~*\z"), F.concat(value, F.lit("~"))).otherwise(value)
+
+
+def original_value(value: Column) -> Column:
+    """The text that ``folder_value`` got."""
+    return F.when(value.rlike(rf"^({NULL_FOLDER})?~+\z"), F.substring(value, F.lit(1), F.length(value) - 1)).otherwise(value)
+
+
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    names = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {quote(name)}").collect()]
+    return names[names.index("# col_name") + 1:] if "# col_name" in names else []
+
+
+def with_texts(rows: DataFrame, columns: tuple[str, ...] | list[str], change: Callable[[Column], Column]) -> DataFrame:
+    """``rows`` with the text columns among ``columns`` changed."""
+    texts = {name: change(F.col(f"`{name}`")) for name in columns if isinstance(rows.schema[name].dataType, T.StringType)}
+    return rows.withColumns(texts) if texts else rows
+
+
+def scan(spark: SparkSession, name: str, **equal: str) -> DataFrame:
+    """The rows of a table with partition values as they were written.
+
+    ``equal`` asks for one value of text columns; for partition columns, only their partition is read.
+    """
+    rows, partitions = spark.table(name), partition_columns(spark, name)
+    for column, value in equal.items():
+        if column in partitions:
+            value = spark.range(1).select(folder_value(F.lit(value))).first()[0]
+        rows = rows.where(F.col(f"`{column}`") == F.lit(value))
+    return with_texts(rows, partitions, original_value)
+
+
 def table_columns(spark: SparkSession, name: str) -> list[str]:
     return spark.table(name).columns
 
 
 def insert(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Append rows, matched to the table's columns by name (missing columns are an error)."""
+    rows = with_texts(rows, partition_columns(spark, name), folder_value)
     rows.select(*[F.col(f"`{c}`") for c in table_columns(spark, name)]).write.insertInto(name)
 
 
@@ -62,7 +106,7 @@ def insert_stamped(spark: SparkSession, name: str, rows: DataFrame, column: str
 def create_as_select(spark: SparkSession, name: str, query: DataFrame, provider: str = "parquet",
                      partition_by: tuple[str, ...] = ()) -> None:
     """``CREATE TABLE name USING provider AS SELECT ...`` from a DataFrame's plan."""
-    writer = query.write.format(provider)
+    writer = with_texts(query, partition_by, folder_value).write.format(provider)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
@@ -85,16 +129,17 @@ def widen_for(spark: SparkSession, name: str, batch_schema: T.StructType) -> lis
     return [f.name for f in added]
 
 
-def evolve_append(spark: SparkSession, name: str, batch: DataFrame, replace: bool = False) -> None:
+def aligned(batch: DataFrame, target: T.StructType) -> DataFrame:
+    """The batch with the columns of ``target``; those that it lacks are NULL."""
+    return batch.select(*[F.col(f"`{f.name}`") if f.name in batch.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in target.fields])
+
+
+def evolve_append(spark: SparkSession, name: str, batch: DataFrame) -> None:
     """Append a batch that may carry new columns: add them first (old rows read NULL), fill the
-    table's columns the batch lacks with NULL, and align by name. ``replace`` overwrites instead: with
-    dynamic partition overwrite in the session, only the partitions that the batch has rows in."""
+    table's columns the batch lacks with NULL, and align by name."""
     widen_for(spark, name, batch.schema)
-    target = spark.table(name).schema
-    present = set(batch.columns)
-    aligned = batch.select(*[F.col(f"`{f.name}`") if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
-                             for f in target.fields])
-    aligned.write.insertInto(name, overwrite=replace)
+    insert(spark, name, aligned(batch, spark.table(name).schema))
 
 
 def describe(spark: SparkSession, name: str) -> list[tuple[str, str]]:

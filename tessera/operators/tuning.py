@@ -69,19 +69,21 @@ def objectives(curves: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- median stopping
 
 def completed_reach(curves: DataFrame, trials: DataFrame) -> DataFrame:
-    """For completed trials: ``(experiment, step, value)`` for every step the trial reaches, where
-    the value is its running average at its last kept step at or before that step."""
-    done = trials.where(F.col("status") == COMPLETED).select("trial_id", "experiment")
-    c = curves.join(done, "trial_id")
+    """For completed trials: ``(experiment, step, value)`` for every step that it reaches and at which a running
+    trial reports; the value is its running average at its last kept step at or before that step."""
+    status = trials.select("trial_id", "experiment", "status")
+    c = curves.join(status.where(F.col("status") == COMPLETED), "trial_id")
+    asked = (curves.join(status.where(F.col("status") == RUNNING), "trial_id")
+             .groupBy("experiment").agg(F.collect_set("step").alias("asked")))
     nxt = F.lead("step").over(Window.partitionBy("trial_id").orderBy("step"))
-    return (c.withColumn("_until", F.coalesce(nxt - F.lit(1), F.col("step")))
-            .select("experiment", F.explode(F.sequence("step", "_until")).alias("step"),
+    return (c.withColumn("_until", F.coalesce(nxt - F.lit(1), F.col("step"))).join(asked, "experiment")
+            .select("experiment", F.explode(F.filter("asked", lambda step: step.between(F.col("step"), F.col("_until")))).alias("step"),
                     F.col("running_avg").alias("value")))
 
 
 def step_medians(curves: DataFrame, trials: DataFrame, min_trials: int = 2) -> DataFrame:
-    """Median of the completed trials' running averages per (experiment, step), where at least
-    ``min_trials`` completed trials reach the step."""
+    """Median of the completed trials' running averages per (experiment, step) of the running trials, where at
+    least ``min_trials`` completed trials reach the step."""
     return (completed_reach(curves, trials).groupBy("experiment", "step")
             .agg(F.count(F.lit(1)).alias("n"), F.median("value").alias("median"))
             .where(F.col("n") >= F.lit(min_trials)).drop("n"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.context import work_dir
-from tessera.operators.catalog import create_as_select, create_namespace, evolve_append
+from tessera.operators.catalog import create_as_select, create_namespace, evolve_append, scan
+from tessera.operators.compaction import compact
 from tessera.sources.tables import read_table
 
 NARROW_COLUMNS = ["sale_id", "product_id", "amount", "category", "region", "batch_id", "loaded_at"]
@@ -246,16 +247,16 @@ def load_batches(spark: SparkSession, ledger: DataFrame, table: str, provider: s
     return [ids for _, ids in commits]
 
 
-def _lifecycle_table(spark: SparkSession, data_dir: str) -> str:
+def _lifecycle_table(spark: SparkSession, data_dir: str, group_runs: bool = True) -> str:
     namespace = create_namespace(spark, work_dir(spark, "sales_tables"))
     table = f"{namespace}.sales"
-    load_batches(spark, sales_ledger(spark, data_dir), table)
+    load_batches(spark, sales_ledger(spark, data_dir), table, group_runs=group_runs)
     return table
 
 
 def sales_partitioned_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category-partitioned sales table after loading every batch, all nine columns."""
-    return spark.table(_lifecycle_table(spark, data_dir)).select(*TABLE_COLUMNS)
+    return scan(spark, _lifecycle_table(spark, data_dir)).select(*TABLE_COLUMNS)
 
 
 SALES_PARTITIONED_LIFECYCLE_SQL = """
@@ -265,7 +266,7 @@ SELECT sale_id, product_id, amount, category, region, priority, discount, batch_
 
 def partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and revenue per partition of the loaded table, fullest partition first."""
-    table = spark.table(_lifecycle_table(spark, data_dir))
+    table = scan(spark, _lifecycle_table(spark, data_dir))
     return (table.groupBy("category")
             .agg(F.count(F.lit(1)).alias("records_per_partition"), F.sum("amount").alias("revenue_per_partition"))
             .orderBy(F.col("records_per_partition").desc(), F.col("category").asc_nulls_first()))
@@ -279,8 +280,7 @@ FROM sales_ledger GROUP BY category ORDER BY records_per_partition DESC, categor
 
 def category_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One category partition of the loaded table, by exact equality; only it is scanned."""
-    table = spark.table(_lifecycle_table(spark, data_dir))
-    return table.where(F.col("category") == F.lit(PARTITION_PROBE)).select(*TABLE_COLUMNS)
+    return scan(spark, _lifecycle_table(spark, data_dir), category=PARTITION_PROBE).select(*TABLE_COLUMNS)
 
 
 CATEGORY_PARTITION_SCAN_SQL = """
@@ -315,3 +315,12 @@ SELECT batch_id, COUNT(*) AS ledger_rows, COUNT(*) AS table_rows,
        TRUE AS consistent
 FROM sales_ledger GROUP BY batch_id ORDER BY batch_id
 """
+
+
+def sales_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files that one append per batch leaves in the partitioned table.
+
+    One row per category with its records and its number of files before and after.
+    """
+    table = _lifecycle_table(spark, data_dir, group_runs=False)
+    return compact(spark, table).select("category", "records", "files_before", "files_after")

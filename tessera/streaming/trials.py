@@ -11,44 +11,31 @@ from tessera.sources.tables import TRIAL_METRICS, read_table, stream_glob
 from tessera.streaming.common import (latest_epoch_rows, overwrite_epoch, parquet_stream, run_available,
                                       state_partitions)
 
-REPORT_COLUMNS = ["trial_id", "step", "loss", "reported_at"]
-
-
 def start_early_stopping(spark: SparkSession, source: str, trials: DataFrame, out: str, checkpoint: str,
                          min_trials: int = 2, max_files_per_trigger: int | None = None):
-    """Keep the kept report of every (trial, step) in streaming state and, after each micro-batch,
-    publish fresh stop decisions for the experiments it touched.
+    """Publish fresh stop decisions for the experiments that each micro-batch touches.
 
-    The state holds one row per (trial, step). Each micro-batch appends the changed kept reports to
-    ``out/kept`` with their experiment (re-reading takes the highest-ranked again, so a replay
-    changes nothing), and writes the decisions of every running trial of the touched experiments
-    under its epoch; the newest decision of a trial is its current one. The kept reports are one
-    row per (trial, step), far fewer than the reports; they are not partitioned by experiment,
-    which would write one small file per experiment and task in every micro-batch.
+    An experiment's different reports are the state of its key. A micro-batch adds its own, dropping repeats before
+    the shuffle, and gets back the state of the experiments it touched, nothing else; the batch rule is then applied
+    to these. Decisions are written under the number of the micro-batch, and the newest one of a trial counts, so a
+    replay changes nothing. An experiment is bounded by its trials and steps, which fit into one row of state.
     """
-    loss = F.col("loss")
-    rank = F.struct(F.col("reported_at"), loss.isNotNull().alias("has"), (~F.isnan(loss)).alias("num"),
-                    (-loss).alias("neg"), loss.alias("loss"))
     reports = parquet_stream(spark, source, TRIAL_METRICS, max_files_per_trigger)
-    kept = reports.groupBy("trial_id", "step").agg(F.max(rank).alias("k"))
-
     owners = trials.select("trial_id", "experiment")
+    known = (reports.join(owners, "trial_id").groupBy("experiment")
+             .agg(F.collect_set(F.struct("trial_id", "step", "loss", "reported_at")).alias("reports")))
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        changed = (batch.select("trial_id", "step", F.col("k.loss").alias("loss"),
-                                F.col("k.reported_at").alias("reported_at")).join(owners, "trial_id")
-                   .persist())
+        batch.persist()
         try:
-            changed.write.mode("append").parquet(f"{out}/kept")
-            touched = changed.select("experiment").distinct()
-            scope = trials.join(touched, "experiment")
-            stored = spark.read.parquet(f"{out}/kept").join(touched, "experiment").drop("experiment")
-            overwrite_epoch(median_stops(loss_curves(stored), scope, min_trials), f"{out}/decisions", epoch_id)
+            scope = trials.join(batch.select("experiment"), "experiment")
+            curves = loss_curves(batch.select(F.inline("reports")))
+            overwrite_epoch(median_stops(curves, scope, min_trials), f"{out}/decisions", epoch_id)
         finally:
-            changed.unpersist()
+            batch.unpersist()
 
     with state_partitions(spark):
-        return (kept.writeStream.outputMode("update").foreachBatch(sink)
+        return (known.writeStream.outputMode("update").foreachBatch(sink)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

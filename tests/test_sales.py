@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import assert_same, duck, sized_dir
-from tessera.operators.catalog import SchemaChange, create_namespace, evolve_append
+from tessera.operators.catalog import SchemaChange, create_as_select, create_namespace, evolve_append, scan
+from tessera.operators import compaction
 from tessera.plans import sales
 
 CHECKED = [
@@ -102,3 +103,73 @@ def test_type_change_is_rejected(spark, tmp_path):
     evolve_append(spark, f"{ns}.t", spark.createDataFrame([(2, "b", 5)], "id bigint, category string, extra int"))
     rows = sorted((r.id, r.category, r.extra) for r in spark.table(f"{ns}.t").collect())
     assert rows == [(1, "a", None), (2, "b", 5)]
+
+
+# Made-up categories that a folder name can't keep as they are.
+HARD_TO_STORE = [None, "", "~", "~~", "a~", "__HIVE_DEFAULT_PARTITION__", "__HIVE_DEFAULT_PARTITION__~", " ", "a/b=c%20'\\\"", "\n", "é"]
+
+
+def test_partition_values_are_kept(spark, tmp_path):
+    table = f"{create_namespace(spark, str(tmp_path))}.sales"
+    rows = [(i, category) for i, category in enumerate(HARD_TO_STORE)]
+    frame = spark.createDataFrame(rows, "id long, category string")
+    create_as_select(spark, table, frame.where("id < 5"), partition_by=("category",))
+    evolve_append(spark, table, frame.where("id >= 5"))
+    assert sorted(map(tuple, scan(spark, table).collect())) == rows
+    for number, category in rows[1:]:
+        one = scan(spark, table, category=category)
+        assert [tuple(row) for row in one.collect()] == [(number, category)]
+        assert len(one.inputFiles()) == len(rows) or "PartitionFilters: [isnotnull(category" in one._jdf.queryExecution().toString()
+    evolve_append(spark, table, frame)
+    report = compaction.compact(spark, table).collect()
+    assert sorted(map(str, report)) == sorted(f"Row(category={category!r}, records=2, files_before=2, files_after=1)" for _, category in rows)
+    assert sorted(map(tuple, scan(spark, table).collect())) == sorted(rows * 2)
+
+
+def test_compaction_survives_stops(spark, odd_dir, tmp_path, monkeypatch):
+    ledger = sales.sales_ledger(spark, odd_dir).where("batch_id between 58 and 64")
+    table = f"{create_namespace(spark, str(tmp_path))}.sales"
+    sales.load_batches(spark, ledger, table, group_runs=False)
+    rows = lambda: sorted(map(str, scan(spark, table).select(*ledger.columns).collect()))
+    batches = {row[0]: row[1] for row in ledger.groupBy("category").agg(F.count_distinct("batch_id")).collect()}
+    expected, statements = sorted(map(str, ledger.collect())), []
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(compaction, "switch", stop)  # a stop after writing
+    with pytest.raises(RuntimeError):
+        compaction.compact(spark, table)
+    assert rows() == expected
+    monkeypatch.undo()
+
+    def stop_at_third(value):
+        statements.append(value)
+        return stop() if len(statements) > 6 else "'" + str(value).replace("'", "\\'") + "'" if value is not None else "NULL"
+
+    monkeypatch.setattr(compaction, "literal", stop_at_third)  # a stop after some partitions
+    with pytest.raises(RuntimeError):
+        compaction.compact(spark, table)
+    spark.catalog.refreshTable(table)
+    assert rows() == expected
+    monkeypatch.undo()
+
+    done = compaction.compact(spark, table).collect()
+    assert rows() == expected and all(row.files_after == 1 for row in done)
+    assert sum(row.files_before > 1 for row in done) > 0 and all(row.files_before <= max(1, 8 * batches[row.category]) for row in done)
+    files = set(spark.table(table).inputFiles())
+    compaction.compact(spark, table)
+    assert set(spark.table(table).inputFiles()) == files
+    evolve_append(spark, table, ledger.where("batch_id = 64"))
+    compaction.compact(spark, table)
+    assert all(row.files_after == 1 for row in compaction.compact(spark, table).collect())
+    assert len(rows()) == len(expected) + ledger.where("batch_id = 64").count()
+
+
+def test_compaction_spreads_large_partitions(spark, tmp_path):
+    table = f"{create_namespace(spark, str(tmp_path))}.numbers"
+    create_as_select(spark, table, spark.range(0, 40_000, 1, 12).selectExpr("id", "'a' AS kind"), partition_by=("kind",))
+    first, second = compaction.compact(spark, table, file_bytes=40_000).collect(), compaction.compact(spark, table, file_bytes=40_000).collect()
+    assert first[0].files_before == 12 and 1 < first[0].files_after < 12
+    assert second[0].files_before == second[0].files_after == first[0].files_after
+    assert spark.table(table).agg(F.count("*"), F.sum("id")).first() == (40_000, 40_000 * 39_999 // 2)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +11,7 @@ from tessera.operators import catalog
 from tessera.operators.metrics import MetricsLog
 from tessera.sources.artifacts import ArtifactStore
 from tessera.sources.files import STORE_ROOT_SETTING, object_uri, read_csv, write_csv, write_parquet
+from tessera.sources.npy import ingest_npy, rejected_files
 
 
 def test_table_lifecycle_and_metadata(spark, tmp_path):
@@ -77,3 +79,28 @@ def test_stamped_inserts_carry_one_time_per_statement(spark, tmp_path):
     catalog.insert_stamped(spark, name, spark.range(3, 5))
     stats = spark.table(name).agg(F.count("created_at").alias("n"), F.countDistinct("created_at").alias("d")).first()
     assert (stats.n, stats.d) == (5, 2)
+
+
+def test_large_matrices_are_read_in_ranges(spark, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    numbers = np.arange(70_003 * 3, dtype="float64").reshape(-1, 3)
+    numbers[5, 1] = np.nan
+    matrices = {"rows.npy": numbers, "columns.npy": np.asfortranarray(numbers[:30_001]), "other end.npy": numbers[6:25_006, :2].astype(">i4"),
+                "small.npy": numbers[:4]}
+    for name, matrix in matrices.items():
+        np.save(folder / name, matrix)
+    np.save(folder / "flat.npy", np.arange(40_000.0))
+    np.save(folder / "text.npy", np.full((20_000, 2), "text"))
+    np.save(folder / "objects.npy", np.full((30_000, 2), 2 ** 70, dtype=object), allow_pickle=True)
+    (folder / "short.npy").write_bytes((folder / "rows.npy").read_bytes()[:200_000])  # made-up corrupt files
+    (folder / "junk.npy").write_bytes(b"not an array" * 20_000)
+    out = str(tmp_path / "out")
+    got = ingest_npy(spark, str(folder), out, range_bytes=50_000).orderBy("file", "row_index").toPandas()
+    for name, matrix in matrices.items():
+        rows = got[got.file == name]
+        assert (rows.row_index.to_numpy() == np.arange(len(matrix))).all()
+        assert np.array_equal(np.array(rows.features.tolist(), "float64"), matrix.astype("float64"), equal_nan=True)
+    assert set(got.file) == set(matrices)
+    assert {row.file: row.reason for row in rejected_files(spark, out).collect()} == {
+        "flat.npy": "not_two_dimensional", "text.npy": "not_numeric", "objects.npy": "pickled_array", "short.npy": "not_npy", "junk.npy": "not_npy"}

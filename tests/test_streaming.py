@@ -3,13 +3,15 @@ checkpoint neither loses nor repeats input."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans.features import driver_stats_validation
 from tessera.streaming.features import read_quarantine
 from tessera.streaming.serving import read_scored
-from table_checks import assert_same, duck, normalized
-from tessera.operators.catalog import create_namespace, evolve_append
+from table_checks import Result, assert_same, duck, normalized
+from tessera.operators.catalog import create_namespace, evolve_append, partition_columns, scan
+from tessera.operators.compaction import location
 from tessera.operators.online import OnlineStore, latest_per_key
 from tessera.plans import features, sales, serving, trials
 from tessera.plans.features import DRIVER_VIEW
@@ -89,20 +91,47 @@ def test_early_stopping_restart_with_late_reports(spark, odd_dir, tmp_path):
     assert_same(strials.read_decisions(spark, out, log), duck(odd_dir, trials.MEDIAN_STOP_DECISIONS_SQL), digits=12)
 
 
-def test_sales_append_cut_off_halfway_is_replaced(spark, odd_dir, tmp_path):
+def test_sales_append_cut_off_halfway_is_completed(spark, odd_dir, tmp_path):
     ledger = sales.sales_ledger(spark, odd_dir).where("batch_id <= 4")
     table = f"{create_namespace(spark, str(tmp_path / 'tables'))}.sales"
-    ssales.apply_epoch(spark, ledger.where("batch_id <= 2"), table, 0)
-    # the next micro-batch stopped while the files of its first append were landing
-    late = ledger.where("batch_id > 2")
+    ssales.apply_epoch(spark, ledger.where("batch_id <= 2"), table)
+    late, rows = ledger.where("batch_id > 2"), lambda frame: normalized(frame.select("sale_id", "batch_id", "category", "amount").collect())
+    # the next micro-batch stopped while the files of its append were landing: some rows are in the table, and
+    # some in a new partition that the catalog has not been told of
     wide, ids = sales.plan_commits(late)[0]
-    part = sales.commit_rows(late, wide, ids).where("sale_id % 2 = 0").withColumn(ssales.LOAD, F.lit("1-0"))
-    evolve_append(spark, table, part)
-    assert ledger.where("batch_id <= 2").count() < spark.table(table).count() < ledger.count()
+    part = sales.commit_rows(late, wide, ids).where("category in ('Books', 'Home')")
+    evolve_append(spark, table, part.where("sale_id % 2 = 0"))
+    folder = location(spark, table)
+    new = sales.commit_rows(late, wide, ids).where("category = 'Clothing'")
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (category = 'Clothing')")
+    new.drop("category").write.mode("overwrite").parquet(f"{folder}/category=Clothing")
+    expected = rows(ledger.where("category <> 'Clothing' or category is null or batch_id > 2"))
+    for _ in range(2):  # the second time, everything has landed
+        ssales.apply_epoch(spark, late, table, replay=True)
+        assert rows(scan(spark, table)) == expected
+    assert partition_columns(spark, table) == ["category"]
+
+
+def test_sales_stream_repeats_only_what_is_missing(spark, odd_dir, tmp_path, monkeypatch):
+    ledger = sales.sales_ledger(spark, odd_dir).where("batch_id between 58 and 63")
+    table = f"{create_namespace(spark, str(tmp_path / 'tables'))}.sales"
+    land = str(tmp_path / "land")
+    _land(ledger, land, [F.col("batch_id") <= 59, F.col("batch_id").between(60, 61), F.col("batch_id") > 61])
+    start = lambda: run_available(ssales.start_ingest(spark, f"{land}/*/*.parquet", table, str(tmp_path / "ck"), max_files_per_trigger=1))
+    plain, calls = ssales.evolve_append, []
+
+    def stop_after(spark, name, rows):
+        plain(spark, name, rows)
+        calls.append(name)
+        if len(calls) in (2, 4):
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(ssales, "evolve_append", stop_after)
     for _ in range(2):
-        ssales.apply_epoch(spark, late, table, 1)
-        assert normalized(spark.table(table).select("sale_id", "batch_id", "category", "amount").collect()) == \
-            normalized(ledger.select("sale_id", "batch_id", "category", "amount").collect())
+        with pytest.raises(Exception, match="stopped"):
+            start()
+    start()
+    assert_same(scan(spark, table).select(*sales.TABLE_COLUMNS), Result(sales.TABLE_COLUMNS, [tuple(row) for row in ledger.collect()]))
 
 
 def test_request_scoring_restart(spark, odd_dir, tmp_path):

@@ -9,8 +9,10 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same, duck, sized_dir
+from tessera.operators import tuning
 from tessera.operators.tuning import MomentumTrainer, loss_curves, median_stops
 from tessera.plans import trials as tr
 from tessera.plans.housing import prepared_rows, training_rows
@@ -158,3 +160,16 @@ def test_trial_losses_do_not_depend_on_the_other_trials(spark, small_dir):
     alone = trainer.train({1: (0.07, 0.8)}, 4)[1].losses
     together = trainer.train({1: (0.07, 0.8), 2: (0.2, 0.6), 3: (0.011, 0.51)}, 4)[1].losses
     assert alone == together
+
+
+def test_far_apart_steps_cost_no_rows_between(spark):
+    # Made-up reports: completed trials report at the first and the thousand-millionth step only.
+    trials_log = spark.createDataFrame([(1, "e", "completed"), (2, "e", "completed"), (3, "e", "running")],
+                                       "trial_id long, experiment string, status string")
+    reported = [(1, 1, 0.1), (1, 1_000_000_000, 0.1), (2, 1, 0.3), (2, 1_000_000_000, 0.3), (3, 1, 0.2), (3, 500_000_000, 0.25)]
+    frame = spark.createDataFrame(reported, "trial_id long, step int, loss double").withColumn("reported_at", F.current_timestamp())
+    curves = tuning.loss_curves(frame)
+    assert tuning.completed_reach(curves, trials_log).count() == 4
+    assert [tuple(row) for row in tuning.median_stops(curves, trials_log).collect()] == [("e", 3, None, None)]
+    worse = tuning.loss_curves(frame.withColumn("loss", F.when(F.col("trial_id") == 3, F.col("loss") + 0.1).otherwise(F.col("loss"))))
+    assert tuning.median_stops(worse, trials_log).first().stop_step == 1
