@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.piece_files import MARKER, PieceVocabulary, read_vocabulary
+from tessera.llm.shared_values import received, share
 from tessera.llm.word_arrays import SpanMemory, text_blocks
 
 
@@ -75,10 +76,10 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, text: str = "text", id_c
     columns are ignored, whatever their names. Rows are counted where they lie: nothing is shuffled.
     """
     vocabulary = read_vocabulary(vocabulary_path)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, merge_ranks(vocabulary)))
+    shared = share(docs.sparkSession, (vocabulary, merge_ranks(vocabulary)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, ranks = shared.value
+        vocabulary, ranks = received(shared)
         known = SpanMemory(lambda segments: [(segment_tokens(segment.replace(" ", MARKER), ranks),)
                                              for segment in segments])
         for batch in batches:

@@ -4,7 +4,7 @@ A tokeniser trained on ordinary text needs more tokens, more byte pieces or a fe
 for text that is not ordinary. Three measures say so: characters per token, the share of byte-fallback
 tokens, and the entropy of the distribution of tokens, all taken over the text's words. What passes
 follows from the corpus: a text must not lie far outside the middle half of the texts of its script and
-length. A fixed band for each script holds besides, and alone where there are few such texts.
+length. A fixed band for each script holds besides, and counts the more the fewer such texts there are.
 """
 
 from __future__ import annotations
@@ -53,8 +53,8 @@ SCRIPTS = {
 
 #: How far outside the quartiles a text may lie, in distances between them (Tukey's rule for outliers).
 FENCE = 1.5
-#: Quartiles of fewer different texts say too little.
-LEAST_TEXTS = 30
+#: How many texts the limits of the whole script count as, next to those of a group.
+PRIOR_TEXTS = 10
 
 #: The vocabularies at hand are mostly Latin, so other scripts get wider bands.
 BANDS = {
@@ -125,11 +125,11 @@ def scripts(block: TextBlock) -> list[str]:
 def token_measures(block: TextBlock, known: SpanMemory, fallback: np.ndarray) -> tuple[np.ndarray, ...]:
     """Number of tokens, byte-fallback share and token entropy in bits of every text."""
     tokens, lengths = known.expand(known.find(block, block.starts, block.ends))
-    keys = np.repeat(block.word_rows(), lengths) << 16 | tokens
+    keys = np.repeat(block.word_rows(), lengths) << 32 | tokens
     keys.sort()
     first = np.flatnonzero(np.diff(keys, prepend=-1))
     counts = np.diff(first, append=len(keys)).astype(float)
-    rows, kinds = keys[first] >> 16, keys[first] & 0xFFFF
+    rows, kinds = keys[first] >> 32, keys[first] & 0xFFFFFFFF
     totals = np.bincount(rows, counts, block.rows)
     some = np.maximum(totals, 1)
     return (totals.astype(np.int64), np.bincount(rows, counts * fallback[kinds], block.rows) / some,
@@ -142,24 +142,45 @@ def in_band(band: Band, n_tokens: int, chars_per_token: float, fallback: float,
                 and fallback <= band.most_fallback and entropy >= band.least_entropy * ceiling)
 
 
-def corpus_fences(measured: DataFrame) -> DataFrame:
-    """What passes among the texts of each ``script`` and ``length``, from the quartiles of their measures.
+#: For each limit: the measure in a group and in the whole script, the side that it is on, and the band's own value.
+#: Entropy grows with the length of a text, so texts of all lengths are compared by its share of the ceiling.
+LIMITS = (
+    ("least_chars", "chars_per_token", "chars_per_token", -1, lambda band: band.chars_per_token[0]),
+    ("most_chars", "chars_per_token", "chars_per_token", 1, lambda band: band.chars_per_token[1]),
+    ("most_fallback", "some_fallback", "some_fallback", 1, lambda band: band.most_fallback),
+    ("least_entropy", "token_entropy", "entropy_share", -1, lambda band: band.least_entropy),
+)
 
-    Copies of a text count once. Most texts have no byte-fallback tokens, so the limit of their share comes
-    from the texts that have some. Limits are null where fewer than ``LEAST_TEXTS`` texts have the measure.
+
+def corpus_limits(measured: DataFrame, bands: dict[str, Band]) -> DataFrame:
+    """What passes among the texts of each ``script`` and ``length``: one row for each of these groups.
+
+    A group's limits lie outside the quartiles of its texts' measures. They are averaged with the limits of the
+    whole script, and those with the script's band, each of which counts as ``PRIOR_TEXTS`` texts. So limits follow
+    the corpus the closer the more texts there are, and no number of texts changes them abruptly. Copies of a text
+    count once. Most texts have no byte-fallback tokens, so that limit comes from the texts that have some.
     Values are rounded, which bounds what a group gathers however many texts it has.
     """
-    def fence(measure: Column, side: int) -> Column:
-        low, high = (F.percentile(F.round(measure, 3), F.lit(share)) for share in (0.25, 0.75))
-        limit = (high if side > 0 else low) + side * FENCE * (high - low)
-        return F.when(F.count(measure) >= LEAST_TEXTS, limit)
-
-    some_fallback = F.when(F.col("fallback_share") > 0, F.col("fallback_share"))
-    return (measured.dropDuplicates(["text_hash"]).groupBy("script", "length")
-            .agg(fence(F.col("chars_per_token"), -1).alias("least_chars"),
-                 fence(F.col("chars_per_token"), 1).alias("most_chars"),
-                 fence(some_fallback, 1).alias("most_fallback"),
-                 fence(F.col("token_entropy"), -1).alias("least_entropy")))
+    def fences(keys: list[str], level: str) -> DataFrame:
+        columns = [F.avg("ceiling").alias("ceiling")] if level == "group" else []
+        for name, *measures, side, _ in LIMITS:
+            measure = measures[level == "script"]
+            low, high = (F.percentile(F.round(measure, 3), F.lit(share)) for share in (0.25, 0.75))
+            columns += [((high if side > 0 else low) + side * FENCE * (high - low)).alias(f"{name}_{level}"),
+                        F.count(measure).alias(f"{name}_{level}_texts")]
+        return distinct.groupBy(*keys).agg(*columns)
+
+    def averaged(name: str, level: str, prior: Column) -> Column:
+        texts = F.col(f"{name}_{level}_texts")
+        return (texts * F.coalesce(f"{name}_{level}", F.lit(0.0)) + PRIOR_TEXTS * prior) / (texts + PRIOR_TEXTS)
+
+    distinct = measured.dropDuplicates(["text_hash"])
+    limits = []
+    for name, *_, of_band in LIMITS:
+        band = F.create_map(*[F.lit(x) for script, own in bands.items() for x in (script, float(of_band(own)))])[F.col("script")]
+        whole = averaged(name, "script", band)
+        limits.append(averaged(name, "group", whole * F.col("ceiling") if name == "least_entropy" else whole).alias(name))
+    return fences(["script", "length"], "group").join(fences(["script"], "script"), "script").select("script", "length", *limits)
 
 
 def fertility_rules(docs: DataFrame, vocabulary_path: str, text: str = "text", id_column: str = "doc_id",
@@ -206,14 +227,14 @@ def fertility_rules(docs: DataFrame, vocabulary_path: str, text: str = "text", i
     (rows.mapInArrow(measure, f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, {MEASURES}")
      .withColumn("base_failed", failed).withColumn("length", F.length(F.bin("n_tokens")))  # doubles from one to the next
      .write.parquet(folder))
-    measured = docs.sparkSession.read.parquet(folder)
-    fences = corpus_fences(measured.where(~F.col("base_failed")))
-    passed = [F.col("chars_per_token") >= F.col("least_chars"), F.col("chars_per_token") <= F.col("most_chars"),
-              F.col("fallback_share") <= F.col("most_fallback"), F.col("token_entropy") >= F.col("least_entropy")]
-    kept = ~F.col("base_failed") & F.col("in_band")
-    for rule in passed:
-        kept &= F.coalesce(rule, F.lit(True))
-    return (measured.join(F.broadcast(fences), ["script", "length"], "left")
+    ceiling = F.log2(F.greatest(F.lit(2), F.least("n_tokens", F.lit(ENTROPY_TOKENS))))
+    measured = docs.sparkSession.read.parquet(folder).withColumns({
+        "ceiling": ceiling, "entropy_share": F.col("token_entropy") / ceiling,
+        "some_fallback": F.when(F.col("fallback_share") > 0, F.col("fallback_share"))})
+    limits = corpus_limits(measured.where(~F.col("base_failed")), bands)
+    kept = (~F.col("base_failed") & F.col("in_band") & F.col("chars_per_token").between(F.col("least_chars"), F.col("most_chars"))
+            & (F.col("fallback_share") <= F.col("most_fallback")) & (F.col("token_entropy") >= F.col("least_entropy")))
+    return (measured.join(F.broadcast(limits), ["script", "length"], "left")
             .select(F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                    "n_repeat_words", "base_failed", kept.alias("kept"),
+                    "n_repeat_words", "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"),
                     "script", "n_tokens", "chars_per_token", "fallback_share", "token_entropy"))

@@ -54,7 +54,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; a third of them is held out from training."""
     docs = read(spark, data_dir, "documents")
     held_out = fold("doc_id", 3) == 1
-    models = fit_models(docs.where(~held_out).select("lang", "text"))
+    models = fit_models(docs.where(~held_out).select("lang", "text", "doc_id"))
     return identify_language(docs, models, keep=("doc_id", held_out.alias("held_out")))
 
 

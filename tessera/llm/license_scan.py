@@ -44,6 +44,14 @@ TEMPLATES = (
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the "
+             "gnu lesser general public license as published by the free software foundation"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license "
+             "as published by the free software foundation"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse "
+            "public license 2 0"),
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring "
+            "rights to this work"),
 )
 THRESHOLD = 0.85
 BLOCK_RATIO = 1.5

@@ -16,15 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.shared_values import received, share
 from tessera.llm.word_arrays import TextBlock, text_blocks
 
 #: Labelled texts used for each label; a bound on what is gathered and broadcast.
-EXAMPLES_PER_LABEL = 1000
-SHAPE_TERMS, WORD_TERMS = 2048, 1024
+EXAMPLES_PER_LABEL = 1500
+SHAPE_TERMS, WORD_TERMS = 4096, 2048
 TERMS = SHAPE_TERMS + WORD_TERMS + 1
 RANK = 48
 NEIGHBOURS = 25
 SHARPNESS = 8  # power of the cosine that weighs a vote
+ROWS = 256  # texts whose terms are laid out at once
 
 
 def character_classes() -> np.ndarray:
@@ -37,24 +39,28 @@ def character_classes() -> np.ndarray:
     return table
 
 
-def term_counts(block: TextBlock, classes: np.ndarray) -> np.ndarray:
-    """Terms by text: a row of TERMS counts for each text of the block."""
-    counts = np.zeros(block.rows * TERMS, np.float32)
+def term_counts(block: TextBlock, classes: np.ndarray) -> Iterator[np.ndarray]:
+    """Terms by text: a row of TERMS counts for each text of the block, at most ``ROWS`` texts at a time."""
     rows = np.repeat(np.arange(block.rows), np.diff(block.bounds))
+    words, word_rows = block.word_hashes(), block.word_rows()
+    again = np.flatnonzero((words[1:] == words[:-1]) & (word_rows[1:] == word_rows[:-1]))
+    terms = [(word_rows, SHAPE_TERMS + (words % np.uint64(WORD_TERMS)).astype(np.int64)),
+             (word_rows[again], np.full(len(again), TERMS - 1))]
     shapes = classes[block.data]
     if len(shapes) > 3:
         runs = shapes[:-3]
         for back in range(1, 4):
             runs = runs * np.uint32(0x9E3779B1) + shapes[back:len(shapes) - 3 + back]
-        runs = (runs * np.uint32(0x85EBCA6B)) >> np.uint32(21)
+        runs = (runs * np.uint32(0x85EBCA6B)) >> np.uint32(20)
         within = rows[:-3] == rows[3:]
-        counts += np.bincount(rows[:-3][within] * TERMS + runs[within], minlength=len(counts))
-    words, word_rows = block.word_hashes(), block.word_rows()
-    places = SHAPE_TERMS + (words % np.uint64(WORD_TERMS)).astype(np.int64)
-    counts += np.bincount(word_rows * TERMS + places, minlength=len(counts))
-    again = np.flatnonzero((words[1:] == words[:-1]) & (word_rows[1:] == word_rows[:-1]))
-    counts += np.bincount(word_rows[again] * TERMS + TERMS - 1, minlength=len(counts))
-    return counts.reshape(block.rows, TERMS)
+        terms.append((rows[:-3][within], runs[within].astype(np.int64)))
+    for first in range(0, block.rows, ROWS):
+        count = min(ROWS, block.rows - first)
+        total = np.zeros(count * TERMS, np.float32)
+        for own, places in terms:
+            start, end = np.searchsorted(own, (first, first + count))
+            total += np.bincount((own[start:end] - first) * TERMS + places[start:end], minlength=len(total))
+        yield total.reshape(count, TERMS)
 
 
 def normalised(vectors: np.ndarray) -> np.ndarray:
@@ -74,17 +80,26 @@ class Voters:
     prior: float
 
     @classmethod
-    def fit(cls, counts: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> Voters:
-        found = (counts > 0).sum(0)
-        weights = (np.log((1 + len(counts)) / (1 + found)) + 0.1).astype(np.float32)
-        terms = normalised(np.log1p(counts) * weights)
-        axes = np.random.default_rng(7).normal(size=(terms.shape[1], min(RANK + 8, len(counts)))).astype(np.float32)
+    def fit(cls, bounds: np.ndarray, terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> Voters:
+        """Voters from texts whose terms lie end to end; text ``i`` has those from ``bounds[i]`` on, with their counts."""
+        found = np.bincount(terms, minlength=TERMS)
+        weights = (np.log((1 + len(labels)) / (1 + found)) + 0.1).astype(np.float32)
+
+        def parts() -> Iterator[np.ndarray]:
+            for first in range(0, len(labels), ROWS):
+                own = bounds[first:first + ROWS + 1]
+                part = np.zeros((len(own) - 1, TERMS), np.float32)
+                some = slice(own[0], own[-1])
+                part[np.repeat(np.arange(len(part)), np.diff(own)), terms[some]] = np.log1p(counts[some])
+                yield normalised(part * weights)
+
+        axes = np.random.default_rng(7).normal(size=(TERMS, min(RANK + 8, len(labels)))).astype(np.float32)
         for _ in range(5):  # subspace iteration towards the leading singular vectors
-            axes, _ = np.linalg.qr(terms.T @ (terms @ axes))
-        _, _, turn = np.linalg.svd(terms @ axes, full_matrices=False)
+            axes, _ = np.linalg.qr(sum(part.T @ (part @ axes) for part in parts()))
+        _, _, turn = np.linalg.svd(np.concatenate([part @ axes for part in parts()]), full_matrices=False)
         axes = (axes @ turn.T)[:, :RANK].astype(np.float32)
-        prior = float(np.average(labels, weights=shares))
-        return cls(weights, axes, normalised(terms @ axes), labels, shares, prior)
+        vectors = normalised(np.concatenate([part @ axes for part in parts()]))
+        return cls(weights, axes, vectors, labels, shares, float(np.average(labels, weights=shares)))
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Mean label of each text's nearest voters, weighted by similarity."""
@@ -118,22 +133,22 @@ def fit_voters(docs: DataFrame, labels: DataFrame, text: str = "text", id_column
         classes = character_classes()
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                rows = [row.tobytes() for row in term_counts(block, classes).astype(np.uint16)]
+                found = [(np.flatnonzero(row), row[row > 0]) for part in term_counts(block, classes) for row in part]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.rows), pa.array(rows, pa.binary())],
-                    ["label", "terms"])
+                    [batch.column(0).slice(block.first, block.rows), pa.array([terms for terms, _ in found], pa.list_(pa.int32())),
+                     pa.array([counts for _, counts in found], pa.list_(pa.float32()))], ["label", "terms", "counts"])
 
     examples = (docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
                 .join(F.broadcast(chosen), "id").select("label", "text")
-                .mapInArrow(count, "label int, terms binary").toArrow())
+                .mapInArrow(count, "label int, terms array<int>, counts array<float>")
+                .orderBy("label", "terms", "counts").toArrow().combine_chunks())  # rows arrive in any order
     if not examples.num_rows:
         return None
-    values = examples.column("label").to_numpy()
-    counts = np.stack([np.frombuffer(row.as_py(), np.uint16) for row in examples.column("terms")]).astype(np.float32)
-    order = np.lexsort((counts @ np.arange(1, TERMS + 1), values))  # rows arrive in any order
+    values, terms, counts = (examples.column(name).chunk(0) for name in ("label", "terms", "counts"))
+    values = values.to_numpy()
     sampled = np.bincount(values, minlength=2)
     shares = np.array([totals.get(value, 0) / max(1, sampled[value]) for value in (0, 1)])
-    return Voters.fit(counts[order], values[order].astype(float), shares[values[order]])
+    return Voters.fit(terms.offsets.to_numpy(), terms.values.to_numpy(), counts.values.to_numpy(), values.astype(float), shares[values])
 
 
 def score_quality(docs: DataFrame, voters: Voters | None, text: str = "text",
@@ -144,15 +159,14 @@ def score_quality(docs: DataFrame, voters: Voters | None, text: str = "text",
     text resembles no voter and gets the share of label 1 among the labels; without voters every text
     gets 0.5. One row per input row; nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(voters)
+    shared = share(docs.sparkSession, voters)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        voters, classes = shared.value, character_classes()
+        voters, classes = received(shared), character_classes()
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                scores = (np.full(block.rows, 0.5) if voters is None else np.concatenate(
-                    [voters.score(part) for part in np.array_split(term_counts(block, classes),
-                                                                   1 + block.rows // 256)]))
+                scores = (np.full(block.rows, 0.5) if voters is None else
+                          np.concatenate([voters.score(part) for part in term_counts(block, classes)]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.rows), pa.array(scores.clip(0, 1))], ["kept", "score"])
 

@@ -37,25 +37,24 @@ def target_sizes(sources: DataFrame, weights: tuple[float, ...], total_share: fl
                  most_repeats: float) -> DataFrame:
     """Add ``target`` to a table with one row per source (``source``, ``source_size``).
 
-    Weights go to the sources in code-point order, null last, over and over. Each round shares the
-    rest of the total among the sources below their limit, until no share exceeds its limit; every
-    round but the last finds at least one more source at its limit.
+    Weights go to the sources in code-point order, null last, over and over. What each source gets for its weight
+    rises alike for all until the total is reached; a source stops at its limit. In the order in which they stop,
+    running sums say how much all sources have together at that moment, so one pass finds which ones do.
     """
     place = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
     weighed = sources.select(
         "*", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), place + 1).alias("weight"),
         (F.col("source_size") * most_repeats).alias("limit")).persist()
-    total = weighed.agg(F.sum("source_size")).first()[0] or 0
+    total, weight = weighed.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.coalesce(F.sum("weight"), F.lit(0.0))).first()
     total *= min(total_share, most_repeats)
-    per_weight = 0.0
-    while True:
-        full = F.col("limit") <= F.col("weight") * per_weight
-        held, open_weight = weighed.agg(F.sum(F.when(full, F.col("limit")).otherwise(0.0)),
-                                        F.sum(F.when(full, 0.0).otherwise(F.col("weight")))).first()
-        share = (total - (held or 0.0)) / open_weight if open_weight else per_weight
-        if share <= per_weight:
-            break
-        per_weight = share
+    stop = F.col("limit") / F.col("weight")
+    so_far = Window.orderBy(stop)  # sources that stop together count together
+    stopped = weighed.select("weight", "limit", stop.alias("stop"), F.sum("limit").over(so_far).alias("held"),
+                             F.sum("weight").over(so_far).alias("done"))
+    full = F.col("held") + F.col("stop") * (weight - F.col("done")) <= total
+    held, done, last = stopped.where(full).agg(F.coalesce(F.max("held"), F.lit(0.0)), F.coalesce(F.max("done"), F.lit(0.0)),
+                                               F.coalesce(F.max("stop"), F.lit(0.0))).first()
+    per_weight = (total - held) / (weight - done) if weight > done else last
     return weighed.withColumn("target", F.least("limit", F.col("weight") * per_weight))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.piece_files import MARKER, PieceVocabulary, read_vocabulary
+from tessera.llm.shared_values import received, share
 from tessera.llm.word_arrays import SpanMemory, text_blocks
 
 #: How much worse a character without a piece scores than the worst piece.
@@ -161,10 +162,10 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, text: str = "text", id_c
     Nothing is shuffled.
     """
     vocabulary = read_vocabulary(vocabulary_path)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, Encoder(vocabulary), Decoder(vocabulary)))
+    shared = share(docs.sparkSession, (vocabulary, Encoder(vocabulary), Decoder(vocabulary)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, encoder, decoder = shared.value
+        vocabulary, encoder, decoder = received(shared)
         known = SpanMemory(lambda segments: [encoder.encode(segment.replace(" ", MARKER)) for segment in segments])
         is_byte = np.zeros(len(decoder.lengths), bool)
         is_byte[list(vocabulary.byte_ids)] = True
@@ -201,10 +202,10 @@ def decode_tokens(encoded: DataFrame, vocabulary_path: str, token_ids: str = "to
     Bytes that form no character become the replacement character.
     """
     vocabulary = read_vocabulary(vocabulary_path)
-    shared = encoded.sparkSession.sparkContext.broadcast(Decoder(vocabulary))
+    shared = share(encoded.sparkSession, Decoder(vocabulary))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = shared.value
+        decoder = received(shared)
         for batch in batches:
             ids = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
             sizes = [len(row) if row.is_valid else 0 for row in batch.column(1)]

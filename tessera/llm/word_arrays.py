@@ -145,7 +145,8 @@ class SpanMemory:
     """Results for every distinct byte span that a task has seen, in flat arrays.
 
     ``solve`` gets new spans as strings and returns a list of integers for each. The memory is emptied
-    once it holds ``limit`` spans, so its size doesn't depend on the data.
+    once it holds ``limit`` spans or ten times as many integers, so its size doesn't depend on the data: besides that
+    it holds the spans of one block at most.
     """
 
     def __init__(self, solve, limit: int = 500_000):
@@ -160,7 +161,7 @@ class SpanMemory:
     def find(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The number of each span in ``starts`` and ``lengths``, which say where its ``values`` are."""
         kinds, first, which = np.unique(block.span_hashes(starts, ends), return_index=True, return_inverse=True)
-        if len(self.hashes) > self.limit:
+        if len(self.hashes) > self.limit or len(self.values) > 10 * self.limit:
             self.forget()
         at = np.searchsorted(self.hashes, kinds)
         new = at == len(self.hashes)
