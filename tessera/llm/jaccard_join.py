@@ -240,38 +240,43 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", id_column: str =
     # the first ``wanted`` shared tokens leave room for the overlap that is needed
     fits = enough(wanted + rest, F.col("x.size"), F.col("y.size"), percent)
 
-    def candidates(pairs: DataFrame) -> DataFrame:
-        """Pairs of entries ``x`` and ``y`` of one list that share enough prefix tokens.
+    def candidates(pairs: DataFrame, shared: Column) -> DataFrame:
+        """Pairs of entries ``x`` and ``y`` of one list that share enough prefix tokens; ``shared`` adds them up.
 
         What two sets share starts with the first shared token, so what follows it bounds the overlap.
         """
         return (pairs.where(fits).groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-                .agg(F.count("*").alias("shared"), F.min(wanted).alias("wanted"), F.max(rest).alias("rest"),
+                .agg(shared.alias("shared"), F.min(wanted).alias("wanted"), F.max(rest).alias("rest"),
                      F.min(F.col("x.size") + F.col("y.size")).alias("sizes"))
                 .where((F.col("shared") >= F.col("wanted"))
                        & enough(1 + F.col("rest"), F.col("sizes"), F.lit(0), percent)).select("a", "b"))
 
     led = lists.select(F.col("entry").alias("x"), F.col("leader").alias("y")).where("x.id != y.id")
-    similar_pairs(candidates(led), docs, shingle_words, percent).write.parquet(f"{folder}/first-links")
+    similar_pairs(candidates(led, F.count("*")), docs, shingle_words, percent).write.parquet(f"{folder}/first-links")
     links = spark.read.parquet(f"{folder}/first-links")
     joined = components(links, f"{folder}/first")
 
     labelled = (lists.select("token", "entry", F.col("entry.id").alias("id")).join(joined, "id", "left")
-                .select("token", "entry", F.coalesce("component", "id").alias("component")))
-    spread = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    # what a document shares with another component starts with the first token that is left here
+                .select("token", "entry", "id", F.coalesce("component", "id").alias("component")))
+    # the tokens of a passage mostly lie in the same documents: lists that are alike become one, with the first place of
+    # each document and the number of its tokens. Unlike lists with equal sums would only give more candidates
+    alike = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.bit_xor(F.xxhash64("id")).alias("list")).where("low < high").select("token", "list")
     parities = sets.groupBy("id").agg(F.when(F.count("*") == 1, F.first("parity")).alias("parity"))
-    labelled = (labelled.join(spread.where("low < high").select("token"), "token").withColumn("id", F.col("entry.id"))
-                .withColumn("reach", F.col("entry.size") - F.min("entry.place").over(Window.partitionBy("id")))
-                .join(parities, "id"))
-    x, y = (labelled.select("token", F.col("entry").alias(name), F.col("component").alias(f"{name}_component"),
-                            F.col("reach").alias(f"{name}_reach"), F.col("parity").alias(f"{name}_parity")) for name in "xy")
+    labelled = (labelled.join(alike, "token").groupBy("list", "id")
+                .agg(F.min("entry.place").alias("place"), F.first("entry.size").alias("size"), F.first("entry.matches").alias("matches"),
+                     F.first("component").alias("component"), F.count("*").alias("tokens"))
+                # what a document shares with another component starts with the first token that is left here
+                .withColumn("reach", F.col("size") - F.min("place").over(Window.partitionBy("id")))
+                .withColumn("entry", F.struct(*fields)).join(parities, "id"))
+    x, y = (labelled.select("list", F.col("entry").alias(name), *[F.col(column).alias(f"{name}_{column}")
+                                                                  for column in ("component", "reach", "parity", "tokens")]) for name in "xy")
     differing = sum(F.bit_count(F.col("x_parity")[part].bitwiseXOR(F.col("y_parity")[part])) for part in range(PARITY_WORDS))
     close = (100 + percent) * differing <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
-    across = x.join(y, (x.token == y.token) & (F.col("x_component") < F.col("y_component")) & fits
+    across = x.join(y, (x.list == y.list) & (F.col("x_component") < F.col("y_component")) & fits
                     & F.coalesce(close, F.lit(True))  # a repeated id has no parity of its own
                     & enough(F.least("x_reach", "y_reach"), F.col("x.size"), F.col("y.size"), percent))
-    similar_pairs(candidates(across.select("x", "y")), docs, shingle_words, percent).write.parquet(f"{folder}/links")
+    similar_pairs(candidates(across, F.sum(F.least("x_tokens", "y_tokens"))), docs, shingle_words, percent).write.parquet(f"{folder}/links")
     groups = components(links.union(spark.read.parquet(f"{folder}/links")), f"{folder}/all")
 
     return (sets.join(classes, ["key", "key2"], "left").select("id", "size", F.coalesce("first", "id").alias("first"))
