@@ -65,7 +65,7 @@ def compact(spark: SparkSession, name: str, file_bytes: int = FILE_BYTES) -> Dat
     crowded = [(*row[:len(columns)], wanted_files(row, file_bytes)) for row in before if row.files > wanted_files(row, file_bytes)]
     if crowded:
         folder = f"{location(spark, name)}/_compacted/{uuid.uuid4().hex[:12]}"
-        rewrite(spark, name, columns, crowded, folder)
+        rewrite(spark, spark.table(name), columns, crowded, folder)
         switch(spark, name, columns, {tuple(row[:len(columns)]): row.records for row in before}, folder)
     key = lambda row: tuple(row[:len(columns)])
     after = {key(row): row for row in partition_files(spark.table(name), columns).collect()}
@@ -75,9 +75,8 @@ def compact(spark: SparkSession, name: str, file_bytes: int = FILE_BYTES) -> Dat
     return with_texts(report, columns, original_value)
 
 
-def rewrite(spark: SparkSession, name: str, columns: list[str], crowded: list[tuple], folder: str) -> None:
+def rewrite(spark: SparkSession, rows: DataFrame, columns: list[str], crowded: list[tuple], folder: str) -> None:
     """Write the rows of the crowded partitions below ``folder``, spread over as many files as each should have."""
-    rows = spark.table(name)
     types = ", ".join(f"`p{place}` {rows.schema[column].dataType.simpleString()}" for place, column in enumerate(columns))
     plan = F.broadcast(spark.createDataFrame(crowded, f"{types}, {LEVEL} int"))  # one row per partition
     same = [F.col(f"`{column}`").eqNullSafe(F.col(f"p{place}")) for place, column in enumerate(columns)]
@@ -86,16 +85,24 @@ def rewrite(spark: SparkSession, name: str, columns: list[str], crowded: list[tu
      .select(*rows.columns, LEVEL).write.partitionBy(LEVEL, *columns).parquet(folder))
 
 
+def written_rows(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """What ``rewrite`` has stored of a table."""
+    return spark.read.schema(spark.table(name).schema.add(LEVEL, IntegerType())).parquet(folder)
+
+
+def relocate(spark: SparkSession, name: str, columns: list[str], partition: tuple, place: str) -> None:
+    """Point one partition of a table to another folder."""
+    values = ", ".join(f"`{column}` = {literal(value)}" for column, value in zip(columns, partition))
+    spark.sql(f"ALTER TABLE {quote(name)} PARTITION ({values}) SET LOCATION {literal(place)}")
+
+
 def switch(spark: SparkSession, name: str, columns: list[str], records: dict[tuple, int], folder: str) -> None:
     """Point the partitions that ``folder`` holds to it, once all of them have their rows."""
-    rows = spark.read.schema(spark.table(name).schema.add(LEVEL, IntegerType())).parquet(folder)
-    written = partition_files(rows, columns).collect()
+    written = partition_files(written_rows(spark, name, folder), columns).collect()
     for row in written:
         if records[tuple(row[:len(columns)])] != row.records:
             raise RuntimeError(f"partition {row[:len(columns)]} of {name} has {records[tuple(row[:len(columns)])]} rows, "
                                f"but {row.records} were written")
     for row in written:
-        values = ", ".join(f"`{column}` = {literal(value)}" for column, value in zip(columns, row))
-        place = unquote(row.low.rpartition("/")[0])
-        spark.sql(f"ALTER TABLE {quote(name)} PARTITION ({values}) SET LOCATION {literal(place)}")
+        relocate(spark, name, columns, row[:len(columns)], unquote(row.low.rpartition("/")[0]))
     spark.catalog.refreshTable(name)

@@ -183,14 +183,15 @@ def score(run: Run, rows: DataFrame, features: str = "features") -> DataFrame:
     return rows.withColumn("scores", scores).withColumn("prediction", prediction)
 
 
-def validate(run: Run) -> DataFrame:
+def validate(run: Run, data: Run | None = None) -> DataFrame:
     """Accuracy, loss and confusion counts of the saved model on the test split, as ``(metric,
-    value)`` rows stored as the step's output and logged to the run's metrics.
+    value)`` rows stored as the step's output and logged to the run's metrics. The split is that of
+    the run ``data`` where the model's own run has none.
 
     The metrics are computed once, into the step artifact; the logs and the returned rows read
     that small artifact instead of recomputing the aggregates.
     """
-    scored = score(run, read_split(run, PREPARE).where(F.col("split") == "test"))
+    scored = score(run, read_split(data or run, PREPARE).where(F.col("split") == "test"))
     used = scored.where(F.col("scores").isNotNull() & F.col("label").isNotNull()).select("label", "scores")
     acc = models.accuracy_and_loss(used)
     cells = models.confusion_cells(used)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.context import work_dir
 from tessera.operators.catalog import create_as_select, create_namespace, evolve_append, scan
 from tessera.operators.compaction import compact
+from tessera.operators.repeats import remove_repeats
 from tessera.sources.tables import read_table
 
 NARROW_COLUMNS = ["sale_id", "product_id", "amount", "category", "region", "batch_id", "loaded_at"]
@@ -324,3 +325,18 @@ def sales_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = _lifecycle_table(spark, data_dir, group_runs=False)
     return compact(spark, table).select("category", "records", "files_before", "files_after")
+
+
+def sales_redelivery_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partitioned sales table after removing sales that were delivered twice.
+
+    Rows and revenue removed from each partition are added to the table of repairs beside it.
+    """
+    table = _lifecycle_table(spark, data_dir)
+    remove_repeats(spark, table, "sale_id", "amount").write.mode("append").saveAsTable(f"{table}_repairs")
+    return scan(spark, table).select(*TABLE_COLUMNS)
+
+
+SALES_REDELIVERY_REPAIR_SQL = """
+SELECT DISTINCT sale_id, product_id, amount, category, region, priority, discount, batch_id, loaded_at FROM sales_ledger
+"""

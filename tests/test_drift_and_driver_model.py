@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from table_checks import assert_same, duck
 from tessera.operators.drift import distance, summaries
 from tessera.operators.models import coefficients, given_logistic, load_model, save_model
-from tessera.plans import driver_model, features, housing, serving, trials
+from tessera.plans import driver_model, features, housing, promotion, serving, trials
 
 
 def exact_distance(some, others) -> float:
@@ -48,14 +49,19 @@ def test_request_drift_report(spark, odd_dir):
         assert row.distance == pytest.approx(exact_distance([x[row.slot] for x in trained], [x[row.slot] for x in asked]), abs=0.0028)
 
 
-def test_driver_model_is_the_minimiser(spark, odd_dir):
-    rows = features.driver_training_set(spark, odd_dir).collect()
+def minimiser(rows) -> np.ndarray:
+    """Intercept and weights of the penalised logistic model, by Newton's method."""
     x = np.array([[1.0, row.conv_rate, row.avg_daily_trips] for row in rows])
     y = np.array([row.label for row in rows])
     w, penalty = np.zeros(3), np.diag([0.0, 1.0, 1.0])
     for _ in range(60):
         p = 1 / (1 + np.exp(-x @ w))
         w -= np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + penalty, x.T @ (p - y) + penalty @ w)
+    return w
+
+
+def test_driver_model_is_the_minimiser(spark, odd_dir):
+    w = minimiser(features.driver_training_set(spark, odd_dir).collect())
     latest = {row.driver_id: row for row in features.materialize_latest_features(spark, odd_dir).collect()}
     got = driver_model.driver_model_workflow(spark, odd_dir).collect()
     assert len(got) == len(latest)
@@ -66,6 +72,20 @@ def test_driver_model_is_the_minimiser(spark, odd_dir):
         assert str(row.conv_rate) == str(latest[row.driver_id].conv_rate)
 
 
+def test_backtest_sees_earlier_outcomes_only(spark, odd_dir):
+    rows = features.driver_training_set(spark, odd_dir).collect()
+    got = driver_model.driver_model_backtest(spark, odd_dir).orderBy("week_start").collect()
+    assert [row.week_start for row in got] == [datetime(2026, 3, 8) + timedelta(days=7 * week) for week in range(13)]
+    for row in got:
+        known = [r for r in rows if r.event_timestamp < row.week_start - timedelta(days=1)]
+        asked = [r for r in rows if row.week_start <= r.event_timestamp < row.week_start + timedelta(days=7)]
+        assert (row.training_rows, row.test_rows) == (len(known), len(asked))
+        p = 1 / (1 + np.exp(-np.array([[1.0, r.conv_rate, r.avg_daily_trips] for r in asked]) @ minimiser(known)))
+        y = np.array([r.label for r in asked])
+        assert row.accuracy == pytest.approx(np.mean((p > 0.5) == y))
+        assert row.loss == pytest.approx(-np.mean(np.log(np.where(y == 1, p, 1 - p))), abs=1e-6)
+
+
 def test_one_label_gives_no_model(spark, tmp_path):
     spark.sql("""SELECT 1L AS driver_id, timestamp'2026-03-05 10:00:00' + make_interval(0, 0, 0, 0, id) AS event_timestamp,
                  CAST(NULL AS timestamp) AS created, id / 10D AS conv_rate, 3L AS avg_daily_trips FROM range(5)""") \
@@ -74,6 +94,8 @@ def test_one_label_gives_no_model(spark, tmp_path):
         .write.parquet(str(tmp_path / "entity_requests.parquet"))
     assert {row.label for row in features.driver_training_set(spark, str(tmp_path)).collect()} == {1}
     assert [tuple(row) for row in driver_model.driver_model_workflow(spark, str(tmp_path)).collect()] == [(1, 0.4, 3, None)]
+    weeks = driver_model.driver_model_backtest(spark, str(tmp_path)).orderBy("week_start").collect()
+    assert [tuple(row)[1:] for row in weeks] == [(4, 0, None, None)] * 13
 
 
 def test_given_model_is_kept(spark, odd_dir, tmp_path):
@@ -85,3 +107,31 @@ def test_given_model_is_kept(spark, odd_dir, tmp_path):
 
 def test_resource_report(spark, odd_dir):
     assert_same(trials.trial_resource_report(spark, odd_dir), duck(odd_dir, trials.TRIAL_RESOURCE_REPORT_SQL))
+
+
+def test_promotion_validates_the_tuned_model(spark, odd_dir):
+    rows = housing.prepared_rows(spark, odd_dir).collect()
+    usable = [r for r in rows if r.label is not None and r.features is not None and len(r.features) == 8
+              and all(x is not None and x == x for x in r.features)]
+    x, y = np.array([r.features for r in usable]), np.array([r.label for r in usable])
+    train = np.array([r.split == "train" for r in usable])
+    deviation = x[train].std(axis=0)
+    z = np.hstack([np.ones((len(x), 1)), (x - x[train].mean(axis=0)) / deviation])
+    best = min(trials.best_trial(spark, odd_dir).collect(), key=lambda row: (row.loss, row.trial_id))
+    w, v = np.zeros(9), np.zeros(9)
+    for _ in range(10):
+        v = best.momentum * v + (1 / (1 + np.exp(-z[train] @ w)) - y[train]) @ z[train] / train.sum()
+        w = w - best.lr * v
+    p = 1 / (1 + np.exp(-z[~train] @ w))
+    current, tuned = promotion.tuned_model_promotion(spark, odd_dir).orderBy("model").collect()
+    assert (tuned.trial_id, tuned.lr, tuned.momentum) == (best.trial_id, best.lr, best.momentum)
+    assert tuned.accuracy == pytest.approx(np.mean((p > 0.5) == y[~train]))
+    assert tuned.loss == pytest.approx(-np.mean(np.log(np.where(y[~train] == 1, p, 1 - p))), abs=1e-9)
+    assert tuned.serving == (tuned.accuracy > current.accuracy) != current.serving
+
+
+def test_scaled_training_leaves_constant_slots_out(spark):
+    rows = spark.createDataFrame([([float(i)] + [3.3] * 7, int(i > 4)) for i in range(10)], "features array<double>, label int")
+    intercept, weights = promotion.train_scaled(rows, 0.5, 0.5)
+    assert weights[0] > 0 and weights[1:] == [0.0] * 7
+    assert intercept == pytest.approx(-4.5 * weights[0])

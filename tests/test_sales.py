@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_same, duck, sized_dir
 from tessera.operators.catalog import SchemaChange, create_as_select, create_namespace, evolve_append, scan
-from tessera.operators import compaction
+from tessera.operators import compaction, repeats
 from tessera.plans import sales
 
 CHECKED = [
@@ -23,6 +23,7 @@ CHECKED = [
     ("partition_report", sales.partition_report, sales.PARTITION_REPORT_SQL),
     ("category_partition_scan", sales.category_partition_scan, sales.CATEGORY_PARTITION_SCAN_SQL),
     ("sales_batch_reconciliation", sales.sales_batch_reconciliation, sales.SALES_BATCH_RECONCILIATION_SQL),
+    ("sales_redelivery_repair", sales.sales_redelivery_repair, sales.SALES_REDELIVERY_REPAIR_SQL),
 ]
 
 
@@ -173,3 +174,46 @@ def test_compaction_spreads_large_partitions(spark, tmp_path):
     assert first[0].files_before == 12 and 1 < first[0].files_after < 12
     assert second[0].files_before == second[0].files_after == first[0].files_after
     assert spark.table(table).agg(F.count("*"), F.sum("id")).first() == (40_000, 40_000 * 39_999 // 2)
+
+
+#: Made-up sales: copies within a partition, across partitions, of an empty and a NULL category, and rows without an id.
+REPEATED = [(1, 10, "a"), (1, 10, "a"), (2, 20, "a"), (3, 30, "b"), (3, 31, "a"), (4, 40, None), (4, 40, None), (5, 50, ""), (5, 50, ""),
+            (6, 60, "c"), (None, 7, "a"), (None, 7, "a"), (2, 20, "d")]
+
+
+def test_repair_keeps_one_of_each(spark, tmp_path, monkeypatch):
+    table = f"{create_namespace(spark, str(tmp_path))}.sales"
+    create_as_select(spark, table, spark.createDataFrame(REPEATED, "id long, amount long, kind string"), partition_by=("kind",))
+    rows = lambda: sorted(map(str, scan(spark, table).collect()))
+    untouched = set(spark.table(table).where("kind = 'c'").inputFiles())
+    relocate, moved = repeats.relocate, []
+
+    def stop_at_third(*args):
+        moved.append(args)
+        if len(moved) == 3:
+            raise RuntimeError("stopped")
+        relocate(*args)
+
+    monkeypatch.setattr(repeats, "relocate", stop_at_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        repeats.remove_repeats(spark, table, "id", "amount")
+    spark.catalog.refreshTable(table)
+    assert {row.id for row in scan(spark, table).collect()} == {1, 2, 3, 4, 5, 6, None}
+    monkeypatch.undo()
+
+    repeats.remove_repeats(spark, table, "id", "amount")
+    kept = scan(spark, table).collect()
+    assert sorted((row.id or 0) for row in kept) == [0, 0, 1, 2, 3, 4, 5, 6]
+    assert {(row.id, row.kind) for row in kept if row.id in (4, 5)} == {(4, None), (5, "")}
+    before, files = rows(), set(spark.table(table).inputFiles())
+    assert untouched <= files
+    assert repeats.remove_repeats(spark, table, "id", "amount").count() == 0
+    assert rows() == before and set(spark.table(table).inputFiles()) == files
+
+
+def test_repair_reports_what_it_removed(spark, tmp_path):
+    table = f"{create_namespace(spark, str(tmp_path))}.sales"
+    create_as_select(spark, table, spark.createDataFrame(REPEATED, "id long, amount long, kind string"), partition_by=("kind",))
+    removed = {row.kind: (row.removed_rows, row.removed_total) for row in repeats.remove_repeats(spark, table, "id", "amount").collect()}
+    # of the copies of sale 3, the one with the smaller amount stays
+    assert removed == {"a": (2, 41), None: (1, 40), "": (1, 50), "d": (1, 20)}
