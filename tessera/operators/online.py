@@ -180,7 +180,7 @@ class OnlineStore:
         if lowest is not None and all(s is not None for s, _ in runs):
             rows = rows.where(ts >= utc_instant(_aware(lowest)))
         # a row lies in the first run that ends at or after it and, on the boundary instant, in the next
-        first = _first_end(ts, [e for _, e in runs])
+        first = end_position(ts, [e for _, e in runs])
         near = F.array(F.get(slices, first), F.get(slices, first + F.lit(1)))
         winners = (rows.withColumn("_run", F.explode(F.filter(near, holds)))
                    .groupBy(F.col("_run.e").alias("materialized_to"), view.key)
@@ -222,13 +222,13 @@ class OnlineStore:
         return other
 
 
-def _first_end(ts: Column, ends: list[datetime], first: int = 0) -> Column:
+def end_position(ts: Column, ends: list[datetime], first: int = 0) -> Column:
     """The position of the first of the ascending ends at or after ``ts``, by halving the list."""
     if len(ends) == 1:
         return F.lit(first)
     half = len(ends) // 2
-    return (F.when(ts <= utc_instant(_aware(ends[half - 1])), _first_end(ts, ends[:half], first))
-            .otherwise(_first_end(ts, ends[half:], first + half)))
+    return (F.when(ts <= utc_instant(_aware(ends[half - 1])), end_position(ts, ends[:half], first))
+            .otherwise(end_position(ts, ends[half:], first + half)))
 
 
 def _naive_utc(value: datetime | str) -> datetime:

@@ -19,6 +19,7 @@ from tessera.context import (MICROS_PER_DAY, MICROS_PER_SECOND, epoch_micros, ta
 from tessera.operators.online import OnlineStore, daily_ends
 from tessera.operators.point_in_time import (FeatureView, as_of_winner, as_of_winners, next_winner,
                                              point_in_time_join, window_candidate_counts)
+from tessera.operators.training_set import TrainingSet
 from tessera.sources.tables import ENTITY_REQUESTS, read_declared
 
 DRIVER_VIEW = FeatureView(
@@ -499,3 +500,43 @@ FROM (SELECT driver_id, event_timestamp, true AS feature FROM driver_stats
 WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def training_set_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored training set after daily runs from 2026-03-02 to 2026-06-01, as feature rows were written.
+
+    ``revisions`` counts the runs that corrected a request's features after the one that added it.
+    """
+    stored = TrainingSet(spark, work_dir(spark, "training_set"), DRIVER_VIEW)
+    stored.advance(entity_requests(spark, data_dir), driver_stats(spark, data_dir), daily_ends(FIRST_RUN_END, SPAN_END))
+    return stored.rows()
+
+
+# A candidate row takes part from the run that first knows both it and the request. ``place`` ranks a request's
+# candidates, so the running minimum over the runs is the row that each run stores.
+TRAINING_SET_REFRESH_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT *, greatest(0, -((epoch_us(TIMESTAMPTZ '{FIRST_RUN_END}') - epoch_us(event_timestamp)) // 86400000000)) AS added
+  FROM entity_requests WHERE event_timestamp <= TIMESTAMPTZ '{SPAN_END}'
+), m AS (
+  SELECT r.request_id, r.added, f.conv_rate, f.avg_daily_trips,
+         greatest(r.added, -((epoch_us(TIMESTAMPTZ '{FIRST_RUN_END}') - epoch_us(coalesce(f.created, f.event_timestamp))) // 86400000000)) AS run,
+         row_number() OVER (PARTITION BY r.request_id ORDER BY {_NEWEST_FIRST}) AS place
+  FROM r JOIN driver_stats f ON f.driver_id = r.driver_id
+   AND f.event_timestamp BETWEEN r.event_timestamp - INTERVAL 24 HOUR AND r.event_timestamp
+   AND coalesce(f.created, f.event_timestamp) <= TIMESTAMPTZ '{SPAN_END}'
+), best AS (
+  SELECT request_id, run, min(min(place)) OVER (PARTITION BY request_id ORDER BY run) AS place FROM m GROUP BY request_id, run
+), steps AS (
+  SELECT b.request_id, b.run, m.added, m.conv_rate, m.avg_daily_trips,
+         lag(m.conv_rate) OVER w AS old_rate, lag(m.avg_daily_trips) OVER w AS old_trips
+  FROM best b JOIN m ON m.request_id = b.request_id AND m.place = b.place WINDOW w AS (PARTITION BY b.request_id ORDER BY b.run)
+), ended AS (
+  SELECT request_id, arg_max(struct_pack(rate := conv_rate, trips := avg_daily_trips), run) AS last,
+         count(*) FILTER (WHERE run > added AND (conv_rate IS DISTINCT FROM old_rate OR avg_daily_trips IS DISTINCT FROM old_trips)) AS revisions
+  FROM steps GROUP BY request_id
+)
+SELECT r.request_id, r.driver_id, r.event_timestamp, e.last.rate AS conv_rate, e.last.trips AS avg_daily_trips,
+       CAST(coalesce(e.revisions, 0) AS INTEGER) AS revisions
+FROM r LEFT JOIN ended e ON e.request_id = r.request_id
+"""
