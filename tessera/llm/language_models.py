@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +23,8 @@ ORDER = 4
 BITS = 16  # of one character in a key
 SPACE = 0x20
 UNKNOWN = "und"
-#: Characters of training text per language that are all read; of more, pieces are drawn. Their total grows with the
-#: fourth root of the language's text, as its n-grams would with all of it: the driver gets a few million of them.
-TRAINING_CHARS = 3_000_000
-#: Characters of a piece; a hundredth of the training text at most, so that many places are drawn.
-PIECE_CHARS = 2_000
+#: From here on, scripts of ideographs and syllables: thousands of characters, each of which says as much as several letters.
+LARGE_ALPHABETS = 0x2E80
 BLOCK_CHARS = 1_000_000
 #: Evidence of a text counts as that of at most this many characters in its score.
 SCORED_CHARS = 40
@@ -65,13 +63,19 @@ def letter_stream(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np
 
 
 def packed_grams(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each character, the key of it and the three before; spaces stand before a text."""
+    """For each character, the key of it and the three before; spaces stand before a text.
+
+    Of the three, spaces also stand for those before an ideograph or syllable: else nearly every passage in
+    such a script would have n-grams of its own, and a model would grow with its text.
+    """
     keys = stream.copy()
     place = np.arange(len(stream)) - np.repeat(bounds[:-1], np.diff(bounds))
+    told = np.zeros(len(stream), bool)
     for back in range(1, ORDER):
         before = np.full(len(stream), SPACE, np.uint64)
         before[back:] = stream[:-back] if back < len(stream) else 0
-        before[place < back] = SPACE
+        before[told | (place < back)] = SPACE
+        told |= before >= LARGE_ALPHABETS
         keys |= before << np.uint64(BITS * back)
     return keys
 
@@ -198,54 +202,31 @@ def text_groups(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
         yield first, group
 
 
-def drawn_pieces(text: str, size: int, wanted: int, draw: float) -> list[str]:
-    """``wanted`` pieces of a text at even distances, from a place that ``draw`` (0 to 1) gives."""
-    pieces = -(-len(text) // size)
-    if wanted >= pieces:
-        return [text]
-    places = sorted({int((number + draw) * pieces / wanted) % pieces for number in range(wanted)})
-    return [text[place * size:(place + 1) * size] + " " for place in places]
-
+def fit_models(examples: DataFrame) -> LanguageModels | None:
+    """One model per language from the whole text of a table with ``lang`` and ``text``.
 
-def fit_models(examples: DataFrame, training_chars: int = TRAINING_CHARS) -> LanguageModels | None:
-    """One model per language from a table with ``lang`` and ``text``.
-
-    Of a language with more than ``training_chars`` characters, pieces of text are drawn by row and place, as many
-    of each text as its length asks for: a language in one long text has its share of pieces, and copies of a text
-    (told apart by the other columns) are drawn separately. Rows without language or text take no part; without any
-    other, the result is None.
+    Spark counts the n-grams; only the different ones of each language reach the driver. Rows without language
+    or text take no part; without any other, the result is None.
     """
-    examples = examples.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {row.lang: row.size for row in
-             examples.groupBy("lang").agg(F.sum(F.length("text")).alias("size")).collect()}
-    if not sizes:
-        return None
-    piece = max(1, min(PIECE_CHARS, training_chars // 100))
-    share = {lang: min(1.0, (training_chars / max(1, size)) ** 0.75) for lang, size in sizes.items()}
-    wanted = F.ceil(F.length("text") / piece) * F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")]
-    draw = F.shiftrightunsigned(F.xxhash64(*[F.col(f"`{name}`") for name in examples.columns]), 11) / F.lit(2.0 ** 53)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
         for batch in batches:
             langs = np.array(batch.column(0).to_pylist(), object)
-            drawn = pa.array(["".join(drawn_pieces(text.as_py(), piece, *numbers)) for text, *numbers in
-                              zip(batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist())], pa.large_string())
             for lang in dict.fromkeys(langs):
-                for _, texts in text_groups(drawn.filter(pa.array(langs == lang))):
+                for _, texts in text_groups(batch.column(1).filter(pa.array(langs == lang))):
                     stream, bounds, _ = letter_stream(texts, letters)
                     grams, counts = np.unique(packed_grams(stream, bounds), return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(grams)), pa.array(grams.view(np.int64)), pa.array(counts)],
                         ["lang", "gram", "n"])
 
-    counted = (examples.select("lang", "text", F.floor(wanted + draw).alias("pieces"), draw.alias("draw")).where("pieces > 0")
+    counted = (examples.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
                .mapInArrow(count, "lang string, gram long, n long")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
-    langs = np.array(counted.column("lang").to_pylist(), object)
-    grams = counted.column("gram").to_numpy().view(np.uint64)
-    counts = counted.column("n").to_numpy()
-    models = {lang: CharacterModel(grams[langs == lang], counts[langs == lang]) for lang in sorted(set(langs))}
+    models = {}
+    for lang in sorted(pc.unique(counted["lang"]).to_pylist()):
+        rows = counted.filter(pc.field("lang") == lang)
+        models[lang] = CharacterModel(rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy())
     return LanguageModels(models) if models else None
 
 

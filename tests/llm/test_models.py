@@ -61,13 +61,35 @@ def test_character_model_equals_the_formulas():
 def test_a_language_in_one_long_text_has_a_model(spark):
     # Made-up languages: one in many short texts, one mostly in a single long text.
     rows = [(i, "ka", "kala mano " * 20) for i in range(200)] + [(1000, "st", "stroft genk " * 5000), (1001, "st", "stroft")]
-    for more in range(4):  # other ids draw other pieces
+    for more in range(4):  # whatever the ids
         frame = spark.createDataFrame([(i + more * 5000, lang, text) for i, lang, text in rows], "doc_id long, lang string, text string")
-        models = fit_models(frame, training_chars=2000)
+        models = fit_models(frame)
         got = identify_language(spark.createDataFrame([(1, "genk stroft"), (2, "mano kala")], "doc_id long, text string"), models)
         assert {row.doc_id: row.lang_pred for row in got.collect()} == {1: "st", 2: "ka"}
 
 
+def test_models_count_every_part_of_long_training_texts(spark):
+    # Made-up language of 4 million characters, with a word of its own at another place of each text.
+    draw = random.Random(4)
+    texts = []
+    for _ in range(200):
+        words = ["kala", "mano"] * 2000
+        words[draw.randrange(len(words))] = "".join(draw.choices("bcdfghjpqrstuvwxyz", k=8))
+        texts.append(" ".join(words))
+    model = fit_models(spark.createDataFrame([("ka", text) for text in texts], "lang string, text string")).models["ka"]
+    stream, bounds, _ = letter_stream(texts, letter_table())
+    grams, counts = np.unique(packed_grams(stream, bounds), return_counts=True)
+    assert np.array_equal(model.seen[-1].keys, grams)
+    assert np.array_equal(model.costs(grams), CharacterModel(grams, counts).costs(grams))
+
+
+def test_context_ends_at_the_nearest_ideograph():
+    def grams(text):
+        stream, bounds, _ = letter_stream([text], letter_table())
+        return ["".join(chr(int(key) >> 16 * back & 0xFFFF) for back in (3, 2, 1, 0)) for key in packed_grams(stream, bounds)]
+    assert grams("漢字語ab cd") == ["    ", "   漢", "  漢字", "  字語", "  語a", " 語ab", "語ab ", "ab c", "b cd"]
+
+
 def test_votes_equal_a_plain_count(spark):
     # Made-up texts of two kinds, with some words in common.
     draw = random.Random(6)
