@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_one_of_each_group
+from corpus_pipeline import keep_known_languages, keep_one_of_each_group
 from tessera.llm.byte_pair_counts import count_tokens
 from tessera.llm.fertility_rules import fertility_rules
 from tessera.llm.jaccard_join import near_duplicate_groups
@@ -158,6 +158,15 @@ def test_languages(spark, docs):
     assert fit_models(docs) is None and {r.lang_pred for r in identify_language(docs, None).collect()} == {"und"}
 
 
+def test_rare_texts_of_a_large_language_are_known(spark):
+    # Made-up texts: 12 million characters of two words, and short texts in letters that occur nowhere else.
+    rare = [(100 + i, (chr(0x561 + i) * 3 + " ") * 30) for i in range(20)]
+    rows = spark.range(60).select(F.col("id").alias("doc_id"), F.repeat(F.lit("kala mano "), 20_000).alias("text"))
+    rows = rows.union(spark.createDataFrame(rare, "doc_id long, text string")).withColumn("lang", F.lit("ka"))
+    kept = keep_known_languages(spark, rows, "")
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [*range(60), *range(100, 120)]
+
+
 def test_quality_votes(spark, docs):
     # Made-up good and bad texts: sentences, and words in capitals with marks.
     rows = [(i, "a plain sentence about things number %d." % i if i % 3 else "BUY!! NOW!! CHEAP!! %d!!" % i) for i in range(90)]
