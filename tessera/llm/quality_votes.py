@@ -2,13 +2,16 @@
 
 Texts are counted over hashed terms: words, runs of character classes (which tell prose from tables,
 shouting or symbols) and words that repeat the one before. A singular value decomposition of labelled
-texts turns the counts into short latent-semantic vectors. Every text is compared with every labelled
-vector, block by block, and the labels of the nearest ones are averaged by their cosine.
+texts turns the counts into short latent-semantic vectors. All labelled texts take part; where a label
+has many, those that lie in the same cell of the latent space vote as one, with the weight of all. Every
+text is compared with every voter, block by block, and the labels of the nearest ones are averaged by
+their cosine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,17 +19,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.context import work_dir
 from tessera.llm.shared_values import received, share
 from tessera.llm.word_arrays import TextBlock, text_blocks
 
-#: Labelled texts used for each label; a bound on what is gathered and broadcast.
-EXAMPLES_PER_LABEL = 1500
+#: Up to so many texts of a label vote on their own; of more, those of a cell vote together.
+OWN_VOTES = 1500
+CELL_BITS = 11  # a label has at most 2 ** CELL_BITS cells
 SHAPE_TERMS, WORD_TERMS = 4096, 2048
 TERMS = SHAPE_TERMS + WORD_TERMS + 1
 RANK = 48
 NEIGHBOURS = 25
 SHARPNESS = 8  # power of the cosine that weighs a vote
 ROWS = 256  # texts whose terms are laid out at once
+UNIT = 2.0 ** -20  # sums are added up in whole units, so that their order doesn't matter
 
 
 def character_classes() -> np.ndarray:
@@ -79,28 +85,6 @@ class Voters:
     shares: np.ndarray  # how many labelled texts each voter stands for
     prior: float
 
-    @classmethod
-    def fit(cls, bounds: np.ndarray, terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> Voters:
-        """Voters from texts whose terms lie end to end; text ``i`` has those from ``bounds[i]`` on, with their counts."""
-        found = np.bincount(terms, minlength=TERMS)
-        weights = (np.log((1 + len(labels)) / (1 + found)) + 0.1).astype(np.float32)
-
-        def parts() -> Iterator[np.ndarray]:
-            for first in range(0, len(labels), ROWS):
-                own = bounds[first:first + ROWS + 1]
-                part = np.zeros((len(own) - 1, TERMS), np.float32)
-                some = slice(own[0], own[-1])
-                part[np.repeat(np.arange(len(part)), np.diff(own)), terms[some]] = np.log1p(counts[some])
-                yield normalised(part * weights)
-
-        axes = np.random.default_rng(7).normal(size=(TERMS, min(RANK + 8, len(labels)))).astype(np.float32)
-        for _ in range(5):  # subspace iteration towards the leading singular vectors
-            axes, _ = np.linalg.qr(sum(part.T @ (part @ axes) for part in parts()))
-        _, _, turn = np.linalg.svd(np.concatenate([part @ axes for part in parts()]), full_matrices=False)
-        axes = (axes @ turn.T)[:, :RANK].astype(np.float32)
-        vectors = normalised(np.concatenate([part @ axes for part in parts()]))
-        return cls(weights, axes, vectors, labels, shares, float(np.average(labels, weights=shares)))
-
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Mean label of each text's nearest voters, weighted by similarity."""
         near = normalised(normalised(np.log1p(counts) * self.weights) @ self.axes) @ self.vectors.T
@@ -111,23 +95,57 @@ class Voters:
         return np.where(total > 0, (votes * self.labels[best]).sum(1) / np.where(total > 0, total, 1), self.prior)
 
 
+def weighted_terms(batch: pa.RecordBatch, weights: np.ndarray) -> Iterator[np.ndarray]:
+    """Weighted terms of the batch's texts, in rows of length one; at most ``ROWS`` texts at a time, each time in the same array."""
+    bounds = batch.column("terms").offsets.to_numpy()
+    terms, counts = (batch.column(name).values.to_numpy()[bounds[0]:bounds[-1]] for name in ("terms", "counts"))
+    rows = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+    values = np.log1p(counts) * weights[terms]
+    lengths = np.sqrt(np.bincount(rows, values ** 2, batch.num_rows))
+    values = (values / np.maximum(lengths, 1e-12)[rows]).astype(np.float32)
+    part = np.zeros((ROWS, TERMS), np.float32)
+    for first in range(0, batch.num_rows, ROWS):
+        some = slice(*np.searchsorted(rows, (first, first + ROWS)))
+        part[rows[some] - first, terms[some]] = values[some]
+        yield part[:batch.num_rows - first]
+        part[rows[some] - first, terms[some]] = 0
+
+
+def summed(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum of an array that ``measure`` gives for each batch of a table with rows."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.rint(measure(batch) / UNIT).astype(np.int64) for batch in batches if batch.num_rows)
+        if isinstance(total, np.ndarray):
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(total)])], ["total"])
+
+    return rows.mapInArrow(add, "total binary").rdd.map(lambda row: pickle.loads(row.total)).treeReduce(np.add) * UNIT
+
+
+def latent_axes(examples: DataFrame, weights: np.ndarray, size: int) -> np.ndarray:
+    """The leading right singular vectors of all examples' weighted terms, by subspace iteration."""
+    axes = np.random.default_rng(7).normal(size=(TERMS, min(RANK + 8, size))).astype(np.float32)
+    for _ in range(5):
+        axes, _ = np.linalg.qr(summed(
+            examples, lambda batch, axes=axes: sum(part.T @ (part @ axes) for part in weighted_terms(batch, weights))))
+        axes = axes.astype(np.float32)
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        placed = [part @ axes for part in weighted_terms(batch, weights)]
+        return sum(part.T @ part for part in placed)
+    _, turn = np.linalg.eigh(summed(examples, products))
+    return (axes @ turn[:, ::-1])[:, :RANK].astype(np.float32)
+
+
 def fit_voters(docs: DataFrame, labels: DataFrame, text: str = "text", id_column: str = "doc_id",
-               label: str = "quality", examples_per_label: int = EXAMPLES_PER_LABEL) -> Voters | None:
-    """Voters from a bounded sample of labelled texts.
+               label: str = "quality", own_votes: int = OWN_VOTES) -> Voters | None:
+    """Voters from all labelled texts.
 
-    ``labels`` has one row per labelled id. For each label (0 and 1) the ``examples_per_label`` ids with
-    the smallest hashes are used, and their votes count for all ids with that label. Null labels and ids
-    without a text take no part. Returns None if nothing is left.
+    ``labels`` has one row per labelled id. A label (0 or 1) with at most ``own_votes`` texts has a voter for each;
+    otherwise texts on the same side of the mean in each of the first ``CELL_BITS`` dimensions share one, at the mean
+    of their places. Null labels and ids without a text take no part. Returns None if nothing is left.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label")).where(
         F.col("id").isNotNull() & F.col("label").isin(0, 1))
-    totals = {row.label: row.n for row in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    chosen = None
-    for value in totals:
-        part = known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(examples_per_label)
-        chosen = part if chosen is None else chosen.union(part)
-    if chosen is None:
-        return None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = character_classes()
@@ -138,17 +156,36 @@ def fit_voters(docs: DataFrame, labels: DataFrame, text: str = "text", id_column
                     [batch.column(0).slice(block.first, block.rows), pa.array([terms for terms, _ in found], pa.list_(pa.int32())),
                      pa.array([counts for _, counts in found], pa.list_(pa.float32()))], ["label", "terms", "counts"])
 
-    examples = (docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-                .join(F.broadcast(chosen), "id").select("label", "text")
-                .mapInArrow(count, "label int, terms array<int>, counts array<float>")
-                .orderBy("label", "terms", "counts").toArrow().combine_chunks())  # rows arrive in any order
-    if not examples.num_rows:
+    folder = work_dir(docs.sparkSession, "labelled")
+    (docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(known, "id").select("label", "text")
+     .mapInArrow(count, "label int, terms array<int>, counts array<float>").write.parquet(folder))
+    examples = docs.sparkSession.read.parquet(folder)
+    totals = {row.label: row.n for row in examples.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    if not totals:
         return None
-    values, terms, counts = (examples.column(name).chunk(0) for name in ("label", "terms", "counts"))
-    values = values.to_numpy()
-    sampled = np.bincount(values, minlength=2)
-    shares = np.array([totals.get(value, 0) / max(1, sampled[value]) for value in (0, 1)])
-    return Voters.fit(terms.offsets.to_numpy(), terms.values.to_numpy(), counts.values.to_numpy(), values.astype(float), shares[values])
+    size = sum(totals.values())
+    found = summed(examples, lambda batch: np.bincount(batch.column("terms").flatten(), minlength=TERMS))
+    weights = (np.log((1 + size) / (1 + found)) + 0.1).astype(np.float32)
+    axes = latent_axes(examples, weights, size)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                placed = normalised(np.concatenate([part @ axes for part in weighted_terms(batch, weights)]))
+                yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(list(placed), pa.list_(pa.float32()))], ["label", "vector"])
+
+    examples.mapInArrow(place, "label int, vector array<float>").write.parquet(f"{folder}-places")
+    places = docs.sparkSession.read.parquet(f"{folder}-places")
+    dimensions = [F.col("vector")[at] for at in range(axes.shape[1])]
+    middle = places.agg(*[F.round(F.avg(value), 6) for value in dimensions[:CELL_BITS]]).first()
+    many = [value for value, n in totals.items() if n > own_votes]
+    voters = (places.withColumn("cell", F.array(*[value > least for value, least in zip(dimensions, middle)]))
+              .withColumn("own", F.when(~F.col("label").isin(many), F.monotonically_increasing_id()))
+              .groupBy("label", "cell", "own").agg(F.count("*").alias("n"), F.array(*[F.avg(value) for value in dimensions]).alias("vector"))
+              .orderBy("label", "vector").select("label", "n", "vector").toArrow())
+    values, shares = (voters[name].to_numpy().astype(float) for name in ("label", "n"))
+    return Voters(weights, axes, normalised(np.array(voters["vector"].to_pylist(), np.float32)), values, shares,
+                  float(np.average(values, weights=shares)))
 
 
 def score_quality(docs: DataFrame, voters: Voters | None, text: str = "text",

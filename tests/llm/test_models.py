@@ -107,6 +107,20 @@ def test_votes_equal_a_plain_count(spark):
         assert got[number] == pytest.approx(sum(w * label for w, label in weighed) / sum(w for w, _ in weighed), abs=0.02)
 
 
+def test_all_labelled_texts_vote(spark):
+    # Made-up texts, more than have a vote of their own; every 500th has a word that occurs nowhere else.
+    texts = [(i, f"{'alpha beta gamma' if i % 2 else 'ONE! TWO!'} {chr(97 + i % 26) * 3}" + f" rare{i}" * (i % 500 == 0)) for i in range(5000)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    voters = quality_votes.fit_voters(frame, spark.createDataFrame([(i, i % 2) for i, _ in texts], "doc_id long, quality int"))
+    assert len(voters.labels) <= 2 * 2 ** quality_votes.CELL_BITS and voters.prior == 0.5
+    assert [voters.shares[voters.labels == label].sum() for label in (0, 1)] == [2500, 2500]
+    found = np.zeros(quality_votes.TERMS)
+    for block in text_blocks(pa.array([text for _, text in texts])):
+        for part in quality_votes.term_counts(block, quality_votes.character_classes()):
+            found += (part > 0).sum(0)
+    assert voters.weights == pytest.approx(np.log(5001 / (1 + found)) + 0.1, abs=1e-5)
+
+
 def test_terms_of_a_text_with_very_many_equal_words():
     for words in (65_535, 65_536, 200_000):
         block = next(text_blocks(pa.array(["", "same " * words])))
