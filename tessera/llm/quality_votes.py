@@ -10,7 +10,6 @@ their cosine.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -33,6 +32,7 @@ NEIGHBOURS = 25
 SHARPNESS = 8  # power of the cosine that weighs a vote
 ROWS = 256  # texts whose terms are laid out at once
 UNIT = 2.0 ** -20  # sums are added up in whole units, so that their order doesn't matter
+SLICE = 1 << 11  # numbers of a sum that are added up together
 
 
 def character_classes() -> np.ndarray:
@@ -111,14 +111,36 @@ def weighted_terms(batch: pa.RecordBatch, weights: np.ndarray) -> Iterator[np.nd
         part[rows[some] - first, terms[some]] = 0
 
 
-def summed(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """The sum of an array that ``measure`` gives for each batch of a table with rows."""
+def summed(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of an array of this shape that ``measure`` gives for each batch of a table.
+
+    Every task adds up its own rows, and the tasks' sums are added up slice by slice, so the driver gets one array.
+    """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.rint(measure(batch) / UNIT).astype(np.int64) for batch in batches if batch.num_rows)
-        if isinstance(total, np.ndarray):
-            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(total)])], ["total"])
+        total = np.zeros(shape, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                total += np.rint(measure(batch) / UNIT).astype(np.int64)
+        flat = total.ravel()
+        yield packed({place: flat[place:place + SLICE] for place in range(0, len(flat), SLICE)})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for place, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[place] = sums.get(place, 0) + np.frombuffer(part.as_py(), np.int64)
+        yield packed(sums)
+
+    def packed(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array([part.tobytes() for part in parts.values()], pa.binary())],
+                                          ["place", "part"])
 
-    return rows.mapInArrow(add, "total binary").rdd.map(lambda row: pickle.loads(row.total)).treeReduce(np.add) * UNIT
+    kind = "place int, part binary"
+    found = rows.mapInArrow(add, kind).repartition("place").mapInArrow(merge, kind).toArrow()
+    total = np.zeros(int(np.prod(shape)), np.int64)
+    for place, part in zip(found.column(0).to_pylist(), found.column(1)):
+        total[place:place + SLICE] = np.frombuffer(part.as_py(), np.int64)
+    return total.reshape(shape) * UNIT
 
 
 def latent_axes(examples: DataFrame, weights: np.ndarray, size: int) -> np.ndarray:
@@ -126,13 +148,14 @@ def latent_axes(examples: DataFrame, weights: np.ndarray, size: int) -> np.ndarr
     axes = np.random.default_rng(7).normal(size=(TERMS, min(RANK + 8, size))).astype(np.float32)
     for _ in range(5):
         axes, _ = np.linalg.qr(summed(
-            examples, lambda batch, axes=axes: sum(part.T @ (part @ axes) for part in weighted_terms(batch, weights))))
+            examples, lambda batch, axes=axes: sum(part.T @ (part @ axes) for part in weighted_terms(batch, weights)),
+            axes.shape))
         axes = axes.astype(np.float32)
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
         placed = [part @ axes for part in weighted_terms(batch, weights)]
         return sum(part.T @ part for part in placed)
-    _, turn = np.linalg.eigh(summed(examples, products))
+    _, turn = np.linalg.eigh(summed(examples, products, (axes.shape[1],) * 2))
     return (axes @ turn[:, ::-1])[:, :RANK].astype(np.float32)
 
 
@@ -164,7 +187,7 @@ def fit_voters(docs: DataFrame, labels: DataFrame, text: str = "text", id_column
     if not totals:
         return None
     size = sum(totals.values())
-    found = summed(examples, lambda batch: np.bincount(batch.column("terms").flatten(), minlength=TERMS))
+    found = summed(examples, lambda batch: np.bincount(batch.column("terms").flatten(), minlength=TERMS), (TERMS,))
     weights = (np.log((1 + size) / (1 + found)) + 0.1).astype(np.float32)
     axes = latent_axes(examples, weights, size)
 

@@ -121,6 +121,16 @@ def test_all_labelled_texts_vote(spark):
     assert voters.weights == pytest.approx(np.log(5001 / (1 + found)) + 0.1, abs=1e-5)
 
 
+def test_sums_need_no_second_set_of_python_workers(spark, monkeypatch):
+    # Functions on RDDs run in workers of their own, which would keep their memory beside those of DataFrame functions.
+    frame = spark.range(5000).repartition(7)
+    monkeypatch.setattr(type(frame), "rdd", property(lambda self: pytest.fail("opened as an RDD")))
+    shape = (3, 1000)  # more than a slice
+    found = quality_votes.summed(frame, lambda batch: np.arange(3000.0).reshape(shape) * batch.num_rows, shape)
+    assert np.array_equal(found, np.arange(3000.0).reshape(shape) * 5000)
+    assert not quality_votes.summed(frame.limit(0), lambda batch: np.ones(shape), shape).any()
+
+
 def test_terms_of_a_text_with_very_many_equal_words():
     for words in (65_535, 65_536, 200_000):
         block = next(text_blocks(pa.array(["", "same " * words])))
