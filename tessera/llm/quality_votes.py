@@ -33,6 +33,8 @@ SHARPNESS = 8  # power of the cosine that weighs a vote
 ROWS = 256  # texts whose terms are laid out at once
 UNIT = 2.0 ** -20  # sums are added up in whole units, so that their order doesn't matter
 SLICE = 1 << 11  # numbers of a sum that are added up together
+#: Ids of labelled texts are marked in so many slots. Texts in other slots are left out before their terms are counted.
+ID_SLOTS = 1 << 20
 
 
 def character_classes() -> np.ndarray:
@@ -159,13 +161,14 @@ def latent_axes(examples: DataFrame, weights: np.ndarray, size: int) -> np.ndarr
     return (axes @ turn[:, ::-1])[:, :RANK].astype(np.float32)
 
 
-def fit_voters(docs: DataFrame, labels: DataFrame, text: str = "text", id_column: str = "doc_id",
-               label: str = "quality", own_votes: int = OWN_VOTES) -> Voters | None:
-    """Voters from all labelled texts.
+def id_slot(ids: Column) -> Column:
+    return F.pmod(F.xxhash64(ids), F.lit(ID_SLOTS))
 
-    ``labels`` has one row per labelled id. A label (0 or 1) with at most ``own_votes`` texts has a voter for each;
-    otherwise texts on the same side of the mean in each of the first ``CELL_BITS`` dimensions share one, at the mean
-    of their places. Null labels and ids without a text take no part. Returns None if nothing is left.
+
+def labelled_terms(docs: DataFrame, labels: DataFrame, text: str, id_column: str, label: str) -> DataFrame:
+    """Label (0 or 1), terms and their counts of every labelled text.
+
+    Terms are counted where the texts lie, so only the counts are shuffled to the labels.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label")).where(
         F.col("id").isNotNull() & F.col("label").isin(0, 1))
@@ -176,12 +179,27 @@ def fit_voters(docs: DataFrame, labels: DataFrame, text: str = "text", id_column
             for block in text_blocks(batch.column(1)):
                 found = [(np.flatnonzero(row), row[row > 0]) for part in term_counts(block, classes) for row in part]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.rows), pa.array([terms for terms, _ in found], pa.list_(pa.int32())),
-                     pa.array([counts for _, counts in found], pa.list_(pa.float32()))], ["label", "terms", "counts"])
+                    [batch.column(0).slice(block.first, block.rows), pa.array([terms for terms, _ in found], pa.list_(pa.int16())),
+                     pa.array([counts for _, counts in found], pa.list_(pa.float32()))], ["id", "terms", "counts"])
+
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("id is not null")
+    kind = texts.schema["id"].dataType
+    marked = known.select(id_slot(F.col("id").try_cast(kind)).alias("slot")).distinct()
+    counted = (texts.withColumn("slot", id_slot(F.col("id"))).join(F.broadcast(marked), "slot", "left_semi").select("id", "text")
+               .mapInArrow(count, f"id {kind.simpleString()}, terms array<smallint>, counts array<float>"))
+    return counted.join(known, "id").select("label", "terms", "counts")
 
+
+def fit_voters(docs: DataFrame, labels: DataFrame, text: str = "text", id_column: str = "doc_id",
+               label: str = "quality", own_votes: int = OWN_VOTES) -> Voters | None:
+    """Voters from all labelled texts.
+
+    ``labels`` has one row per labelled id. A label (0 or 1) with at most ``own_votes`` texts has a voter for each;
+    otherwise texts on the same side of the mean in each of the first ``CELL_BITS`` dimensions share one, at the mean
+    of their places. Null labels and ids without a text take no part. Returns None if nothing is left.
+    """
     folder = work_dir(docs.sparkSession, "labelled")
-    (docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(known, "id").select("label", "text")
-     .mapInArrow(count, "label int, terms array<int>, counts array<float>").write.parquet(folder))
+    labelled_terms(docs, labels, text, id_column, label).write.parquet(folder)
     examples = docs.sparkSession.read.parquet(folder)
     totals = {row.label: row.n for row in examples.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not totals:

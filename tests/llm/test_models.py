@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -121,6 +122,16 @@ def test_all_labelled_texts_vote(spark):
     assert voters.weights == pytest.approx(np.log(5001 / (1 + found)) + 0.1, abs=1e-5)
 
 
+def test_texts_are_not_shuffled_to_their_labels(spark):
+    frame = spark.createDataFrame([(i, "some text") for i in range(9)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in (1, 2, 2, 5, 99)], "doc_id int, quality int")
+    found = quality_votes.labelled_terms(frame, labels.hint("merge"), "text", "doc_id", "quality")
+    assert sorted(row.label for row in found.collect()) == [0, 0, 1, 1]
+    plan = found._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\b.*\nInput.*", plan)
+    assert any("counts#" in step for step in shuffled) and not any("text#" in step for step in shuffled)
+
+
 def test_sums_need_no_second_set_of_python_workers(spark, monkeypatch):
     # Functions on RDDs run in workers of their own, which would keep their memory beside those of DataFrame functions.
     frame = spark.range(5000).repartition(7)
