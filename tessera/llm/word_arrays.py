@@ -1,6 +1,6 @@
 """Words of many texts at once, as NumPy arrays.
 
-Inside a task, the texts of an Arrow batch are handled in blocks of a few megabytes. A block holds the
+Inside a task, the texts of an Arrow batch are handled in blocks of about half a megabyte. A block holds the
 bytes of its texts end to end, the place of every word in them, and a 64-bit hash of every word, so
 that counting, comparing and joining words are array operations instead of loops over strings.
 """
@@ -13,7 +13,8 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2_000_000
+#: Arrays over the bytes of a block take up to a hundred times its size, in every Python worker of an executor.
+BLOCK_BYTES = 500_000
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 U64 = np.uint64
 

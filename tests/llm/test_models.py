@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -142,6 +143,16 @@ def test_sums_need_no_second_set_of_python_workers(spark, monkeypatch):
     assert not quality_votes.summed(frame.limit(0), lambda batch: np.ones(shape), shape).any()
 
 
+def test_terms_of_many_texts_need_little_memory():
+    texts = pa.array([f"word{i} " * 400 for i in range(2000)])
+    tracemalloc.start()
+    try:
+        total = sum(len(part) for block in text_blocks(texts) for part in quality_votes.term_counts(block, quality_votes.character_classes()))
+        assert total == 2000 and tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_terms_of_a_text_with_very_many_equal_words():
     for words in (65_535, 65_536, 200_000):
         block = next(text_blocks(pa.array(["", "same " * words])))
