@@ -118,7 +118,8 @@ def text_blocks(column: pa.Array, separators: np.ndarray = WHITE_SPACE, lower_ca
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first, tables = 0, []
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + block_bytes, "right")) - 1)
+        filled = min(len(column), int(np.searchsorted(bounds, bounds[first], "right")))  # empty texts go with the next one
+        last = max(filled, int(np.searchsorted(bounds, bounds[first] + block_bytes, "right")) - 1)
         part = data[bounds[first]:bounds[last]]
         yield TextBlock(first, LOWER_CASE[part] if lower_case else part,
                         bounds[first:last + 1] - bounds[first], separators, tables)
