Window counts shuffle each feature row once

Symptom: ttl_window_counts wrote 173 MB and read 235 MB of shuffle data over 0.07 GB of tables.
Evidence: Feature rows were shuffled by event time, again as hourly totals, and then twice more as arrival and expiry (96 MB), mostly into hours in which nobody asks for that driver.
Fix: Feature rows go straight to their key and hour and are counted there; only arrivals and expiries in hours with requests go on. Hours stay the largest group, so a busy driver is still spread out. Repeats of one event time are now combined after the first shuffle, not before it.
Effect: at 1 GB of input CPU 548 -> 456 s, shuffle 1.72 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 2296 -> 1599 s, shuffle 10.44 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1208 -> 638 MB; with hot keys, at 1 GB of input CPU 630 -> 469 s, shuffle 1.47 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -267,36 +267,47 @@ def window_candidate_counts(entities: DataFrame, features: DataFrame, view: Feat
     """Entity rows with ``candidates`` (feature rows inside the TTL window, repeats counted) and
     ``distinct_times`` (distinct event times among them).
 
-    Feature rows are first reduced to ``(key, event_time, n)`` with a map-side combined count. Each
-    reduced row is an arrival ``+n`` at its event time in its own bucket and an expiry ``-n`` one TTL
-    later in the bucket of that instant (after requests of the same instant, since the window's
-    lower bound is inclusive). Each bucket that holds requests starts from a carry-in row: the
-    totals of the ``k`` buckets before it, which are exactly the rows alive when it starts. A
-    running sum at a request is then the count inside ``[t - ttl, t]``. Running frames are
-    incremental, unlike sliding range frames, which Spark re-aggregates for every row.
+    Feature rows are shuffled once, into their own buckets, and counted there. Those of one event time
+    are an arrival ``+n`` at that time and an expiry ``-n`` one TTL later in the bucket of that instant
+    (after requests of the same instant, since the window's lower bound is inclusive). Arrivals and
+    expiries in buckets without requests are left out before the next shuffle. Each bucket that holds
+    requests starts from a carry-in row: the totals of the ``k`` buckets before it, which are exactly
+    the rows alive when it starts. A running sum at a request is then the count inside
+    ``[t - ttl, t]``. Running frames are incremental, unlike sliding range frames, which Spark
+    re-aggregates for every row.
     """
     entity_key = entity_key or view.key
     entity_time = entity_time or view.event_time
     ttl, width, k = _bucketing(view, bucket)
     ent, invalid = _requests(entities, entity_key, entity_time, width)
-    reduced = (view.usable(features)
-               .groupBy(F.col(view.key).alias(_KEY), _micros(F.col(view.event_time)).alias(_TIME))
-               .agg(F.count(F.lit(1)).alias("_n")))
-    arrivals = reduced.select(_KEY, _TIME, F.lit(0).alias(_SIDE), F.col("_n"), F.lit(1).cast("bigint").alias("_d"),
-                              _bucket_of(F.col(_TIME), width).alias(_BUCKET))
-    moves = arrivals
-    if ttl is not None:
-        moves = moves.unionByName(reduced.select(
-            _KEY, (F.col(_TIME) + F.lit(ttl)).alias(_TIME), F.lit(2).alias(_SIDE),
-            (-F.col("_n")).alias("_n"), F.lit(-1).cast("bigint").alias("_d"),
-            _bucket_of(F.col(_TIME) + F.lit(ttl), width).alias(_BUCKET)))
-    # one row per (key, bucket): the bucket's totals and whether it holds requests, in one aggregate
-    summary = (arrivals.select(_KEY, _BUCKET, "_n", "_d", F.lit(False).alias("_probe"))
-               .unionByName(ent.select(_KEY, _BUCKET, F.lit(True).alias("_probe")), allowMissingColumns=True)
-               .groupBy(_KEY, _BUCKET).agg(F.sum("_n").alias("_n"), F.sum("_d").alias("_d"),
-                                           F.max("_probe").alias("_probe")))
+    # The bucket follows from the time and isn't shuffled. The join below leaves out NULL buckets; doing so here
+    # lets Spark use one shuffle for the totals and the join.
+    times = (view.usable(features)
+             .select(F.col(view.key).alias(_KEY), _micros(F.col(view.event_time)).alias(_TIME))
+             .repartition(_KEY, _bucket_of(F.col(_TIME), width))
+             .withColumn(_BUCKET, _bucket_of(F.col(_TIME), width))
+             .where(F.col(_BUCKET).isNotNull()))
+    # one row per event time: its feature rows, and the rows and times of the bucket up to and with it
+    in_bucket = Window.partitionBy(_KEY, _BUCKET).orderBy(_TIME)
+    up_to = F.count(F.lit(1)).over(in_bucket)
+    counts = (times.select(_KEY, _BUCKET, _TIME, (up_to - F.rank().over(in_bucket) + 1).alias("_n"), up_to.alias("_rows"),
+                           F.dense_rank().over(in_bucket).cast("bigint").alias("_times"), F.lead(_TIME).over(in_bucket).alias("_next"))
+              .where(F.col("_next").isNull() | (F.col("_next") > F.col(_TIME))))
+    totals = counts.where(F.col("_next").isNull()).select(_KEY, _BUCKET, F.col("_rows").alias("_n"), F.col("_times").alias("_d"))
+    asked = ent.select(_KEY, _BUCKET).distinct()
+    summary = (totals.withColumn("_probe", F.lit(False))
+               .unionByName(asked.withColumn("_probe", F.lit(True)), allowMissingColumns=True))
     carry = _carry_in(summary, k, {"_n": F.sum("_n"), "_d": F.sum("_d")}, width).where(F.col("_n").isNotNull())
-    moves = moves.unionByName(carry)
+    # rows arrive (side 0) in their own bucket and expire (side 2) k buckets later
+    sides = [0] if ttl is None else [0, 2]
+    later = F.when(F.col(_SIDE) == 2, F.lit(k)).otherwise(0).cast("bigint")
+    needed = (asked.withColumn(_SIDE, F.explode(F.array(*[F.lit(side) for side in sides])))
+              .withColumn(_BUCKET, F.col(_BUCKET) - later))
+    sign = (F.lit(1) - F.col(_SIDE)).cast("bigint")
+    moves = (counts.join(needed, [_KEY, _BUCKET])
+             .select(_KEY, (F.col(_TIME) + later * F.lit(width)).alias(_TIME), _SIDE, (sign * F.col("_n")).alias("_n"),
+                     sign.alias("_d"), (F.col(_BUCKET) + later).alias(_BUCKET))
+             .unionByName(carry))
     w = (Window.partitionBy(_KEY, _BUCKET).orderBy(_TIME, _SIDE)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     counted = (moves.unionByName(ent, allowMissingColumns=True)

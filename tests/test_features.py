@@ -89,6 +89,15 @@ def test_window_counts_any_bucket(spark, edge_features):
         assert got == {1: (3, 2), 2: (1, 1), 3: (1, 1), 4: (0, 0), 5: (0, 0)}
 
 
+def test_window_counts_keep_repeats_and_requests_without_features(spark, edge_features):
+    ent = spark.createDataFrame([(1, 3, _ts("2024-01-01 09:00:00"))] * 2 + [(2, 3, None), (3, 9, _ts("2024-01-01 09:00:00"))],
+                                "request_id bigint, driver_id bigint, event_timestamp timestamp")
+    counted = lambda source: sorted((r.request_id, r.candidates, r.distinct_times)
+                                    for r in window_candidate_counts(ent, source, feat.DRIVER_VIEW).collect())
+    assert counted(edge_features.union(edge_features)) == [(1, 4, 2), (1, 4, 2), (2, 0, 0), (3, 0, 0)]
+    assert counted(edge_features.limit(0)) == [(1, 0, 0), (1, 0, 0), (2, 0, 0), (3, 0, 0)]
+
+
 def test_online_store_runs_resume_and_backfill(spark, edge_features, tmp_path):
     store = OnlineStore(spark, str(tmp_path / "store"), feat.DRIVER_VIEW)
     store.advance(edge_features, [_ts("2024-01-01 12:00:00")])
