@@ -33,8 +33,8 @@ SHARPNESS = 8  # power of the cosine that weighs a vote
 ROWS = 256  # texts whose terms are laid out at once
 UNIT = 2.0 ** -20  # sums are added up in whole units, so that their order doesn't matter
 SLICE = 1 << 11  # numbers of a sum that are added up together
-#: Ids of labelled texts are marked in so many slots. Texts in other slots are left out before their terms are counted.
-ID_SLOTS = 1 << 20
+#: Ids of labelled texts are marked in so many words of 64 slots. Texts in other slots are left out before their terms are counted.
+ID_WORDS = 1 << 18
 
 
 def character_classes() -> np.ndarray:
@@ -162,7 +162,18 @@ def latent_axes(examples: DataFrame, weights: np.ndarray, size: int) -> np.ndarr
 
 
 def id_slot(ids: Column) -> Column:
-    return F.pmod(F.xxhash64(ids), F.lit(ID_SLOTS))
+    return F.pmod(F.xxhash64(ids), F.lit(64 * ID_WORDS))
+
+
+def marked_texts(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The texts whose id shares a slot with an id of ``known``: all that are known, and few others.
+
+    Each broadcast row marks 64 slots, and there are at most ``ID_WORDS`` rows, however many labels there are.
+    """
+    slots = known.select(id_slot(F.col("id").try_cast(texts.schema["id"].dataType)).alias("slot"))
+    marks = slots.groupBy(F.expr("slot div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("marks"))
+    return (texts.withColumn("slot", id_slot(F.col("id"))).withColumn("word", F.expr("slot div 64"))
+            .join(F.broadcast(marks), "word").where("getbit(marks, int(slot % 64)) = 1").select(*texts.columns))
 
 
 def labelled_terms(docs: DataFrame, labels: DataFrame, text: str, id_column: str, label: str) -> DataFrame:
@@ -184,9 +195,7 @@ def labelled_terms(docs: DataFrame, labels: DataFrame, text: str, id_column: str
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("id is not null")
     kind = texts.schema["id"].dataType
-    marked = known.select(id_slot(F.col("id").try_cast(kind)).alias("slot")).distinct()
-    counted = (texts.withColumn("slot", id_slot(F.col("id"))).join(F.broadcast(marked), "slot", "left_semi").select("id", "text")
-               .mapInArrow(count, f"id {kind.simpleString()}, terms array<smallint>, counts array<float>"))
+    counted = marked_texts(texts, known).mapInArrow(count, f"id {kind.simpleString()}, terms array<smallint>, counts array<float>")
     return counted.join(known, "id").select("label", "terms", "counts")
 
 

@@ -133,6 +133,14 @@ def test_texts_are_not_shuffled_to_their_labels(spark):
     assert any("counts#" in step for step in shuffled) and not any("text#" in step for step in shuffled)
 
 
+def test_texts_without_a_label_are_left_out_among_many_labels(spark):
+    texts = spark.range(-5000, 1000).selectExpr("id", "'some text' text").unionAll(spark.sql("select 7L id, null text"))
+    labels = spark.range(2_000_000).selectExpr("int(id) id", "1 label").unionAll(spark.sql("select 7 id, 0 label"))
+    left = quality_votes.marked_texts(texts, labels)
+    assert left.columns == ["id", "text"] and left.where("id >= 0").count() == 1001
+    assert left.where("id < 0").count() < 1000
+
+
 def test_sums_need_no_second_set_of_python_workers(spark, monkeypatch):
     # Functions on RDDs run in workers of their own, which would keep their memory beside those of DataFrame functions.
     frame = spark.range(5000).repartition(7)
